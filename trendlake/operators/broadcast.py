@@ -1,0 +1,19 @@
+"""Broadcast a join side only behind a check of its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops early, so it costs
+    at most one pass over the (small) side. Beyond the bound the join falls back
+    to a shuffle join, where adaptive execution handles skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
