@@ -104,3 +104,29 @@ def get_string(v: Column, path: str) -> Column:
 
 def get_boolean(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "boolean")
+
+
+INTEGER = _INTEGER_TYPES
+STRING = ("STRING",)
+OBJECT = ("OBJECT",)
+BOOLEAN = ("BOOLEAN",)
+NUMBER = (*_INTEGER_TYPES, "DOUBLE", "FLOAT", "DECIMAL")
+NULL = ("VOID",)
+ABSENT = ("ABSENT",)
+
+
+def type_token(v: Column, path: str) -> Column:
+    """The leading word of a member's JSON type (``'OBJECT'``, ``'BIGINT'``, ...), ``'ABSENT'`` when missing."""
+    return F.coalesce(F.regexp_extract(json_type(v, path), r"^[A-Z]+", 0), F.lit("ABSENT"))
+
+
+def has_types(v: Column, spec: list[tuple[str, tuple[str, ...]]]) -> Column:
+    """True when every ``(path, allowed type tokens)`` of ``spec`` holds for the object ``v``.
+
+    The member types are joined into one signature string and matched with a
+    single anchored pattern, which keeps the generated code flat however many
+    members are checked.
+    """
+    signature = F.concat_ws(",", *[type_token(v, path) for path, _ in spec])
+    pattern = "^" + ",".join("(?:" + "|".join(allowed) + ")" for _, allowed in spec) + r"\z"
+    return v.isNotNull() & F.coalesce(signature.rlike(pattern), F.lit(False))

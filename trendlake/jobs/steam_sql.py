@@ -30,11 +30,16 @@ WHERE value IS NOT NULL AND value.steam_appid IS NOT NULL AND value.release_date
   AND value.release_date.coming_soon IS NOT NULL AND value.release_date.date IS NOT NULL
 """
 
-ONE_SPY_ROW_PER_ID_SQL = (
-    f"SELECT * FROM ({SPY_ROWS_SQL}) QUALIFY row_number() OVER (PARTITION BY appid ORDER BY "
-    + ", ".join(f"{f} ASC NULLS FIRST" for f in SPY_FIELDS[1:])
-    + ") = 1"
-)
+
+def _one_spy_row_per_id(spy_rows: str) -> str:
+    return (
+        f"SELECT * FROM ({spy_rows}) QUALIFY row_number() OVER (PARTITION BY appid ORDER BY "
+        + ", ".join(f"{f} ASC NULLS FIRST" for f in SPY_FIELDS[1:])
+        + ") = 1"
+    )
+
+
+ONE_SPY_ROW_PER_ID_SQL = _one_spy_row_per_id(SPY_ROWS_SQL)
 
 RELEASE_DATES_SQL = f"""
 SELECT steam_appid, {_release_day('date')} AS release_date
@@ -45,9 +50,12 @@ KEPT_RELEASES_SQL = f"""
 SELECT * FROM ({STORE_ROWS_SQL}) WHERE coming_soon OR {_release_day('date')} IS NOT NULL
 """
 
-GAMES_SQL = f"""
-WITH s AS ({ONE_SPY_ROW_PER_ID_SQL}),
-     r AS (SELECT * FROM ({STORE_ROWS_SQL})
+
+def games_from(spy_rows: str, store_rows: str) -> str:
+    """One game per id found in both inputs, picked and parsed as the combine job does."""
+    return f"""
+WITH s AS ({_one_spy_row_per_id(spy_rows)}),
+     r AS (SELECT * FROM ({store_rows})
            QUALIFY row_number() OVER (PARTITION BY steam_appid ORDER BY coming_soon, date) = 1)
 SELECT s.appid AS game_id, s.name, s.positive, s.negative, s.owners, s.ccu,
        {_release_day('r.date')} AS release_date
@@ -55,6 +63,9 @@ FROM s JOIN r ON s.appid = r.steam_appid
 WHERE {_release_day('r.date')} IS NOT NULL
 """
 
+
+GAMES_SQL = games_from(SPY_ROWS_SQL, STORE_ROWS_SQL)
+
 UNMATCHED_IDS_SQL = f"""
 WITH a AS (SELECT DISTINCT appid AS game_id FROM ({SPY_ROWS_SQL})),
      b AS (SELECT DISTINCT steam_appid AS game_id FROM ({STORE_ROWS_SQL}))
