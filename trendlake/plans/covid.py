@@ -39,6 +39,11 @@ CLEAN_COLUMNS = ("date", "country", *COUNT_FIELDS, GLOBAL_MEAN)
 SPEED = "covid_spread_speed"
 SPREAD_COLUMNS = ("date", "country", *COUNT_FIELDS, SPEED, GLOBAL_MEAN)
 TRAILING_DAYS = 7
+# The raw epidemic table: every value is text.
+RAW_TABLE_SCHEMA = (
+    "iso_code string, continent string, location string, date string, total_cases string, new_cases string, "
+    "new_cases_per_million string, total_deaths string, new_deaths string, population string"
+)
 
 
 def _malformed(raw: DataFrame) -> Column:
@@ -150,20 +155,30 @@ def spread(raw: DataFrame, on_bad: str = "fail", compat: bool = False) -> DataFr
     and reads ``total_deaths`` from ``total_cases``.
     """
     normalized = normalize(raw, on_bad=on_bad, compat=compat)
-    mean_all = global_mean(normalized)
-    one = dedupe_country_day(normalized)
+    return with_speed(dedupe_country_day(normalized), compat).select(
+        *SPREAD_COLUMNS[:-1], global_mean(normalized).alias(GLOBAL_MEAN)
+    )
+
+
+def with_speed(one_per_day: DataFrame, compat: bool = False) -> DataFrame:
+    """``date, country``, the four counts and ``covid_spread_speed`` for rows unique per country and day.
+
+    A range frame over the day number: ``[d-7, d-1]`` in calendar days. The
+    window shuffles on ``country``; after the per-day reduction a country holds
+    at most one row per calendar day, so no window partition outgrows the
+    calendar however large the raw table is.
+    """
     frame = (
         Window.partitionBy("country")
         .orderBy(F.unix_date(F.col("date")))
         .rangeBetween(-TRAILING_DAYS, -1)
     )
     trailing = F.avg("new_cases").over(frame)
-    return one.select(
+    return one_per_day.select(
         "date",
         "country",
         *COUNT_FIELDS,
         _speed(trailing, F.col("new_cases"), compat).alias(SPEED),
-        mean_all.alias(GLOBAL_MEAN),
     )
 
 
