@@ -126,3 +126,25 @@ def playcounts_to_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     return rows
 
 
+
+
+def steam_fetch_live(
+    spark: SparkSession, tables_dir: str, fetch, out_dir: str | None = None, partitions: int = 8
+) -> DataFrame:
+    """Request the chosen games' player-count charts, one request per game, and write the replies.
+
+    ``fetch`` is a :data:`trendlake.sources.fetch.Fetcher`, for example
+    ``http_fetcher("https://<service>/app/{game_id}/chart-data.json")``. The
+    replies are written once (``responses``), with the transport failures
+    reported apart (``errors``) and the decoded histories (``histories``).
+    """
+    from trendlake.sources.fetch import fetch_once
+
+    path = run_dir(spark, "steam_fetch_live", out_dir)
+    spy = unwrap_spy(read_table(spark, tables_dir, "spy_catalog"))
+    store = unwrap_store(read_table(spark, tables_dir, "store_catalog"))
+    chosen = publish(spark, steam.take_first(steam.choose(steam.combine(spy, store))), f"{path}/chosen")
+    replies = fetch_once(spark, chosen, fetch, f"{path}/responses", partitions)
+    publish(spark, resp.transport_errors(replies), f"{path}/errors")
+    publish(spark, resp.histories(replies), f"{path}/histories")
+    return replies
