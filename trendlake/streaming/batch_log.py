@@ -68,8 +68,6 @@ class BatchLog:
                 return None
             return self.spark.createDataFrame([], f"{self.schema}, {BATCH_ID} bigint")
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        parts = [reader.parquet(p).withColumn(BATCH_ID, F.lit(b).cast("bigint")) for b, p in sorted(finished.items())]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        # One scan over every finished attempt; the batch id comes from each file's folder.
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/attempt=", 1).cast("bigint")
+        return reader.parquet(*[finished[b] for b in sorted(finished)]).withColumn(BATCH_ID, batch)
