@@ -18,8 +18,10 @@ from trendlake.sources import responses as resp
 
 def flatten(histories: DataFrame) -> DataFrame:
     """One row per sample: ``game_id, pos`` (1-based array position), ``timestamp, date`` (UTC day), ``player_count``."""
-    exploded = histories.select("game_id", F.posexplode("playcounts").alias("p", "s"))
-    return exploded.select(
+    # The outer form keeps Spark from inferring a ``size(playcounts) > 0`` filter
+    # below the projection, which would decode every body a second time.
+    exploded = histories.select("game_id", F.posexplode_outer("playcounts").alias("p", "s"))
+    return exploded.where(F.col("p").isNotNull()).select(
         "game_id",
         (F.col("p") + 1).cast("int").alias("pos"),
         F.col("s.timestamp").alias("timestamp"),

@@ -29,21 +29,25 @@ def latest_per_game(responses: DataFrame) -> DataFrame:
     return first_per_key(responses, ["game_id"], order)
 
 
-def playcounts_from_body(body) -> F.Column:
-    """A response body as ``array<struct<timestamp, count>>``; empty unless it is a clean series.
+def parsed_body(body) -> F.Column:
+    """The body as ``array<array<bigint>>`` when it can only be integer pairs, else NULL.
 
-    The body must be a JSON array of arrays of integers with no nulls. Each
-    non-empty inner array gives one sample, its first element the timestamp and
-    its last the count (``[7]`` gives ``(7, 7)``, ``[1, 2, 3]`` gives ``(1, 3)``),
-    in body order. Anything else (HTML, a null, a non-integer) gives an empty series.
+    Only digits, minus signs, brackets, commas and white space can spell an
+    array of arrays of integers; this also rejects text after the closing bracket.
     """
-    # Only digits, minus signs, brackets, commas and white space can spell an
-    # array of arrays of integers; this also rejects text after the closing bracket.
     shaped = body.rlike(r"^[\[\]0-9,\s-]*\z")
-    pairs = F.from_json(body, "array<array<bigint>>")
-    clean = shaped & pairs.isNotNull() & F.forall(
-        pairs, lambda p: p.isNotNull() & F.forall(p, lambda x: x.isNotNull())
-    )
+    return F.when(shaped, F.from_json(body, "array<array<bigint>>"))
+
+
+def playcounts_from_pairs(pairs) -> F.Column:
+    """Parsed pairs as ``array<struct<timestamp, count>>``; empty unless they form a clean series.
+
+    The pairs must contain no null. Each non-empty inner array gives one
+    sample, its first element the timestamp and its last the count (``[7]``
+    gives ``(7, 7)``, ``[1, 2, 3]`` gives ``(1, 3)``), in body order. Anything
+    else (HTML, a null, a non-integer) gives an empty series.
+    """
+    clean = pairs.isNotNull() & F.forall(pairs, lambda p: p.isNotNull() & F.forall(p, lambda x: x.isNotNull()))
     samples = F.transform(
         F.filter(pairs, lambda p: F.size(p) > 0),
         lambda p: F.struct(p.getItem(0).alias("timestamp"), F.element_at(p, -1).alias("count")),
@@ -52,10 +56,14 @@ def playcounts_from_body(body) -> F.Column:
 
 
 def decode(responses: DataFrame) -> DataFrame:
-    """``game_id, requested_at, playcounts`` for every row without a transport error (status is not consulted)."""
-    return responses.where(F.col("error").isNull()).select(
-        "game_id", "requested_at", playcounts_from_body(F.col("body")).alias("playcounts")
+    """``game_id, requested_at, playcounts`` for every row without a transport error (status is not consulted).
+
+    The body is parsed once into its own column; the series is built from it.
+    """
+    parsed = responses.where(F.col("error").isNull()).select(
+        "game_id", "requested_at", parsed_body(F.col("body")).alias("pairs")
     )
+    return parsed.select("game_id", "requested_at", playcounts_from_pairs(F.col("pairs")).alias("playcounts"))
 
 
 def histories(responses: DataFrame) -> DataFrame:
