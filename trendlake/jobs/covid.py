@@ -48,7 +48,7 @@ def covid_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def covid_spread_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The spread ratio with the original death column and IEEE special values."""
+    """The spread ratio with deaths read from the cases column and IEEE special values instead of NULL."""
     return covid.spread(_raw(spark, tables_dir), compat=True)
 
 

@@ -64,8 +64,8 @@ def normalize(raw: DataFrame, on_bad: str = "drop", compat: bool = False) -> Dat
 
     ``on_bad`` decides what happens to a row with a missing field or a date that
     is not a real ``yyyy-MM-dd`` day: ``'drop'`` removes it, ``'fail'`` fails the
-    job. ``compat=True`` reads ``total_deaths`` from ``total_cases`` as the
-    original program did.
+    job. ``compat=True`` reads ``total_deaths`` from ``total_cases``, for
+    comparison with tables produced that way.
     """
     if on_bad not in ("drop", "fail"):
         raise ValueError(f"on_bad must be 'drop' or 'fail', not {on_bad!r}")

@@ -43,7 +43,7 @@ def daily_spine(samples: DataFrame) -> DataFrame:
 
 
 def fill_month_last(samples: DataFrame) -> DataFrame:
-    """Every spine day takes its month's last sample, as the original program does."""
+    """Every spine day takes its month's last sample, sampled days included (the default fill)."""
     return daily_fill.fill_daily(samples, observed_first=False)
 
 

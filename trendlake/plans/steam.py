@@ -18,7 +18,7 @@ from trendlake.sources.envelopes import SPY_FIELDS
 
 GAME_COLUMNS = ("game_id", "name", "positive", "negative", "owners", "ccu", "release_date")
 
-# Selection thresholds of the original jobs; every comparison is strict.
+# Default selection thresholds; every comparison is strict.
 RELEASED_BEFORE_YEAR = 2020
 MIN_POSITIVE = 30_000
 MIN_POSITIVE_SHARE = 0.8
