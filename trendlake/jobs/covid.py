@@ -76,3 +76,8 @@ def covid_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None =
     publish(spark, covid.calendar(raw), f"{path}/calendar")
     written = publish(spark, covid.by_date(covid.spread(raw)), f"{path}/spread")
     return covid.by_date(written)
+
+
+def covid_weekly_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly new cases and deaths per country from one row per country and day."""
+    return covid.weekly_totals(_raw(spark, tables_dir))

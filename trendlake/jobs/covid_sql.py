@@ -100,3 +100,11 @@ SELECT l.anchor_date, l.date, l.country, l.total_cases, l.new_cases, l.total_dea
        g.m AS average_global_new_cases_per_million
 FROM latest l, g
 """
+
+WEEKLY_COUNTRY_TOTALS_SQL = f"""
+SELECT country, CAST(date_trunc('week', date) AS DATE) AS week_start,
+       CAST(sum(new_cases) AS BIGINT) AS new_cases, CAST(sum(new_deaths) AS BIGINT) AS new_deaths,
+       count(*) AS n_days
+FROM ({ONE_ROW_PER_COUNTRY_DAY_SQL})
+GROUP BY 1, 2
+"""

@@ -94,3 +94,8 @@ def approx_daily_distinct_videos(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: rows and approximate median and 90th percentile of views."""
     return youtube.view_quantiles(_enriched(spark, tables_dir))
+
+
+def video_channel_day_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trending day, the channel with the most trending rows and its share of the day."""
+    return youtube.channel_day_leaders(_videos(spark, tables_dir))

@@ -229,3 +229,16 @@ def spread_by_anchor(raw: DataFrame, on_bad: str = "fail", days: int = TRAILING_
 def by_date(spread_rows: DataFrame) -> DataFrame:
     """Spread rows in date order, then country by code point (a range-partitioned global sort)."""
     return spread_rows.orderBy("date", "country")
+
+
+def weekly_totals(raw: DataFrame, on_bad: str = "drop") -> DataFrame:
+    """Per country and week (Monday first): new cases, new deaths and the number of reporting days.
+
+    Built on the one-row-per-day table, so repeated and revised rows count once.
+    """
+    one = dedupe_country_day(normalize(raw, on_bad=on_bad))
+    return one.groupBy("country", F.date_trunc("week", "date").cast("date").alias("week_start")).agg(
+        F.sum("new_cases").alias("new_cases"),
+        F.sum("new_deaths").alias("new_deaths"),
+        F.count(F.lit(1)).alias("n_days"),
+    )

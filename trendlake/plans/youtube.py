@@ -8,7 +8,7 @@ a semi join against the distinct calendar days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import written_day
@@ -128,3 +128,21 @@ def view_quantiles(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return enriched.groupBy("category_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "category_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
+
+
+def channel_day_leaders(videos: DataFrame) -> DataFrame:
+    """Per trending day: the channel with the most trending rows (ties to the smallest id) and its share.
+
+    Rows are counted per ``(day, channel)`` with partial aggregation first, so a
+    channel holding a large share of all rows is reduced map-side; only the
+    per-channel counts are ranked within each day.
+    """
+    day = written_day("trending_date")
+    counted = (
+        videos.where(day.isNotNull() & F.col("channelId").isNotNull())
+        .groupBy(day.alias("date"), F.col("channelId").alias("channel_id"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("video_id").alias("n_videos"))
+    )
+    with_total = counted.withColumn("day_rows", F.sum("n_rows").over(Window.partitionBy("date")))
+    top = first_per_key(with_total, ["date"], [F.col("n_rows").desc(), F.col("channel_id").asc()])
+    return top.select("date", "channel_id", "n_rows", "n_videos", "day_rows")
