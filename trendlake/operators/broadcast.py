@@ -11,9 +11,16 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops early, so it costs
-    at most one pass over the (small) side. Beyond the bound the join falls back
-    to a shuffle join, where adaptive execution handles skewed keys.
+    At most ``max_rows + 1`` rows of ``df`` are computed once and checkpointed to
+    the shared checkpoint folder; counting them proves the bound, and when it
+    holds the join broadcasts those checkpointed rows, so the small side is
+    neither recomputed nor able to grow past the bound. Beyond the bound the
+    join falls back to a shuffle join, where adaptive execution handles skewed
+    keys. Without a checkpoint folder the bound is checked by counting the
+    limited side directly.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    head = df.limit(max_rows + 1)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        head = head.checkpoint(eager=True)
+    n = head.count()
+    return F.broadcast(head) if n <= max_rows else df
