@@ -106,3 +106,19 @@ def test_files_to_convert_and_a_second_run(spark, out_dir):
     assert [r.steam_appid for r in store_rows] == [20]
     again = ingest.files_to_convert(more, spark.read.parquet(manifest_path))
     assert again.count() == 0
+
+
+def test_ingest_job_converts_on_its_own_manifest_copy(spark, data_root, out_dir):
+    import os
+
+    from trendlake.jobs import landing as landing_jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    listed = sorted(tuple(r) for r in landing_jobs.ingest_new_files(spark, folder, out_dir).collect())
+    assert listed and all(reason in ("new", "retry", "unfinished") for _, reason in listed)
+    after = ingest.files_to_convert(
+        spark.read.parquet(f"{folder}/landing_lines.parquet"), spark.read.parquet(f"{out_dir}/manifest")
+    )
+    assert after.count() == 0
+    given = spark.read.parquet(f"{folder}/ingest_manifest.parquet").count()
+    assert spark.read.parquet(f"{out_dir}/manifest").count() == given + len(listed)

@@ -116,14 +116,20 @@ def test_keyed_lines_are_in_text_order(spark, out_dir):
 
 
 def test_spy_csv_round_trip(spark, out_dir):
-    rows = [spy_row(1, name='Quoted "one", with comma'), spy_row(2, name="  spaced  ", price=None), spy_row(3, "Ünï 游戏")]
+    rows = [
+        spy_row(1, name='Quoted "one", with comma'),
+        spy_row(2, name="  spaced  ", price=None),
+        spy_row(3, "Ünï 游戏"),
+        spy_row(4, "two\nlines"),
+    ]
     text = spy_rows_as_text(unwrap_spy(spark.createDataFrame(rows, SPY_SCHEMA)))
     write_csv(text.coalesce(1), out_dir, header=False)
     raw = "".join(open(f, encoding="utf-8", newline="").read() for f in sorted(glob.glob(f"{out_dir}/part-*")))
     assert '"Quoted ""one"", with comma"' in raw
     parsed = list(csv.reader(io.StringIO(raw, newline="")))
     by_id = {r[0]: r for r in parsed}
-    assert len(parsed) == 3 and all(len(r) == len(SPY_FIELDS) for r in parsed)
+    assert len(parsed) == 4 and all(len(r) == len(SPY_FIELDS) for r in parsed)
     assert by_id["1"][1] == 'Quoted "one", with comma'
     assert by_id["2"][1] == "  spaced  " and by_id["2"][SPY_FIELDS.index("price")] == ""
     assert by_id["3"][1] == "Ünï 游戏"
+    assert by_id["4"][1] == "two\nlines" and '"two\nlines"' in raw

@@ -59,9 +59,20 @@ def validate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.validate_files(_lines(spark, tables_dir))
 
 
-def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing files that still need conversion after a stopped run, and why."""
-    return ingest.files_to_convert(_lines(spark, tables_dir), read_table(spark, tables_dir, "ingest_manifest"))
+def ingest_new_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the landing files that still need conversion after a stopped run, and why, then convert them.
+
+    The run works on its own copy of the manifest: the listed files are routed
+    into typed tables, and ``done`` entries are appended only after those
+    tables are written, so listing again afterwards gives nothing. Returns the
+    listing made before the conversion.
+    """
+    path = run_dir(spark, "ingest", out_dir)
+    lines = _lines(spark, tables_dir)
+    manifest = publish(spark, read_table(spark, tables_dir, "ingest_manifest"), f"{path}/manifest")
+    pending = publish(spark, ingest.files_to_convert(lines, manifest), f"{path}/pending")
+    ingest.convert_pending(spark, lines, f"{path}/manifest", f"{path}/converted")
+    return pending
 
 
 def read_keyed_games(spark: SparkSession, tables_dir: str) -> DataFrame:

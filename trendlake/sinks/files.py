@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 KEY, VALUE = "key", "value"
 
-# CSV options for RFC 4180 output: quotes doubled inside quoted fields, empty
-# values written as empty fields, white space kept, CRLF line ends.
+# CSV options for RFC 4180 style output: quotes doubled inside quoted fields,
+# empty values written as empty fields, white space kept. Lines end in "\n":
+# with another line separator the writer would also rewrite line breaks inside
+# quoted values.
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
@@ -22,7 +24,6 @@ CSV_OPTIONS = {
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\r\n",
 }
 
 
