@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from trendlake.jobs import covid, landing, playcounts
 from trendlake.streaming import covid_spread, landing_route, player_chart, video_daily
-from trendlake.streaming.batch_log import BatchLog
+from trendlake.streaming import batch_log
+from trendlake.streaming.batch_log import BatchLog, latest_per_key, summed
 
 N_FILES = 6
 
 
+@pytest.fixture(autouse=True)
+def frequent_snapshots(monkeypatch):
+    """Snapshot the batch logs every two batches so the streams read through snapshots."""
+    monkeypatch.setattr(batch_log, "DEFAULT_COMPACT_EVERY", 2)
+
+
 def _split(spark, table_path: str, out: str, key: str | None = None) -> list[str]:
     """Write the table as ``N_FILES`` files in a shuffled order (late rows included) and list them."""
     df = spark.read.parquet(table_path)
@@ -94,3 +101,19 @@ def test_batch_log_skips_a_replayed_batch(spark, out_dir):
     assert log.write(spark.createDataFrame([(3,)], "x bigint"), 1)
     assert sorted((r.x, r.batch_id) for r in log.read().collect()) == [(1, 0), (3, 1)]
     assert [r.x for r in log.read(up_to=0).collect()] == [1]
+
+
+def test_snapshots_keep_the_same_view(spark, out_dir):
+    latest = BatchLog(spark, f"{out_dir}/latest", "k bigint, v bigint", latest_per_key(["k"]), compact_every=2)
+    sums = BatchLog(spark, f"{out_dir}/sums", "k bigint, v bigint", summed(["k"], ["v"]), compact_every=2)
+    batches = [[(1, 10), (2, 20)], [(1, 11)], [(3, 30)], [(2, 21), (3, 31)], [(1, 12)]]
+    for i, rows in enumerate(batches):
+        latest.write(spark.createDataFrame(rows, "k bigint, v bigint"), i)
+        sums.write(spark.createDataFrame(rows, "k bigint, v bigint"), i)
+    assert sorted(latest._finished("snapshot")) == [1, 3]
+    view = latest_per_key(["k"])(latest.read())
+    assert sorted((r.k, r.v) for r in view.collect()) == [(1, 12), (2, 21), (3, 31)]
+    totals = summed(["k"], ["v"])(sums.read())
+    assert sorted((r.k, r.v) for r in totals.collect()) == [(1, 33), (2, 41), (3, 61)]
+    as_of_2 = latest_per_key(["k"])(latest.read(up_to=2))
+    assert sorted((r.k, r.v) for r in as_of_2.collect()) == [(1, 11), (2, 20), (3, 30)]

@@ -5,69 +5,130 @@ A micro-batch may be replayed after a failure. Each batch writes its rows into
 ``_SUCCESS`` file. A batch that already has a finished attempt is skipped, and
 readers take exactly one finished attempt per batch, so partial writes from a
 crashed attempt are never read and nothing has to be removed.
+
+Every ``compact_every`` batches the log folds everything up to batch ``N`` into
+``<root>/snapshot=<N>/attempt=<uuid>`` with its own reduction (latest row per
+key, summed deltas, or a plain union). Readers take the newest finished
+snapshot and the batches after it, so a long-running stream reads a bounded
+number of folders.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_ID = "batch_id"
-_BATCH = re.compile(r"/batch=(\d+)/attempt=[^/]+/_SUCCESS$")
+DEFAULT_COMPACT_EVERY = 50
+_FINISHED = re.compile(r"/(batch|snapshot)=(\d+)/attempt=[^/]+/_SUCCESS$")
 
 
 class BatchLog:
-    """An append-only, batch-keyed table of micro-batch outputs under ``root``."""
+    """An append-only, batch-keyed table of micro-batch outputs under ``root``.
+
+    ``reduce`` turns rows (with ``batch_id``) into an equivalent smaller set for
+    snapshots; it must be idempotent, because a snapshot is reduced again with
+    the batches that follow it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str | None = None,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+        compact_every: int | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.reduce = reduce
+        self.compact_every = compact_every or DEFAULT_COMPACT_EVERY
 
-    def _finished(self) -> dict[int, str]:
+    def _finished(self, kind: str = "batch") -> dict[int, str]:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch=*/attempt=*/_SUCCESS")
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{kind}=*/attempt=*/_SUCCESS")
         statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
         found: dict[int, str] = {}
         for status in statuses:
             path = status.getPath().toString()
-            m = _BATCH.search(path)
-            if m:
-                batch = int(m.group(1))
+            m = _FINISHED.search(path)
+            if m and m.group(1) == kind:
+                n = int(m.group(2))
                 attempt = path[: -len("/_SUCCESS")]
-                if batch not in found or attempt < found[batch]:
-                    found[batch] = attempt
+                if n not in found or attempt < found[n]:
+                    found[n] = attempt
         return found
 
+    def _reader(self):
+        return self.spark.read.schema(self.schema) if self.schema else self.spark.read
+
     def has(self, batch_id: int) -> bool:
         return batch_id in self._finished()
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Write ``df`` as batch ``batch_id`` unless that batch is already finished; True when written."""
-        if self.has(batch_id):
-            return False
-        path = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(path)
-        return True
+        """Write ``df`` as batch ``batch_id`` unless that batch is already finished; True when written.
+
+        Every ``compact_every`` batches a snapshot up to this batch is written as well.
+        """
+        written = False
+        if not self.has(batch_id):
+            df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+            written = True
+        if self.reduce is not None and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+        return written
+
+    def compact(self, up_to: int) -> None:
+        """Write the reduced rows of every batch up to ``up_to`` as a snapshot (once)."""
+        if up_to in self._finished("snapshot"):
+            return
+        rows = self.read(up_to)
+        if rows is None:
+            return
+        reduced = (self.reduce or (lambda d: d))(rows).drop(BATCH_ID)
+        reduced.write.mode("errorifexists").parquet(f"{self.root}/snapshot={up_to}/attempt={uuid.uuid4().hex}")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows written for one finished batch."""
-        path = self._finished()[batch_id]
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(path)
+        return self._reader().parquet(self._finished()[batch_id])
 
     def read(self, up_to: int | None = None) -> DataFrame | None:
-        """All finished batches (``<= up_to`` when given) with a ``batch_id`` column; None when empty."""
-        finished = {b: p for b, p in self._finished().items() if up_to is None or b <= up_to}
-        if not finished:
+        """Rows of the newest snapshot and the finished batches after it (``<= up_to`` when given).
+
+        Each row carries the ``batch_id`` it was written in (a snapshot's rows
+        carry the snapshot's batch). None when nothing is finished and no schema is known.
+        """
+        snapshots = {n: p for n, p in self._finished("snapshot").items() if up_to is None or n <= up_to}
+        base = max(snapshots) if snapshots else -1
+        batches = {b: p for b, p in self._finished().items() if base < b and (up_to is None or b <= up_to)}
+        paths = ([snapshots[base]] if snapshots else []) + [batches[b] for b in sorted(batches)]
+        if not paths:
             if self.schema is None:
                 return None
             return self.spark.createDataFrame([], f"{self.schema}, {BATCH_ID} bigint")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        # One scan over every finished attempt; the batch id comes from each file's folder.
-        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/attempt=", 1).cast("bigint")
-        return reader.parquet(*[finished[b] for b in sorted(finished)]).withColumn(BATCH_ID, batch)
+        # One scan over every folder; the batch id comes from each file's folder name.
+        batch = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:batch|snapshot)=(\d+)/attempt=", 1)
+        return self._reader().parquet(*paths).withColumn(BATCH_ID, batch.cast("bigint"))
+
+
+def latest_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A reduction keeping, per key, the row of the latest batch."""
+    from trendlake.operators.dedupe import first_per_key
+
+    return lambda rows: first_per_key(rows, keys, [F.col(BATCH_ID).desc()])
+
+
+def summed(keys: list[str], measures: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A reduction summing ``measures`` per key (for logs of deltas)."""
+    return lambda rows: rows.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def union_all(rows: DataFrame) -> DataFrame:
+    """The identity reduction for append-only logs (a snapshot just gathers the files)."""
+    return rows

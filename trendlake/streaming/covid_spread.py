@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from trendlake.operators.broadcast import broadcast_if_small
 from trendlake.operators.dedupe import first_per_key
 from trendlake.plans import covid
-from trendlake.streaming.batch_log import BATCH_ID, BatchLog
+from trendlake.streaming.batch_log import BATCH_ID, BatchLog, latest_per_key
 from trendlake.streaming.sources import file_stream, run_available
 
 _PICK = ("new_cases", "total_cases", "new_deaths", "total_deaths", "new_cases_per_million")
@@ -40,9 +40,9 @@ GLOBAL_SCHEMA = "per_million_sum double, n_rows bigint"
 
 def _logs(spark: SparkSession, state_dir: str) -> tuple[BatchLog, BatchLog, BatchLog]:
     return (
-        BatchLog(spark, f"{state_dir}/days", DAYS_SCHEMA),
-        BatchLog(spark, f"{state_dir}/spread", SPREAD_SCHEMA),
-        BatchLog(spark, f"{state_dir}/global", GLOBAL_SCHEMA),
+        BatchLog(spark, f"{state_dir}/days", DAYS_SCHEMA, latest_per_key(["country", "date"])),
+        BatchLog(spark, f"{state_dir}/spread", SPREAD_SCHEMA, latest_per_key(["country", "date"])),
+        BatchLog(spark, f"{state_dir}/global", GLOBAL_SCHEMA, latest_per_key([])),
     )
 
 

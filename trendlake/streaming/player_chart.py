@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators.dedupe import first_per_key
 from trendlake.sources import responses
-from trendlake.streaming.batch_log import BATCH_ID, BatchLog
+from trendlake.streaming.batch_log import BATCH_ID, BatchLog, latest_per_key
 from trendlake.streaming.sources import file_stream, run_available
 
 RESPONSES_SCHEMA = "game_id bigint, requested_at timestamp, status bigint, body string, error string"
@@ -37,7 +37,7 @@ def run(
     winners = rows.groupBy("game_id").agg(F.min(ranked).alias("w")).select(
         "game_id", "w.requested_at", "w.status", "w.body", "w.error"
     )
-    log = BatchLog(spark, f"{state_dir}/winners", WINNERS)
+    log = BatchLog(spark, f"{state_dir}/winners", WINNERS, latest_per_key(["game_id"]))
     writer = winners.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.write(df, batch_id))
     run_available(writer, f"{state_dir}/checkpoints/winners")
 

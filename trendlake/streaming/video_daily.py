@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.dates import written_day
 from trendlake.functions.numbers import integer_or_default
 from trendlake.plans.youtube import VIDEO_RAW_COLUMNS
-from trendlake.streaming.batch_log import BatchLog
+from trendlake.streaming.batch_log import BatchLog, summed
 from trendlake.streaming.sources import file_stream, run_available
 
 VIDEO_RAW_SCHEMA = ", ".join(f"{c} string" for c in VIDEO_RAW_COLUMNS)
@@ -44,6 +44,14 @@ def keyed_rows(videos: DataFrame) -> DataFrame:
     ).where(F.col("date").isNotNull() & F.col("category_id").isNotNull())
 
 
+def _logs(spark: SparkSession, state_dir: str) -> tuple[BatchLog, BatchLog]:
+    keys = ["date", "category_id"]
+    return (
+        BatchLog(spark, f"{state_dir}/row_deltas", ROW_DELTAS, summed(keys, ["n_rows", "views"])),
+        BatchLog(spark, f"{state_dir}/video_deltas", VIDEO_DELTAS, summed(keys, ["n_videos"])),
+    )
+
+
 def run(
     spark: SparkSession,
     source_dir: str,
@@ -53,8 +61,7 @@ def run(
 ) -> None:
     """Process every trending-row file available in ``source_dir``, resuming from ``state_dir``."""
     rows = keyed_rows(file_stream(spark, source_dir, VIDEO_RAW_SCHEMA, name_glob, max_files_per_trigger))
-    row_log = BatchLog(spark, f"{state_dir}/row_deltas", ROW_DELTAS)
-    video_log = BatchLog(spark, f"{state_dir}/video_deltas", VIDEO_DELTAS)
+    row_log, video_log = _logs(spark, state_dir)
 
     def row_deltas(batch: DataFrame, batch_id: int) -> None:
         deltas = batch.groupBy("date", "category_id").agg(
@@ -72,8 +79,8 @@ def run(
 
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
     """``date, category_id, n_rows, n_videos, views`` summed over every finished micro-batch."""
-    rows = BatchLog(spark, f"{state_dir}/row_deltas", ROW_DELTAS).read()
-    videos = BatchLog(spark, f"{state_dir}/video_deltas", VIDEO_DELTAS).read()
+    row_log, video_log = _logs(spark, state_dir)
+    rows, videos = row_log.read(), video_log.read()
     r = rows.groupBy("date", "category_id").agg(F.sum("n_rows").alias("n_rows"), F.sum("views").alias("views"))
     v = videos.groupBy("date", "category_id").agg(F.sum("n_videos").alias("n_videos"))
     return r.join(v, ["date", "category_id"], "inner").select("date", "category_id", "n_rows", "n_videos", "views")
