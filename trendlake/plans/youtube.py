@@ -8,7 +8,7 @@ a semi join against the distinct calendar days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import written_day
@@ -135,7 +135,9 @@ def channel_day_leaders(videos: DataFrame) -> DataFrame:
 
     Rows are counted per ``(day, channel)`` with partial aggregation first, so a
     channel holding a large share of all rows is reduced map-side; only the
-    per-channel counts are ranked within each day.
+    per-channel counts are ranked within each day (with a map-side limit), and
+    the day totals are a second partial aggregation, both one row per day
+    before they meet.
     """
     day = written_day("trending_date")
     counted = (
@@ -143,6 +145,6 @@ def channel_day_leaders(videos: DataFrame) -> DataFrame:
         .groupBy(day.alias("date"), F.col("channelId").alias("channel_id"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("video_id").alias("n_videos"))
     )
-    with_total = counted.withColumn("day_rows", F.sum("n_rows").over(Window.partitionBy("date")))
-    top = first_per_key(with_total, ["date"], [F.col("n_rows").desc(), F.col("channel_id").asc()])
-    return top.select("date", "channel_id", "n_rows", "n_videos", "day_rows")
+    top = first_per_key(counted, ["date"], [F.col("n_rows").desc(), F.col("channel_id").asc()])
+    totals = counted.groupBy("date").agg(F.sum("n_rows").alias("day_rows"))
+    return top.join(totals, "date").select("date", "channel_id", "n_rows", "n_videos", "day_rows")
