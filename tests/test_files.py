@@ -48,3 +48,23 @@ def test_csv_as_text(spark, out_dir):
     assert got["a3"].title == "nulhere"
     assert got["a4"].views == ""
     assert got["a5"]._corrupt_record is not None
+
+
+def test_file_list_drives_the_ingest_listing(spark, out_dir):
+    import datetime as dt
+
+    from trendlake.sources import ingest
+
+    root = f"{out_dir}/tree"
+    for name in ("landing/d1/spy-a.jsonl", "landing/d1/store-b.jsonl", "stage/x/part-r-00000"):
+        _write(f"{root}/{name}", b"{}\n")
+    listing = files.file_list(spark, root, relative_to=root)
+    assert sorted(r.source_file for r in listing.collect()) == [
+        "landing/d1/spy-a.jsonl", "landing/d1/store-b.jsonl", "stage/x/part-r-00000"
+    ]
+    manifest = spark.createDataFrame(
+        [("landing/d1/spy-a.jsonl", "done", dt.datetime(2023, 1, 1), "o", 1, None)], ingest.MANIFEST_SCHEMA
+    )
+    assert [tuple(r) for r in ingest.files_to_convert(listing, manifest).collect()] == [
+        ("landing/d1/store-b.jsonl", "new")
+    ]

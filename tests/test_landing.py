@@ -122,3 +122,22 @@ def test_ingest_job_converts_on_its_own_manifest_copy(spark, data_root, out_dir)
     assert after.count() == 0
     given = spark.read.parquet(f"{folder}/ingest_manifest.parquet").count()
     assert spark.read.parquet(f"{out_dir}/manifest").count() == given + len(listed)
+
+
+def test_typed_records_drop_or_fail(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import CapturedException
+
+    from trendlake.functions import json_shapes as js
+
+    fields = [
+        ("appid", "$.value.appid", js.INTEGER, "bigint"),
+        ("name", "$.value.name", js.STRING, "string"),
+        ("price", "$.value.price", js.STRING + js.NULL + js.ABSENT, "string"),
+    ]
+    spy_file = lines(spark).where("source_file LIKE '%spy-1%'")
+    got = sorted((r.line_no, r.appid, r.price) for r in landing.typed_records(spy_file, fields).collect())
+    assert got == [(1, 10, None), (3, 10, None)]
+    with pytest.raises((CapturedException, PySparkException)):
+        landing.typed_records(spy_file, fields, on_bad="fail").collect()

@@ -78,3 +78,19 @@ def csv_as_text(spark: SparkSession, path: str) -> DataFrame:
         *[F.regexp_replace(F.coalesce(F.col(f"`{c}`"), F.lit("")), r"\x00", "").alias(c) for c in header],
         "_corrupt_record",
     )
+
+
+def file_list(spark: SparkSession, root: str, glob: str = "*", relative_to: str | None = None) -> DataFrame:
+    """``source_file, size, modified`` for every matching file under ``root``; contents are not read."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+        .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+    )
+    source = F.col("path")
+    if relative_to:
+        prefix = _qualified(spark, relative_to).rstrip("/") + "/"
+        source = F.when(source.startswith(prefix), F.substring(source, len(prefix) + 1, 1 << 30)).otherwise(source)
+    return listing.select(source.alias("source_file"), "size", "modified")

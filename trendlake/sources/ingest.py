@@ -34,6 +34,8 @@ def latest_entries(manifest: DataFrame) -> DataFrame:
 def files_to_convert(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """``source_file, reason`` for landing files that still need conversion.
 
+    ``lines`` is any table with a ``source_file`` column: the landing lines, or
+    a folder listing from :func:`trendlake.sources.files.file_list`.
     ``new``: no entry; ``retry``: the latest entry failed; ``unfinished``: it is
     ``started`` or any other status. Entries for files no longer in the landing
     folder are ignored.

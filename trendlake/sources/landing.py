@@ -261,3 +261,31 @@ def keyed_spread(lines: DataFrame, folder: str = "stage/covid_03/") -> DataFrame
         js.get_double(v, "$.covid_spread_speed").alias("covid_spread_speed"),
         js.get_double(v, "$.average_global_new_cases_per_million").alias("average_global_new_cases_per_million"),
     )
+
+
+def typed_records(
+    lines: DataFrame,
+    fields: list[tuple[str, str, tuple[str, ...], str]],
+    on_bad: str = "drop",
+) -> DataFrame:
+    """A strict typed scan of JSON lines with any record shape.
+
+    ``fields`` lists ``(column, $.path, allowed JSON type tokens, Spark type)``;
+    a line is valid when it is one complete JSON object and every path has an
+    allowed type (include ``ABSENT`` and ``VOID`` for optional members). Valid
+    lines give ``source_file, line_no`` and the typed columns. Invalid lines are
+    dropped (``on_bad='drop'``) or fail the job (``on_bad='fail'``).
+    """
+    if on_bad not in ("drop", "fail"):
+        raise ValueError(f"on_bad must be 'drop' or 'fail', not {on_bad!r}")
+    parsed = _parsed(lines)
+    v = F.col(_V)
+    valid = js.has_types(v, [(path, allowed) for _, path, allowed, _ in fields])
+    if on_bad == "fail":
+        message = F.concat(F.lit("invalid line "), F.col("source_file"), F.lit(":"), F.col("line_no").cast("string"))
+        valid = F.when(valid, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return parsed.where(valid).select(
+        "source_file",
+        "line_no",
+        *[F.try_variant_get(v, path, spark_type).alias(name) for name, path, _, spark_type in fields],
+    )
