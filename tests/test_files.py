@@ -68,3 +68,23 @@ def test_file_list_drives_the_ingest_listing(spark, out_dir):
     assert [tuple(r) for r in ingest.files_to_convert(listing, manifest).collect()] == [
         ("landing/d1/store-b.jsonl", "new")
     ]
+
+
+def test_csv_and_json_conversion_round_trips(spark, out_dir):
+    from trendlake.jobs import convert
+
+    src = f"{out_dir}/in/videos.csv"
+    # Made-up export; the last row is deliberately too long.
+    _write(src, b'video_id,title\nv1,"a, ""quoted"" title"\nv2,\xc3\xbcml\xc3\xa4ut\nv3,x,extra\n')
+    rows = convert.csv_to_jsonl(spark, src, f"{out_dir}/csv_out")
+    assert sorted(tuple(r) for r in rows.collect()) == [("v1", 'a, "quoted" title'), ("v2", "ümläut")]
+    assert spark.read.parquet(f"{out_dir}/csv_out/rejected").count() == 1
+
+    docs = f"{out_dir}/docs"
+    _write(f"{docs}/ok.json", b'{"kind": "k", "items": [1, 2]}')
+    # Made-up truncated document.
+    _write(f"{docs}/broken.json", b'{"kind": ')
+    lines = convert.json_to_jsonl(spark, docs, f"{out_dir}/json_out")
+    assert sorted((r.key, json.loads(r.value)) for r in lines.collect()) == [("items", [1, 2]), ("kind", "k")]
+    rejected = spark.read.parquet(f"{out_dir}/json_out/rejected").collect()
+    assert [r.source_file.rsplit("/", 1)[-1] for r in rejected] == ["broken.json"]

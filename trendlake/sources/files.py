@@ -55,13 +55,14 @@ def json_documents(spark: SparkSession, root: str, glob: str = "*.json") -> Data
     return _files(spark, root, glob, whole=True).select("source_file", F.col("value").alias("document"))
 
 
-def csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+def csv_as_text(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
     """One CSV export with its header as column names and every value as text.
 
     Quoted fields may span lines and quotes are doubled inside them. An empty
     or missing field becomes ``''`` and NUL characters are removed, so the rows
     convert to JSON Lines with every value as text. A row with more fields than
     the header is reported in ``_corrupt_record`` instead of being cut silently.
+    ``with_source`` adds the ``source_file`` of each row first.
     """
     header = spark.read.option("header", "true").option("multiLine", "true").csv(path).columns
     schema = ", ".join(f"`{c}` string" for c in header) + ", _corrupt_record string"
@@ -74,7 +75,9 @@ def csv_as_text(spark: SparkSession, path: str) -> DataFrame:
         .schema(schema)
         .csv(path)
     )
+    source = [F.col("_metadata.file_path").alias("source_file")] if with_source else []
     return df.select(
+        *source,
         *[F.regexp_replace(F.coalesce(F.col(f"`{c}`"), F.lit("")), r"\x00", "").alias(c) for c in header],
         "_corrupt_record",
     )
