@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.session import has_checkpoint_dir
+
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -20,7 +22,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     limited side directly.
     """
     head = df.limit(max_rows + 1)
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if has_checkpoint_dir(df.sparkSession):
         head = head.checkpoint(eager=True)
     n = head.count()
     return F.broadcast(head) if n <= max_rows else df

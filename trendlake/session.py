@@ -20,11 +20,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Raises when neither is set: jobs never fall back to a machine-local folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _context_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder to write their tables"
@@ -32,6 +30,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder of the session's SparkContext, when the session has one (not on Spark Connect)."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return None
+    return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """True when ``DataFrame.checkpoint`` has a shared folder to write to."""
+    try:
+        return bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        return False
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
