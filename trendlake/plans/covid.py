@@ -192,37 +192,37 @@ def spread_by_anchor(raw: DataFrame, on_bad: str = "fail", days: int = TRAILING_
     anchors with a shrinking history. Where ``K`` equals ``date`` it equals
     :func:`spread`.
 
-    Each row is copied to its ``days + 1`` anchors and the copies are reduced
-    per ``(country, anchor)`` with partial aggregation, so no group exceeds
-    ``days + 1`` rows.
+    Row ``L`` on day ``d`` is the latest row for the anchors ``d + j`` before
+    the country's next row (``j = 0 .. days``), and the history of anchor
+    ``d + j`` is the frame ``[d + j - days, d - 1]``. So one window pass over the
+    country computes the ``days + 1`` frame means, and a narrow explode emits
+    the anchors: no row is copied before a shuffle.
     """
     normalized = normalize(raw, on_bad=on_bad)
-    mean_all = global_mean(normalized)
     one = dedupe_country_day(normalized)
-    anchored = one.select(
-        "country",
+    day = F.unix_date(F.col("date"))
+    by_day = Window.partitionBy("country").orderBy(day)
+    means = [F.avg("new_cases").over(by_day.rangeBetween(j - days, -1)) for j in range(days)]
+    means.append(F.lit(None).cast("double"))  # anchor d + days: the history frame is empty
+    anchors = F.array(*[F.struct(F.lit(j).alias("j"), m.alias("mean")) for j, m in enumerate(means)])
+    framed = one.select(
         "date",
-        "new_cases",
-        F.struct(*[c for c in ("date", *COUNT_FIELDS)]).alias("row"),
-        F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), days))).alias("anchor_date"),
-    )
-    grouped = anchored.groupBy("country", "anchor_date").agg(
-        F.max_by("row", "date").alias("latest"),
-        F.sum("new_cases").alias("window_sum"),
-        F.count(F.lit(1)).alias("window_rows"),
+        "country",
+        *COUNT_FIELDS,
+        F.lead(day).over(by_day).alias("next_day"),
+        anchors.alias("anchors"),
     )
-    latest_cases = F.col("latest.new_cases")
-    history_mean = F.when(
-        F.col("window_rows") > 1,
-        (F.col("window_sum") - latest_cases).cast("double") / (F.col("window_rows") - 1).cast("double"),
+    before_next = F.filter(
+        "anchors", lambda a: F.col("next_day").isNull() | (F.unix_date(F.col("date")) + a["j"] < F.col("next_day"))
     )
-    return grouped.select(
-        "anchor_date",
-        F.col("latest.date").alias("date"),
+    exploded = framed.select("date", "country", *COUNT_FIELDS, F.explode(before_next).alias("a"))
+    return exploded.select(
+        F.date_add("date", F.col("a.j")).alias("anchor_date"),
+        "date",
         "country",
-        *[F.col(f"latest.{c}").alias(c) for c in COUNT_FIELDS],
-        F.try_divide(history_mean, latest_cases.cast("double")).alias(SPEED),
-        mean_all.alias(GLOBAL_MEAN),
+        *COUNT_FIELDS,
+        F.try_divide(F.col("a.mean"), F.col("new_cases").cast("double")).alias(SPEED),
+        global_mean(normalized).alias(GLOBAL_MEAN),
     )
 
 
