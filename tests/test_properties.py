@@ -91,3 +91,41 @@ def test_spread_matches_brute_force(spark, rows):
         assert (got[key] is None) == (value is None)
         if value is not None:
             assert abs(got[key] - value) < 1e-9
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["A", "B", "B "]), st.integers(0, 30), st.integers(-5, 30)), min_size=1, max_size=25
+    )
+)
+def test_spread_by_anchor_matches_brute_force(spark, rows):
+    raw = spark.createDataFrame(
+        [("X", "", c, (dt.date(2020, 3, 1) + dt.timedelta(days=d)).isoformat(), "0", str(n), "1", "0", "0", "1")
+         for c, d, n in rows],
+        covid.RAW_TABLE_SCHEMA,
+    )
+    got = {(r.country, r.anchor_date): (r.date, r.covid_spread_speed) for r in covid.spread_by_anchor(raw).collect()}
+    picked = {}
+    for c, d, n in rows:
+        picked[(c, d)] = min(picked.get((c, d), n), n)
+    want = {}
+    for c in {c for c, _ in picked}:
+        days = {d: n for (c2, d), n in picked.items() if c2 == c}
+        for anchor in range(min(days), max(days) + 8):
+            in_frame = sorted(d for d in days if anchor - 7 <= d <= anchor)
+            if not in_frame:
+                continue
+            latest, history = in_frame[-1], [days[d] for d in in_frame[:-1]]
+            n = days[latest]
+            speed = (sum(history) / len(history)) / n if history and n != 0 else None
+            want[(c, dt.date(2020, 3, 1) + dt.timedelta(days=anchor))] = (
+                dt.date(2020, 3, 1) + dt.timedelta(days=latest),
+                speed,
+            )
+    assert got.keys() == want.keys()
+    for key, (day, value) in want.items():
+        assert got[key][0] == day
+        assert (got[key][1] is None) == (value is None)
+        if value is not None:
+            assert abs(got[key][1] - value) < 1e-9
