@@ -77,6 +77,7 @@ CASES = [
     (panel.daily_panel, panel_sql.DAILY_PANEL_SQL),
     (covid.covid_weekly_country_totals, covid_sql.WEEKLY_COUNTRY_TOTALS_SQL),
     (youtube.video_channel_day_leaders, youtube_sql.CHANNEL_DAY_LEADERS_SQL),
+    (youtube.video_category_day_totals, youtube_sql.CATEGORY_DAY_TOTALS_SQL),
 ]
 
 

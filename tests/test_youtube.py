@@ -83,3 +83,30 @@ def test_dedupe_snapshot_and_text_rows(spark):
     nul = videos(spark, [("a\u0000b", "10", None, "d1")])
     row = youtube.as_json_ready_text(nul).first()
     assert row.video_id == "ab" and row.view_count == ""
+
+
+def test_category_day_totals(spark):
+    cats = documents.category_rows(docs(spark, CATEGORY_DOCS))
+    v = videos(
+        spark,
+        [
+            ("a", "10", "100", "2020-08-12T00:00:00Z"),
+            ("a", "10", "100", "2020-08-12T00:00:00Z"),  # repeated row: counted twice, one video
+            ("b", "10", "7", "2020-08-12T10:00:00Z"),
+            ("c", "x", "oops", "2020-08-12T23:00:00-05:00"),
+            ("d", "10", "1", "2020-08-13T00:00:00Z"),
+            ("e", "10", "5", "20.12.08"),  # no written day: left out
+            ("f", "10", "5", None),
+            ("g", "99", "5", "2020-08-12T00:00:00Z"),  # unknown category: dropped by the join
+        ],
+    )
+    got = {
+        (r.date, r.category_id): (r.category_name, r.n_rows, r.n_videos, r.views, r.comments, r.day_share)
+        for r in youtube.category_day_totals(youtube.enrich(v, cats)).collect()
+    }
+    day1, day2 = dt.date(2020, 8, 12), dt.date(2020, 8, 13)
+    assert got == {
+        (day1, 10): ("Music", 3, 2, 207, 3, 0.75),
+        (day1, -1): ("Odd", 1, 1, 0, 1, 0.25),
+        (day2, 10): ("Music", 1, 1, 1, 1, 1.0),
+    }

@@ -99,3 +99,8 @@ def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def video_channel_day_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trending day, the channel with the most trending rows and its share of the day."""
     return youtube.channel_day_leaders(_videos(spark, tables_dir))
+
+
+def video_category_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trending day and category, the rows, distinct videos, views, comments and share of the day."""
+    return youtube.category_day_totals(_enriched(spark, tables_dir))

@@ -76,3 +76,14 @@ SELECT date, channel_id, n_rows, n_videos, CAST(sum(n_rows) OVER (PARTITION BY d
 FROM c
 QUALIFY row_number() OVER (PARTITION BY date ORDER BY n_rows DESC, channel_id) = 1
 """
+
+CATEGORY_DAY_TOTALS_SQL = f"""
+WITH c AS (
+  SELECT {_WRITTEN_DAY} AS date, category_id, category_name, count(*) AS n_rows,
+         count(DISTINCT video_id) AS n_videos, CAST(sum(view_count) AS BIGINT) AS views,
+         CAST(sum(comment_count) AS BIGINT) AS comments
+  FROM ({ENRICHED_VIDEOS_SQL})
+  WHERE {_WRITTEN_DAY} IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY date) AS day_share FROM c
+"""

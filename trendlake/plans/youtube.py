@@ -8,7 +8,7 @@ a semi join against the distinct calendar days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import written_day
@@ -148,3 +148,27 @@ def channel_day_leaders(videos: DataFrame) -> DataFrame:
     top = first_per_key(counted, ["date"], [F.col("n_rows").desc(), F.col("channel_id").asc()])
     totals = counted.groupBy("date").agg(F.sum("n_rows").alias("day_rows"))
     return top.join(totals, "date").select("date", "channel_id", "n_rows", "n_videos", "day_rows")
+
+
+def category_day_totals(enriched: DataFrame) -> DataFrame:
+    """Per trending day and category: rows, distinct videos, summed views and comments, share of the day's rows.
+
+    Counts are reduced per ``(day, category)`` with partial aggregation, so the
+    category holding most rows is summed map-side; the distinct videos are
+    counted after a shuffle on ``(day, category, video)``, which spreads a hot
+    category over many tasks. The day share is then a window over at most one
+    row per category and day. Rows without a written day are left out.
+    """
+    day = written_day("trending_date")
+    counted = (
+        enriched.where(day.isNotNull())
+        .groupBy(day.alias("date"), "category_id", "category_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.countDistinct("video_id").alias("n_videos"),
+            F.sum("view_count").alias("views"),
+            F.sum("comment_count").alias("comments"),
+        )
+    )
+    day_rows = F.sum("n_rows").over(Window.partitionBy("date"))
+    return counted.select("*", (F.col("n_rows") / day_rows).alias("day_share"))
