@@ -75,6 +75,7 @@ CASES = [
     (landing.read_keyed_spread, landing_sql.KEYED_SPREAD_SQL),
     (landing.steam_combine_from_landing, landing_sql.GAMES_FROM_LANDING_SQL),
     (panel.daily_panel, panel_sql.DAILY_PANEL_SQL),
+    (panel.panel_country_correlations, panel_sql.COUNTRY_CORRELATIONS_SQL),
     (covid.covid_weekly_country_totals, covid_sql.WEEKLY_COUNTRY_TOTALS_SQL),
     (youtube.video_channel_day_leaders, youtube_sql.CHANNEL_DAY_LEADERS_SQL),
     (youtube.video_category_day_totals, youtube_sql.CATEGORY_DAY_TOTALS_SQL),

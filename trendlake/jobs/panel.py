@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.jobs._io import publish, run_dir
 from trendlake.plans import covid, playcounts, youtube
+from trendlake.plans.panel import country_correlations
 from trendlake.plans.panel import daily_panel as _panel
 from trendlake.sources import documents, responses
 from trendlake.sources.tables import read_table
@@ -26,3 +27,12 @@ def daily_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     enriched = youtube.enrich(read_table(spark, tables_dir, "video_trending"), cats)
     videos = publish(spark, youtube.daily_totals(youtube.on_calendar(enriched, calendar)), f"{path}/video_stats")
     return publish(spark, _panel(covid.spread(raw_covid), players, videos), f"{path}/panel")
+
+
+def panel_country_correlations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per country, the correlation of daily new cases with player totals and with video views.
+
+    Computed from the written daily panel, so it measures the same days and
+    values a reader of the panel sees.
+    """
+    return country_correlations(daily_panel(spark, tables_dir, out_dir))

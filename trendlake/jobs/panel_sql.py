@@ -10,3 +10,22 @@ FROM ({SPREAD_SQL}) s
 LEFT JOIN ({MONTH_LAST_DAILY_STATS_SQL}) p ON p.date = s.date
 LEFT JOIN ({VIDEO_DAILY_TOTALS_SQL}) v ON v.date = s.date
 """
+
+
+def _pearson(x: str, y: str) -> str:
+    paired = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return (
+        f"CASE WHEN var_pop({x}) FILTER (WHERE {paired}) > 0 AND var_pop({y}) FILTER (WHERE {paired}) > 0 "
+        f"THEN covar_pop({x}, {y}) / sqrt(var_pop({x}) FILTER (WHERE {paired}) * var_pop({y}) FILTER (WHERE {paired})) END"
+    )
+
+
+COUNTRY_CORRELATIONS_SQL = f"""
+SELECT country,
+       count(*) FILTER (WHERE new_cases IS NOT NULL AND total IS NOT NULL) AS player_days,
+       {_pearson('new_cases', 'total')} AS players_corr,
+       count(*) FILTER (WHERE new_cases IS NOT NULL AND video_views IS NOT NULL) AS video_days,
+       {_pearson('new_cases', 'video_views')} AS views_corr
+FROM ({DAILY_PANEL_SQL})
+GROUP BY country
+"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trendlake.operators.broadcast import broadcast_if_small
 
@@ -17,3 +18,35 @@ def daily_panel(spread_rows: DataFrame, player_stats: DataFrame, video_stats: Da
     players = broadcast_if_small(player_stats.select("date", "mostPopular", "averageGamersCount", "total"))
     videos = broadcast_if_small(video_stats.select("date", "video_count", "video_views", "video_comments"))
     return spread_rows.join(players, "date", "left").join(videos, "date", "left")
+
+
+def _pearson(x: str, y: str) -> Column:
+    """Pearson correlation of the days where both ``x`` and ``y`` are present; NULL when a side is constant.
+
+    Built from population covariance and variances over the same paired days,
+    all partial aggregates; one pair or a constant side gives NULL instead of a
+    division by zero.
+    """
+    paired = F.col(x).isNotNull() & F.col(y).isNotNull()
+    spread = F.sqrt(F.var_pop(F.when(paired, F.col(x))) * F.var_pop(F.when(paired, F.col(y))))
+    return F.try_divide(F.covar_pop(x, y), spread)
+
+
+def country_correlations(panel: DataFrame) -> DataFrame:
+    """Per country: how daily new cases move with that day's total players and trending video views.
+
+    ``player_days`` and ``video_days`` count the panel days on which both
+    values are present; ``players_corr`` and ``views_corr`` are the Pearson
+    correlations over those days. Every aggregate is partial, so a country with
+    many rows is reduced before its shuffle.
+    """
+
+    def both(other: str) -> Column:
+        return F.count_if(F.col("new_cases").isNotNull() & F.col(other).isNotNull())
+
+    return panel.groupBy("country").agg(
+        both("total").alias("player_days"),
+        _pearson("new_cases", "total").alias("players_corr"),
+        both("video_views").alias("video_days"),
+        _pearson("new_cases", "video_views").alias("views_corr"),
+    )
