@@ -104,3 +104,26 @@ def test_latest_response_wins_and_errors_are_reported(spark):
     assert [tuple(r)[0::2] for r in resp.transport_errors(df).collect()] == [(2, "read timed out")]
     h = {r.game_id: [tuple(p) for p in r.playcounts] for r in resp.histories(df).collect()}
     assert h == {1: [(5, 6)], 3: [(1, 1)]}
+
+
+def test_monthly_summary(spark):
+    h = spark.createDataFrame(
+        [
+            # peak 200 reached twice: the first in series order (Jan 31) is the peak day
+            (10, [(JAN30, 100), (JAN31, 200), (JAN30 + 5000, 200), (FEB2, 50)]),
+            (20, [(FEB1, 7)]),
+            (30, []),
+        ],
+        HISTORY_SCHEMA,
+    )
+    got = {
+        (r.game_id, r.month.isoformat()): (
+            r.n_samples, r.min_players, r.mean_players, r.peak_players, r.peak_date.isoformat(), r.last_players
+        )
+        for r in playcounts.monthly_summary(playcounts.flatten(h)).collect()
+    }
+    assert got == {
+        (10, "2020-01-01"): (3, 100, 500 / 3, 200, "2020-01-31", 200),
+        (10, "2020-02-01"): (1, 50, 50.0, 50, "2020-02-02", 50),
+        (20, "2020-02-01"): (1, 7, 7.0, 7, "2020-02-01", 7),
+    }

@@ -48,6 +48,7 @@ CASES = [
     (playcounts.steam_fetch_job, playcounts_sql.HISTORIES_SQL),
     (playcounts.flatten_playcounts, playcounts_sql.SAMPLES_SQL),
     (playcounts.last_sample_per_month, playcounts_sql.LAST_SAMPLE_PER_MONTH_SQL),
+    (playcounts.game_monthly_players, playcounts_sql.GAME_MONTHLY_PLAYERS_SQL),
     (playcounts.last_sample_per_day, playcounts_sql.LAST_SAMPLE_PER_DAY_SQL),
     (playcounts.daily_spine, playcounts_sql.DAILY_SPINE_SQL),
     (playcounts.fill_month_last, playcounts_sql.FILL_MONTH_LAST_SQL),

@@ -148,3 +148,8 @@ def steam_fetch_live(
     publish(spark, resp.transport_errors(replies), f"{path}/errors")
     publish(spark, resp.histories(replies), f"{path}/histories")
     return replies
+
+
+def game_monthly_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game and month of its latest stored history: samples, lowest, mean, peak with its day, and last count."""
+    return playcounts.monthly_summary(_samples(spark, tables_dir))

@@ -116,3 +116,11 @@ SELECT CAST(game_id AS VARCHAR) AS game_id, CAST(timestamp AS VARCHAR) AS timest
        CAST(player_count AS VARCHAR) AS player_count
 FROM ({SAMPLES_SQL})
 """
+
+GAME_MONTHLY_PLAYERS_SQL = f"""
+SELECT game_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_samples,
+       min(player_count) AS min_players, avg(player_count) AS mean_players, max(player_count) AS peak_players,
+       first(date ORDER BY player_count DESC, pos) AS peak_date, first(player_count ORDER BY pos DESC) AS last_players
+FROM ({SAMPLES_SQL})
+GROUP BY 1, 2
+"""

@@ -62,3 +62,21 @@ def histories_of(games: DataFrame, responses: DataFrame) -> DataFrame:
     """Histories of the given games only (a semi join on the game id)."""
     ids = games.select("game_id").distinct()
     return resp.histories(responses.join(ids, "game_id", "left_semi"))
+
+
+def monthly_summary(samples: DataFrame) -> DataFrame:
+    """Per game and month: sample count, lowest, mean and peak player count, the peak's day and the last sample.
+
+    The peak day is the day of the first sample in series order that reaches
+    the peak; the last sample is the last in series order, as the daily fill
+    uses it. One partial aggregation on ``(game_id, month)``, so a game with
+    most of the samples is reduced before the shuffle.
+    """
+    return samples.groupBy("game_id", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.min("player_count").alias("min_players"),
+        F.avg("player_count").alias("mean_players"),
+        F.max("player_count").alias("peak_players"),
+        F.max_by("date", F.struct("player_count", -F.col("pos"))).alias("peak_date"),
+        F.max_by("player_count", "pos").alias("last_players"),
+    )
