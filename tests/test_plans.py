@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from trendlake.jobs import covid, playcounts, steam, youtube
+from trendlake.plans import covid as covid_plan
+from trendlake.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -47,3 +49,17 @@ def test_scans_read_only_the_needed_columns(spark, data_root):
     text = plan(youtube.video_daily_stats(spark, folder))
     video_scan = [ln for ln in text.splitlines() if "video_trending" in ln]
     assert video_scan and all("description" not in ln for ln in video_scan)
+
+
+def test_anchor_rows_are_emitted_after_the_shuffles(spark, data_root):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "covid_daily")
+    text = plan(covid_plan.spread_by_anchor(raw))
+    exchanges = [i for i, ln in enumerate(text.splitlines()) if "Exchange hashpartitioning" in ln]
+    generate = next(i for i, ln in enumerate(text.splitlines()) if "Generate" in ln)
+    assert len(exchanges) == 2 and generate < exchanges[0]
+
+
+def test_distinct_videos_per_category_spread_over_videos(spark, data_root):
+    text = plan(youtube.video_category_day_totals(spark, os.path.join(data_root, "sf0.001")))
+    spread = [ln for ln in text.splitlines() if "Exchange hashpartitioning" in ln and "video_id" in ln]
+    assert spread and "BroadcastHashJoin" in text and "SortMergeJoin" not in text
