@@ -138,3 +138,18 @@ def test_final_order_is_date_then_code_point(spark):
     )
     got = [(r.date.day, r.country) for r in covid.by_date(covid.spread(df)).collect()]
     assert got == [(1, "Alpha"), (1, "Zeta"), (1, "Ålvik"), (2, "Alpha Beta")]
+
+
+def test_weekly_totals(spark):
+    rows = [
+        ("A", "2020-03-01", "0", "5", "0", "1", "1"),  # a Sunday: the week of Monday 24 February
+        ("A", "2020-03-02", "0", "7", "0", "0", "1"),
+        ("A", "2020-03-02", "0", "7", "0", "0", "1"),  # exact repeat counts once
+        ("A", "2020-03-04", "0", "n/a", "0", "1", "1"),  # unparseable count is 0
+        ("A", "2020-03-08", "0", "3", "0", "2", "1"),
+        ("A", "03/05/2020", "0", "9", "0", "9", "1"),  # no ISO date: dropped
+        ("B", "2020-03-03", "0", "4", "0", "0", "1"),
+    ]
+    got = {(r.country, r.week_start.isoformat()): (r.new_cases, r.new_deaths, r.n_days)
+           for r in covid.weekly_totals(raw(spark, rows)).collect()}
+    assert got == {("A", "2020-02-24"): (5, 1, 1), ("A", "2020-03-02"): (10, 3, 3), ("B", "2020-03-02"): (4, 0, 1)}

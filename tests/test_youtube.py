@@ -110,3 +110,28 @@ def test_category_day_totals(spark):
         (day1, -1): ("Odd", 1, 1, 0, 1, 0.25),
         (day2, 10): ("Music", 1, 1, 1, 1, 1.0),
     }
+
+
+def test_channel_day_leaders(spark):
+    def row(vid, channel, day):
+        r = dict.fromkeys(youtube.VIDEO_RAW_COLUMNS, "x")
+        r.update(video_id=vid, channelId=channel, trending_date=day)
+        return tuple(r[c] for c in youtube.VIDEO_RAW_COLUMNS)
+
+    v = spark.createDataFrame(
+        [
+            row("v1", "c2", "2020-08-12T00:00:00Z"),
+            row("v1", "c2", "2020-08-12T00:00:00Z"),  # repeated row: two rows, one video
+            row("v2", "c2", "2020-08-12T10:00:00Z"),
+            row("v3", "c1", "2020-08-12T00:00:00Z"),  # c1 ties c2 on rows and wins as the smaller id
+            row("v4", "c1", "2020-08-12T00:00:00Z"),
+            row("v5", "c1", "2020-08-12T23:00:00-05:00"),
+            row("v6", None, "2020-08-12T00:00:00Z"),  # no channel: not counted
+            row("v7", "c3", "2020-08-13T00:00:00Z"),
+            row("v8", "c3", "later"),  # no written day: left out
+        ],
+        VIDEO_SCHEMA,
+    )
+    got = {r.date.isoformat(): (r.channel_id, r.n_rows, r.n_videos, r.day_rows)
+           for r in youtube.channel_day_leaders(v).collect()}
+    assert got == {"2020-08-12": ("c1", 3, 3, 6), "2020-08-13": ("c3", 1, 1, 1)}
