@@ -129,3 +129,28 @@ def test_spread_by_anchor_matches_brute_force(spark, rows):
         assert (got[key][1] is None) == (value is None)
         if value is not None:
             assert abs(got[key][1] - value) < 1e-9
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(games=games)
+def test_monthly_summary_matches_brute_force(spark, games):
+    rows = []
+    for game, points in games.items():
+        rows.append((game, [(BASE_MS + day * DAY_MS + offset, count) for day, offset, count in points]))
+    histories = spark.createDataFrame(rows, "game_id bigint, playcounts array<struct<timestamp:bigint,count:bigint>>")
+    got = {(r.game_id, r.month): tuple(r)[2:] for r in playcounts.monthly_summary(playcounts.flatten(histories)).collect()}
+    want = {}
+    for game, samples in rows:
+        months = {}
+        for ms, count in samples:  # series order
+            day = _day(ms)
+            months.setdefault(dt.date(day.year, day.month, 1), []).append((count, day))
+        for month, seq in months.items():
+            counts = [c for c, _ in seq]
+            peak = max(counts)
+            peak_day = next(d for c, d in seq if c == peak)
+            want[(game, month)] = (len(seq), min(counts), sum(counts) / len(seq), peak, peak_day, seq[-1][0])
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert got[key][:2] == value[:2] and got[key][3:] == value[3:]
+        assert abs(got[key][2] - value[2]) < 1e-9
