@@ -7,7 +7,7 @@ import datetime as dt
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from trendlake.plans import covid, playcounts
+from trendlake.plans import covid, playcounts, youtube
 
 DAY_MS = 86_400_000
 BASE_MS = 1_577_836_800_000  # 2020-01-01T00:00:00Z
@@ -154,3 +154,40 @@ def test_monthly_summary_matches_brute_force(spark, games):
     for key, value in want.items():
         assert got[key][:2] == value[:2] and got[key][3:] == value[3:]
         assert abs(got[key][2] - value[2]) < 1e-9
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["v1", "v2", "v3"]),
+            st.sampled_from(["1", "2", "7", None]),
+            st.sampled_from(["2020-08-12T01:00:00Z", "2020-08-13T00:00:00Z", "not a day"]),
+            st.sampled_from(["10", "-3", "x", None]),
+        ),
+        max_size=20,
+    )
+)
+def test_category_day_totals_matches_brute_force(spark, rows):
+    names = {"1": "One", "2": "Two"}  # category 7 and NULL match no category
+    cats = spark.createDataFrame([("c.json", i, t) for i, t in names.items()], "source_file string, id string, title string")
+    full = []
+    for vid, cat, day, views in rows:
+        r = dict.fromkeys(youtube.VIDEO_RAW_COLUMNS, "x")
+        r.update(video_id=vid, categoryId=cat, trending_date=day, view_count=views, comment_count="1")
+        full.append(tuple(r[c] for c in youtube.VIDEO_RAW_COLUMNS))
+    videos = spark.createDataFrame(full, ", ".join(f"{c} string" for c in youtube.VIDEO_RAW_COLUMNS))
+    got = {(r.date, r.category_id): tuple(r)[2:] for r in youtube.category_day_totals(youtube.enrich(videos, cats)).collect()}
+    groups = {}
+    for vid, cat, day, views in rows:
+        if cat in names and day != "not a day":
+            key = (dt.date.fromisoformat(day[:10]), int(cat))
+            groups.setdefault(key, []).append((vid, int(views) if views in ("10", "-3") else 0))
+    day_rows = {}
+    for (day, _), members in groups.items():
+        day_rows[day] = day_rows.get(day, 0) + len(members)
+    want = {
+        (day, cat): (names[str(cat)], len(m), len({v for v, _ in m}), sum(x for _, x in m), len(m), len(m) / day_rows[day])
+        for (day, cat), m in groups.items()
+    }
+    assert got == want
