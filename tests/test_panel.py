@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from trendlake.plans import panel
 
 SCHEMA = "country string, new_cases bigint, total bigint, video_views bigint"
@@ -50,3 +53,23 @@ def test_country_correlations(spark):
                 assert abs(value - want) < 1e-9
     assert got["A"].views_corr is None and got["B"].players_corr is None
     assert got["C"].players_corr < -0.9
+
+
+values = st.one_of(st.none(), st.integers(0, 4))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["A", "B"]), values, values, values), max_size=15))
+def test_country_correlations_match_direct_computation(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.country: r for r in panel.country_correlations(df).collect()}
+    assert sorted(got) == sorted({c for c, *_ in rows})
+    for country, r in got.items():
+        mine = [row for row in rows if row[0] == country]
+        players = [(c, t) for _, c, t, _ in mine if c is not None and t is not None]
+        views = [(c, v) for _, c, _, v in mine if c is not None and v is not None]
+        assert (r.player_days, r.video_days) == (len(players), len(views))
+        for value, want in ((r.players_corr, pearson(players)), (r.views_corr, pearson(views))):
+            assert (value is None) == (want is None)
+            if want is not None:
+                assert abs(value - want) < 1e-9
