@@ -39,6 +39,10 @@ def test_no_python_evaluation_in_table_queries(spark, data_root):
         covid.covid_spread(spark, folder),
         playcounts.fill_observed_first(spark, folder),
         youtube.youtube_enrich_job(spark, folder),
+        youtube.video_category_day_totals(spark, folder),
+        youtube.video_channel_day_leaders(spark, folder),
+        covid.covid_weekly_country_totals(spark, folder),
+        playcounts.game_monthly_players(spark, folder),
     ):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
