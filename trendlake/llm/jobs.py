@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import decontamination, licenses, quality
+from trendlake.jobs._io import publish
+from trendlake.llm import decontamination, licenses, quality, secret_scan
+from trendlake.session import new_run_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +67,24 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= quality.ACCEPTED_SCORE).cast("int").alias("predicted"),
     )
+
+
+def secret_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its credentials: counts by kind, their places, and how many look live.
+
+    A document's ``source`` is the owner; its texts of one language there are a repository.
+    """
+    documents = table(spark, tables_dir, "documents")
+    repository = F.concat_ws("/", "source", "lang")
+    found = secret_scan.candidates(documents, "doc_id", "text", repository, F.col("source"))
+    found = publish(spark, found, f"{new_run_dir(spark, 'secret-candidates')}/candidates")
+    judged = secret_scan.with_ownership(found)
+    spans = F.col("spans")
+    base = F.filter(spans, lambda s: s["kind_no"] < len(secret_scan.BASE_KINDS))
+    return judged.select(
+        "doc_id",
+        *(secret_scan.count_kind(spans, kind).alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS),
+        F.sha2(secret_scan.listed(base), 256).alias("base_sha256"),
+        secret_scan.listed(secret_scan.reported(spans)).alias("spans"),
+        F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live"),
+    )
