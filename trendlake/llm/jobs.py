@@ -7,13 +7,18 @@ The tables are ``documents`` (``doc_id``, ``text``, ``source``, ``lang``), ``lab
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.jobs._io import publish
-from trendlake.llm import decontamination, licenses, quality, secret_scan
+from trendlake.llm import decontamination, licenses, page_text, pieces, quality, secret_scan
 from trendlake.session import new_run_dir
 
+PIECE_MODEL = "piece_bpe_32k.model"  # a file in the folder that TOKENIZER_DIR names
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -88,3 +93,34 @@ def secret_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
         secret_scan.listed(secret_scan.reported(spans)).alias("spans"),
         F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page, the text of its article."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    text = F.col("main_text")
+    return page_text.with_main_text(pages).select(
+        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars")
+    )
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """The SentencePiece model file at ``path``, or the one of the tokenizer folder."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL)).read_bytes()
+
+
+def text_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the ids of its SentencePiece pieces and a digest of the text decoded from them."""
+    return encoded_pieces(table(spark, tables_dir, "documents"))
+
+
+def encoded_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of ``documents``, as ``text_pieces`` returns them."""
+    model = piece_model()
+    decoded = pieces.with_decoded(pieces.encode(documents, model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_pieces"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
