@@ -12,9 +12,12 @@ as the library's for the whole text.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -27,6 +30,9 @@ from trendlake.session import new_run_dir
 CHUNK_CHARS = 65_536
 SPACE = "▁"  # stands for a space inside pieces
 
+_WORD = re.compile(" *[^ ]+| +")
+_KEPT_WORDS, _KEPT_CHARS = 500_000, 64  # what a task remembers of words it has encoded
+
 State = tuple[int, int]  # start and end of the piece that holds the last character before a boundary, relative to it
 
 
@@ -171,9 +177,35 @@ def encode(
     return short.select("doc_id", "ids").unionByName(_encode_long(rows.where(is_long), model, chunk_chars))
 
 
+class _Words(dict):
+    """Piece ids of words with the spaces before them, as 32-bit integers; no piece spans two words."""
+
+    def __init__(self, model: bytes) -> None:
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+    def __missing__(self, word: str) -> bytes:
+        # The library puts one space before a text, but not before an empty one.
+        found = self.library.encode(word[1:]) if word != " " else [self.library.piece_to_id(SPACE)]
+        ids = array("i", found).tobytes()
+        if len(self) >= _KEPT_WORDS:
+            self.clear()
+        if len(word) <= _KEPT_CHARS:
+            self[word] = ids
+        return ids
+
+
 def _whole_encoder(model: bytes):
-    library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return lambda texts: [library.encode([text or "" for text in texts.to_pylist()], num_threads=1)]
+    words = _Words(model)
+
+    def encoded(text: str | None) -> bytes:
+        return b"".join(map(words.__getitem__, _WORD.findall(" " + text.replace(SPACE, " ")))) if text else b""
+
+    def batch(texts):
+        ids = [encoded(text) for text in texts.to_pylist()]
+        ends = np.cumsum([0, *(len(own) // 4 for own in ids)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
+
+    return batch
 
 
 def _encode_long(rows: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
@@ -250,5 +282,18 @@ def with_decoded(encoded: DataFrame, model: bytes, ids: str = "ids", decoded: st
 
 
 def _decoder(model: bytes):
-    library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return lambda column: [[library.decode(ids) if ids else "" for ids in column.to_pylist()]]
+    encoder = ChunkEncoder(model)
+    pieces = [b""] * encoder.library.get_piece_size()  # control pieces have no text
+    pieces[encoder.library.unk_id()] = encoder.library.decode([encoder.library.unk_id()]).encode()
+    for piece, i in encoder.ids.items():
+        pieces[i] = piece.replace(SPACE, " ").encode()
+    for byte, i in enumerate(encoder.bytes):
+        pieces[i] = bytes([byte])
+
+    def batch(column):
+        values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+        spans = zip(ends, ends[1:], strict=False)
+        texts = (b"".join(map(pieces.__getitem__, values[start:end].tolist())) for start, end in spans)
+        return [[text.decode(errors="replace").removeprefix(" ") for text in texts]]
+
+    return batch

@@ -30,12 +30,12 @@ def append_columns(
     df: DataFrame,
     inputs: list[str],
     fields: list[T.StructField],
-    compute: Callable[[], Callable[..., list[list]]],
+    compute: Callable[[], Callable[..., list]],
 ) -> DataFrame:
     """``df`` with columns computed batch by batch from its ``inputs`` columns, without a shuffle.
 
     ``compute`` is called once per task and returns the function that maps the
-    input columns of a batch (Arrow arrays) to one list of values per field.
+    input columns of a batch (Arrow arrays) to one list of values or Arrow array per field.
     Columns of ``df`` that have a new field's name are replaced.
     """
     new = T.StructType(fields)
@@ -52,7 +52,10 @@ def append_columns(
         for batch in batches:
             made = function(*(batch.column(name) for name in inputs))
             arrays = [batch.column(name) for name in out_names]
-            arrays += [pa.array(values, field.type) for values, field in zip(made, types, strict=True)]
+            arrays += [
+                values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
+                for values, field in zip(made, types, strict=True)
+            ]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return kept.mapInArrow(run, schema)
