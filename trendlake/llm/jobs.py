@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.jobs._io import publish
-from trendlake.llm import decontamination, licenses, page_text, pieces, quality, secret_scan
+from trendlake.llm import decontamination, licenses, near_duplicates, page_text, pieces, quality, secret_scan
 from trendlake.session import new_run_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"  # a file in the folder that TOKENIZER_DIR names
@@ -124,3 +124,9 @@ def encoded_pieces(documents: DataFrame) -> DataFrame:
         "ids",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the class of equal and nearly equal texts it belongs to."""
+    classes = near_duplicates.document_classes(table(spark, tables_dir, "documents"))
+    return classes.select("doc_id", "class_id", "first")
