@@ -138,5 +138,5 @@ def hit_words(hits: str = "hits") -> Column:
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The documents that share no window with the benchmark, with their own columns."""
-    found = with_benchmark_hits(documents, benchmark, text)
-    return found.where(F.size("hits") == 0).select(documents.columns)
+    whole = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"), text)
+    return with_benchmark_hits(whole, benchmark, text).where(F.size("hits") == 0).select("document.*")

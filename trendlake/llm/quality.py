@@ -212,3 +212,9 @@ def with_quality(documents: DataFrame, model: QualityModel, text: str = "text")
 
 def _scorer(model: QualityModel):
     return lambda texts: [[score(value, model) for value in utf8_values(texts)]]
+
+
+def keep_good(documents: DataFrame, model: QualityModel, least_score: float = ACCEPTED_SCORE) -> DataFrame:
+    """The documents with a score of ``least_score`` or more, with their own columns."""
+    whole = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"), "text")
+    return with_quality(whole, model).where(F.col("score") >= least_score).select("document.*")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.session import new_run_dir
+
 # Kinds of candidates in order of listing: the pattern, the group that holds the value, and its least length.
 PATTERNS = {
     "assign": (
@@ -132,3 +134,49 @@ def reported(spans: Column) -> Column:
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind_name(s["kind_no"]), s["start"], s["end"])), ",")
+
+
+REPLACEMENT = "[credential removed]"
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """``text`` with each span, or each part of overlapping ones, replaced by ``REPLACEMENT``; spans are in order."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+
+    def add(done: Column, span: Column) -> Column:
+        between = F.substr(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
+        return F.when(
+            span["start"] >= done["at"],
+            F.struct(span["end"].alias("at"), F.concat(done["text"], between, F.lit(REPLACEMENT)).alias("text")),
+        ).otherwise(F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text")))
+
+    def finish(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(text, (done["at"] + 1).cast("int")))
+
+    return F.aggregate(spans, start, add, finish)
+
+
+def without_live_secrets(documents: DataFrame, repository: Column, owner: Column, text: str = "text") -> DataFrame:
+    """``documents`` with the credentials that look live removed from their texts, and their own columns.
+
+    Widely copied examples stay. Documents without candidates, missing texts among them, are passed on as they are.
+    """
+    spark = documents.sparkSession
+    value = F.coalesce(F.col(text), F.lit(""))
+    named = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"), value.alias("text"), repository.alias("repository"), owner.alias("owner"))
+    suspect = F.lit(False)
+    for pattern, _, _ in PATTERNS.values():
+        suspect = suspect | F.col("text").rlike(pattern)
+    folder = f"{new_run_dir(spark, 'secret-candidates')}/documents"
+    found = named.where(suspect).withColumns(
+        {"row_id": F.monotonically_increasing_id(), "doc_id": F.lit(None).cast("string"), "spans": candidate_spans(F.col("text"))}
+    )
+    found.write.parquet(folder)
+    found = spark.read.parquet(folder)
+    live = with_ownership(found).select("row_id", F.filter("spans", lambda span: span["live"]).alias("live"))
+    cleaned = found.join(live, "row_id").withColumn("cleaned", F.when(F.size("live") > 0, without_spans(F.col("text"), F.col("live"))))
+    columns = [
+        (F.coalesce("cleaned", f"document.{name}") if name == text else F.col(f"document.`{name}`")).alias(name)
+        for name in documents.columns
+    ]
+    return named.where(~suspect).select("document.*").union(cleaned.select(columns))
