@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.jobs._io import publish
-from trendlake.llm import decontamination, licenses, near_duplicates, page_text, pieces, quality, secret_scan
+from trendlake.llm import decontamination, licenses, near_duplicates, page_text, pieces, pseudo_likelihood, quality, secret_scan
 from trendlake.session import new_run_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"  # a file in the folder that TOKENIZER_DIR names
@@ -130,3 +130,11 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the class of equal and nearly equal texts it belongs to."""
     classes = near_duplicates.document_classes(table(spark, tables_dir, "documents"))
     return classes.select("doc_id", "class_id", "first")
+
+
+def pseudo_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how likely its words are given the words around them, by a model of all documents."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    counts = publish(spark, pseudo_likelihood.word_counts(documents), f"{new_run_dir(spark, 'word-counts')}/counts")
+    known = pseudo_likelihood.vocabulary(counts)
+    return pseudo_likelihood.with_likelihood(documents, known, pseudo_likelihood.train(documents, known)).drop("text")
