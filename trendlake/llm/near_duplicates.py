@@ -161,20 +161,23 @@ def _links(texts: DataFrame, runs: DataFrame, least: float, written) -> DataFram
     """Pairs (``node``, ``hub``) of similar texts.
 
     In every band that texts agree in, each is compared with the one that agrees with most others over all bands. Texts
-    without a link are then compared with the next such text of their bands, and so on while that finds links.
+    without a link are then compared with another one of their bands, chosen at random but more likely if it agrees with
+    many, and so on while that finds links.
     """
     banded = texts.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     together = written(banded.join(shared, "band"), "together")
     support = together.groupBy("node").agg(F.sum("n").alias("support"))
     members = written(together.select("band", "node").join(support, "node"), "members")
-    hubs, open_members, found = members, members, None
+    runs = written(runs.join(support.select("node"), "node", "left_semi"), "runs")
+    hub_runs = runs.select(F.col("node").alias("hub"), F.col("runs").alias("hub_runs"))
+    open_members, found = members, None
     for number in range(1, 1_000_000):
-        best = hubs.groupBy("band").agg(F.max(F.struct("support", "node")).alias("best"))
-        best = written(best.select("band", F.col("best.node").alias("hub")), f"hubs-{number}")
-        pairs = open_members.join(best, "band").where("node != hub").select("node", "hub").distinct()
-        first = pairs.join(runs, "node")
-        both = first.join(runs.select(F.col("node").alias("hub"), F.col("runs").alias("hub_runs")), "hub")
+        chance = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(1_000)) if number > 1 else F.lit(1)
+        best = members.groupBy("band").agg(F.max(F.struct(F.col("support") * chance, "node")).alias("best"))
+        hubs = best.select("band", F.col("best.node").alias("hub"))
+        pairs = open_members.join(hubs, "band").where("node != hub").select("node", "hub").distinct()
+        both = pairs.join(runs, "node").join(hub_runs, "hub")
         compared = append_columns(both, ["runs", "hub_runs"], [T.StructField("similarity", T.DoubleType())], _comparer)
         links = written(compared.where(F.col("similarity") >= least).select("node", "hub"), f"links-{number}")
         found = links if found is None else found.union(links)
@@ -182,7 +185,6 @@ def _links(texts: DataFrame, runs: DataFrame, least: float, written) -> DataFram
             return found
         linked = links.select("node").union(links.select("hub")).distinct()
         open_members = written(open_members.join(linked, "node", "left_anti"), f"open-{number}")
-        hubs = hubs.join(best.withColumnRenamed("hub", "node"), ["band", "node"], "left_anti")
     return found
 
 
