@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+BATCH_ROWS = 500  # rows whose texts and results a task holds in Python at once
+
 # A word is a run of ASCII digits, ASCII letters and characters beyond ASCII. Every byte of a UTF-8
 # sequence beyond ASCII is 0x80 or more, so words can be found on bytes without decoding them.
 _WORD_BYTES = bytes(
@@ -49,7 +51,7 @@ def append_columns(
 
         types = to_arrow_schema(new)
         function = compute()
-        for batch in batches:
+        for batch in (whole.slice(at, BATCH_ROWS) for whole in batches for at in range(0, whole.num_rows, BATCH_ROWS)):
             made = function(*(batch.column(name) for name in inputs))
             arrays = [batch.column(name) for name in out_names]
             arrays += [
