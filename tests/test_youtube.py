@@ -126,7 +126,7 @@ def test_channel_day_leaders(spark):
             row("v3", "c1", "2020-08-12T00:00:00Z"),  # c1 ties c2 on rows and wins as the smaller id
             row("v4", "c1", "2020-08-12T00:00:00Z"),
             row("v5", "c1", "2020-08-12T23:00:00-05:00"),
-            row("v6", None, "2020-08-12T00:00:00Z"),  # no channel: not counted
+            row("v6", None, "2020-08-12T00:00:00Z"),  # no channel: counts for the day only
             row("v7", "c3", "2020-08-13T00:00:00Z"),
             row("v8", "c3", "later"),  # no written day: left out
         ],
@@ -134,4 +134,4 @@ def test_channel_day_leaders(spark):
     )
     got = {r.date.isoformat(): (r.channel_id, r.n_rows, r.n_videos, r.day_rows)
            for r in youtube.channel_day_leaders(v).collect()}
-    assert got == {"2020-08-12": ("c1", 3, 3, 6), "2020-08-13": ("c3", 1, 1, 1)}
+    assert got == {"2020-08-12": ("c1", 3, 3, 7), "2020-08-13": ("c3", 1, 1, 1)}

@@ -32,10 +32,10 @@ def month_day_year(text: Column | str) -> Column:
 
 
 def utc_day_of_millis(millis: Column | str) -> Column:
-    """The UTC calendar day of an epoch-millisecond count, in exact integer arithmetic."""
+    """The UTC calendar day of an epoch-millisecond count, in exact integer arithmetic; NULL if it has no such day."""
     m = _col(millis)
     whole_days = (m - F.pmod(m, F.lit(MILLIS_PER_DAY))) / F.lit(MILLIS_PER_DAY)
-    return F.date_from_unix_date(whole_days.cast("int"))
+    return F.date_from_unix_date(whole_days.try_cast("int"))
 
 
 def written_day(timestamp_text: Column | str) -> Column:

@@ -30,6 +30,17 @@ def is_blank_line(line: Column | str) -> Column:
     return strip_one_cr(line) == F.lit("")
 
 
+def complete_json(text: Column | str) -> Column:
+    """``text`` parsed as exactly one JSON value (VARIANT), or NULL.
+
+    The parser stops after the first value, so the text is parsed as the first element
+    of an array with one more element after it: text that goes on fails or moves that element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+    second, third = F.try_variant_get(wrapped, "$[1]", "string"), F.try_variant_get(wrapped, "$[2]", "variant")
+    return F.when((second == "end") & third.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def json_object(text: Column | str) -> Column:
     """``text`` parsed as one JSON object (VARIANT), or NULL.
 
@@ -38,8 +49,7 @@ def json_object(text: Column | str) -> Column:
     """
     t = _col(text)
     shaped = ~t.startswith(BYTE_ORDER_MARK) & t.rlike(r"^\s*\{") & t.rlike(r"\}\s*\z")
-    v = F.try_parse_json(t)
-    return F.when(shaped & F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when(shaped, complete_json(t))
 
 
 def json_line_object(line: Column | str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INFINITY = float("inf")
+_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,14 +21,15 @@ def _col(c: Column | str) -> Column:
 
 def decimal_or_zero(text: Column | str) -> Column:
     """Text read as a finite decimal number (white space and exponents allowed), else 0.0."""
-    value = _col(text).try_cast("double")
+    value = F.when(_col(text).rlike(_DECIMAL_TEXT), _col(text).try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(_INFINITY))
     return F.when(finite, value).otherwise(F.lit(0.0))
 
 
 def truncated_or_zero(text: Column | str) -> Column:
-    """Text read as a decimal number and truncated toward zero, else 0 (bigint)."""
-    return F.coalesce(decimal_or_zero(text).try_cast("bigint"), F.lit(0).cast("bigint"))
+    """Text read as a decimal number and truncated toward zero, else 0 (bigint); exact for all 64-bit counts."""
+    exact = F.when(_col(text).rlike(_DECIMAL_TEXT), F.trim(_col(text)).try_cast("decimal(38,18)").try_cast("bigint"))
+    return F.coalesce(exact, decimal_or_zero(text).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def integer_or_default(text: Column | str, default: int = 0) -> Column:

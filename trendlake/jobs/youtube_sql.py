@@ -70,10 +70,12 @@ CHANNEL_DAY_LEADERS_SQL = f"""
 WITH c AS (
   SELECT {_WRITTEN_DAY} AS date, channelId AS channel_id, count(*) AS n_rows, count(DISTINCT video_id) AS n_videos
   FROM video_trending
-  WHERE {_WRITTEN_DAY} IS NOT NULL AND channelId IS NOT NULL
-  GROUP BY 1, 2)
-SELECT date, channel_id, n_rows, n_videos, CAST(sum(n_rows) OVER (PARTITION BY date) AS BIGINT) AS day_rows
-FROM c
+  WHERE {_WRITTEN_DAY} IS NOT NULL
+  GROUP BY 1, 2),
+d AS (SELECT *, CAST(sum(n_rows) OVER (PARTITION BY date) AS BIGINT) AS day_rows FROM c)
+SELECT date, channel_id, n_rows, n_videos, day_rows
+FROM d
+WHERE channel_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY date ORDER BY n_rows DESC, channel_id) = 1
 """
 

@@ -135,19 +135,19 @@ def channel_day_leaders(videos: DataFrame) -> DataFrame:
 
     Rows are counted per ``(day, channel)`` with partial aggregation first, so a
     channel holding a large share of all rows is reduced map-side; only the
-    per-channel counts are ranked within each day (with a map-side limit), and
-    the day totals are a second partial aggregation, both one row per day
-    before they meet.
+    per-channel counts are summed and ranked within each day. Rows without a
+    channel count for the day's total but can't lead.
     """
     day = written_day("trending_date")
     counted = (
-        videos.where(day.isNotNull() & F.col("channelId").isNotNull())
+        videos.where(day.isNotNull())
         .groupBy(day.alias("date"), F.col("channelId").alias("channel_id"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("video_id").alias("n_videos"))
     )
-    top = first_per_key(counted, ["date"], [F.col("n_rows").desc(), F.col("channel_id").asc()])
-    totals = counted.groupBy("date").agg(F.sum("n_rows").alias("day_rows"))
-    return top.join(totals, "date").select("date", "channel_id", "n_rows", "n_videos", "day_rows")
+    counted = counted.withColumn("day_rows", F.sum("n_rows").over(Window.partitionBy("date")))
+    named = counted.where(F.col("channel_id").isNotNull())
+    top = first_per_key(named, ["date"], [F.col("n_rows").desc(), F.col("channel_id").asc()])
+    return top.select("date", "channel_id", "n_rows", "n_videos", "day_rows")
 
 
 def category_day_totals(enriched: DataFrame) -> DataFrame:

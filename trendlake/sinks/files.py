@@ -35,14 +35,14 @@ def write_table(df: DataFrame, path: str) -> None:
 def keyed_json(df: DataFrame, key: Column | str, value_columns: Sequence[str] | None = None) -> DataFrame:
     """``(key, value)`` rows: the key as text and the row (or ``value_columns``) as a JSON object.
 
-    Dates inside the JSON are ``yyyy-MM-dd`` text. Rows are ordered by the key
+    Dates inside the JSON are ``yyyy-MM-dd`` text, NULL members are written as ``null``. Rows are ordered by the key
     compared as text (``'1001990'`` before ``'1002'``), a global range-partitioned sort.
     """
     key_col = F.col(key) if isinstance(key, str) else key
     cols = list(value_columns) if value_columns is not None else df.columns
     return df.select(
         key_col.cast("string").alias(KEY),
-        F.to_json(F.struct(*cols), {"dateFormat": "yyyy-MM-dd"}).alias(VALUE),
+        F.to_json(F.struct(*cols), {"dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"}).alias(VALUE),
     ).orderBy(KEY)
 
 

@@ -13,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.json_shapes import json_type
+from trendlake.functions.json_shapes import complete_json, json_type
 
 _DOC = "__doc"
 
 
 def parsed_documents(docs: DataFrame) -> DataFrame:
     """``source_file, __doc``: each document as a VARIANT (NULL when it does not parse)."""
-    return docs.select("source_file", F.try_parse_json("document").alias(_DOC))
+    return docs.select("source_file", complete_json("document").alias(_DOC))
 
 
 def document_members(docs: DataFrame) -> DataFrame:

@@ -116,8 +116,13 @@ def covid_columns(v: Column) -> list[Column]:
     return [js.get_string(v, f"$.{f}").alias(f) for f in COVID_TEXT_FIELDS]
 
 
+def _once(parsed: Column) -> Column:
+    """A parsed value as a row of its own, so that filters on it aren't moved below the parse and repeat it."""
+    return F.explode_outer(F.array(parsed))
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
-    return lines.select("source_file", "line_no", "line", js.json_line_object("line").alias(_V))
+    return lines.select("source_file", "line_no", "line", _once(js.json_line_object("line")).alias(_V))
 
 
 # --- readers ------------------------------------------------------------------------------
@@ -223,7 +228,7 @@ def _keyed_payload(lines: DataFrame, folder: str) -> DataFrame:
     """Lines under ``folder``, split at the first tab (never other white space), payload parsed."""
     scoped = lines.where(F.col("source_file").startswith(folder))
     payload = F.get(F.split(js.strip_one_cr("line"), "\t", 2), 1)
-    return scoped.select("source_file", "line_no", js.json_object(payload).alias(_V))
+    return scoped.select("source_file", "line_no", _once(js.json_object(payload)).alias(_V))
 
 
 def keyed_games(lines: DataFrame, folder: str = "stage/steam_01/") -> DataFrame:

@@ -33,10 +33,12 @@ def parsed_body(body) -> F.Column:
     """The body as ``array<array<bigint>>`` when it can only be integer pairs, else NULL.
 
     Only digits, minus signs, brackets, commas and white space can spell an
-    array of arrays of integers; this also rejects text after the closing bracket.
+    array of arrays of integers. The parser stops after the first value, so the body is
+    parsed with an empty array after it: text that goes on fails or gives other than two elements.
     """
     shaped = body.rlike(r"^[\[\]0-9,\s-]*\z")
-    return F.when(shaped, F.from_json(body, "array<array<bigint>>"))
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), "array<array<array<bigint>>>")
+    return F.when(shaped & (F.size(wrapped) == 2), wrapped[0])
 
 
 def playcounts_from_pairs(pairs) -> F.Column:
