@@ -117,7 +117,9 @@ def test_near_duplicates(spark):
     classes = {i: row.class_id for i, row in rows.items()}
     assert classes[6] == classes[7] == classes[8] and classes[0] == classes[1] == classes[11]
     assert len(set(classes.values())) == 8 and sum(row.first for row in rows.values()) == 8
-    assert near_duplicates.one_per_class(documents(spark, texts)).count() == 8
+    repeated = documents(spark, texts).union(documents(spark, texts))
+    assert near_duplicates.one_per_class(repeated).count() == 8
+    assert near_duplicates.one_per_class(repeated).columns == repeated.columns
     assert near_duplicates.document_classes(documents(spark, texts).where("false")).count() == 0
 
 

@@ -14,10 +14,11 @@ texts and not with the pairs of a group. The comparison itself is exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,35 +127,39 @@ def text_key(text: str = "text"):
     return F.md5(F.coalesce(F.col(text), F.lit("")))
 
 
+def _writer(spark: SparkSession) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that writes a DataFrame as a named table of this run and reads it back."""
+    folder = new_run_dir(spark, "near-duplicates")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    return written
+
+
 def document_classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = LEAST_SIMILARITY) -> DataFrame:
     """One row per document: its ``doc_id``, ``text_key``, ``class_id``, and whether it is the ``first`` of its class.
 
     Documents are in one class if their texts are equal, or linked by texts of a similarity of ``least`` or more.
     Words are compared without case and punctuation; texts without words are only like equal ones.
     """
-    spark = documents.sparkSession
-    folder = new_run_dir(spark, "near-duplicates")
+    rows = documents.select(F.monotonically_increasing_id().alias("row_id"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return _classified(rows, least, _writer(documents.sparkSession)).select("doc_id", "text_key", "class_id", "first")
 
-    def written(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
 
-    rows = documents.select(
-        F.monotonically_increasing_id().alias("row_id"), F.col(doc_id).alias("doc_id"), text_key(text).alias("text_key"), F.col(text).alias("text")
-    )
+def _classified(rows: DataFrame, least: float, written) -> DataFrame:
+    """``rows`` (``row_id``, ``text`` and others) with ``text_key``, ``class_id`` and ``first`` in place of ``text``."""
     fields = [T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("runs", T.BinaryType())]
-    sketched = written(append_columns(rows, ["text"], fields, _sketcher).drop("text"), "sketches")
+    keyed = rows.withColumn("text_key", text_key())
+    sketched = written(append_columns(keyed, ["text"], fields, _sketcher).drop("text"), "sketches")
     texts = sketched.groupBy("text_key").agg(F.min(F.struct("row_id", "bands")).alias("one"))
     texts = written(texts.select("text_key", F.col("one.row_id").alias("node"), "one.bands"), "texts")
     links = _links(texts, sketched.select(F.col("row_id").alias("node"), "runs"), least, written)
     labels = connected(links, written)
     classes = texts.select("text_key", "node").join(labels, "node", "left")
     classes = classes.select("text_key", F.coalesce("label", "node").alias("class_id"))
-    return (
-        sketched.select("row_id", "doc_id", "text_key")
-        .join(classes, "text_key")
-        .select("doc_id", "text_key", "class_id", (F.col("row_id") == F.col("class_id")).alias("first"))
-    )
+    return sketched.drop("bands", "runs").join(classes, "text_key").withColumn("first", F.col("row_id") == F.col("class_id"))
 
 
 def _links(texts: DataFrame, runs: DataFrame, least: float, written) -> DataFrame:
@@ -167,7 +172,7 @@ def _links(texts: DataFrame, runs: DataFrame, least: float, written) -> DataFram
     banded = texts.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     together = written(banded.join(shared, "band"), "together")
-    support = together.groupBy("node").agg(F.sum("n").alias("support"))
+    support = written(together.groupBy("node").agg(F.sum("n").alias("support")), "support")
     members = written(together.select("band", "node").join(support, "node"), "members")
     runs = written(runs.join(support.select("node"), "node", "left_semi"), "runs")
     hub_runs = runs.select(F.col("node").alias("hub"), F.col("runs").alias("hub_runs"))
@@ -176,7 +181,7 @@ def _links(texts: DataFrame, runs: DataFrame, least: float, written) -> DataFram
         chance = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(1_000)) if number > 1 else F.lit(1)
         best = members.groupBy("band").agg(F.max(F.struct(F.col("support") * chance, "node")).alias("best"))
         hubs = best.select("band", F.col("best.node").alias("hub"))
-        pairs = open_members.join(hubs, "band").where("node != hub").select("node", "hub").distinct()
+        pairs = written(open_members.join(hubs, "band").where("node != hub").select("node", "hub").distinct(), f"pairs-{number}")
         both = pairs.join(runs, "node").join(hub_runs, "hub")
         compared = append_columns(both, ["runs", "hub_runs"], [T.StructField("similarity", T.DoubleType())], _comparer)
         links = written(compared.where(F.col("similarity") >= least).select("node", "hub"), f"links-{number}")
@@ -206,8 +211,10 @@ def connected(links: DataFrame, written) -> DataFrame:
     return labels
 
 
-def one_per_class(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with one document of each class, with its own columns."""
-    first = document_classes(documents, doc_id, text).where("first").select(F.col("doc_id").alias("first_id"), F.col("text_key").alias("first_key"))
-    same = F.col(doc_id).eqNullSafe(F.col("first_id")) & (text_key(text) == F.col("first_key"))
-    return documents.join(first, same, "left_semi")
+def one_per_class(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``documents`` with one row of each class of equal and nearly equal texts, with its own columns."""
+    written = _writer(documents.sparkSession)
+    rows = written(documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")), "rows")
+    classified = _classified(rows.select("row_id", F.col("document")[text].alias("text")), LEAST_SIMILARITY, written)
+    others = written(classified.where("NOT first").select("row_id"), "others")
+    return rows.join(others, "row_id", "left_anti").select("document.*")
