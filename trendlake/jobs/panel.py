@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.jobs._io import publish, run_dir
+from trendlake.jobs._io import calendar_days, categories, publish, run_dir
 from trendlake.plans import covid, playcounts, youtube
 from trendlake.plans.panel import country_correlations
 from trendlake.plans.panel import daily_panel as _panel
-from trendlake.sources import documents, responses
+from trendlake.sources import responses
 from trendlake.sources.tables import read_table
 
 
@@ -20,11 +20,10 @@ def daily_panel(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """
     path = run_dir(spark, "daily_panel", out_dir)
     raw_covid = read_table(spark, tables_dir, "covid_daily")
-    calendar = covid.calendar(raw_covid)
+    calendar = calendar_days(spark, tables_dir)
     histories = responses.histories(read_table(spark, tables_dir, "chart_responses"))
     players = publish(spark, playcounts.daily_stats(histories, calendar), f"{path}/player_stats")
-    cats = documents.category_rows(read_table(spark, tables_dir, "category_docs"))
-    enriched = youtube.enrich(read_table(spark, tables_dir, "video_trending"), cats)
+    enriched = youtube.enrich(read_table(spark, tables_dir, "video_trending"), categories(spark, tables_dir))
     videos = publish(spark, youtube.daily_totals(youtube.on_calendar(enriched, calendar)), f"{path}/video_stats")
     return publish(spark, _panel(covid.spread(raw_covid), players, videos), f"{path}/panel")
 

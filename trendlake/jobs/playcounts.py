@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.jobs._io import publish, run_dir
+from trendlake.jobs._io import calendar_days, publish, run_dir
 from trendlake.operators import daily_fill
 from trendlake.operators.calendar import in_calendar
-from trendlake.plans import covid, playcounts, steam
+from trendlake.plans import playcounts, steam
 from trendlake.sinks.files import write_csv
 from trendlake.sources import responses as resp
 from trendlake.sources.envelopes import unwrap_spy, unwrap_store
@@ -23,10 +23,6 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return playcounts.flatten(resp.histories(_responses(spark, tables_dir)))
 
 
-def _calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return covid.calendar(read_table(spark, tables_dir, "covid_daily"))
-
-
 def latest_response_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each game's most recent stored response."""
     return resp.latest_per_game(_responses(spark, tables_dir))
@@ -42,12 +38,17 @@ def fetch_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resp.transport_errors(_responses(spark, tables_dir))
 
 
+def _fetched(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
+    """Write the latest response of each game, then from it the error report and the histories, which are returned."""
+    latest = publish(spark, resp.latest_per_game(responses), f"{path}/latest")
+    publish(spark, resp.failed(latest), f"{path}/errors")
+    return publish(spark, resp.decode(latest).select("game_id", "playcounts"), f"{path}/histories")
+
+
 def steam_fetch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one history per fetched game and the transport-error report apart."""
     path = run_dir(spark, "steam_fetch", out_dir)
-    responses = _responses(spark, tables_dir)
-    publish(spark, resp.transport_errors(responses), f"{path}/errors")
-    return publish(spark, resp.histories(responses), f"{path}/histories")
+    return _fetched(spark, _responses(spark, tables_dir), path)
 
 
 def flatten_playcounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,19 +78,19 @@ def fill_observed_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def playcounts_in_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-last daily counts on epidemic calendar days."""
-    return in_calendar(fill_month_last(spark, tables_dir), "date", _calendar(spark, tables_dir))
+    return in_calendar(fill_month_last(spark, tables_dir), "date", calendar_days(spark, tables_dir))
 
 
 def daily_player_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily leaders from the observed-first fill on calendar days."""
-    filled = in_calendar(fill_observed_first(spark, tables_dir), "date", _calendar(spark, tables_dir))
+    filled = in_calendar(fill_observed_first(spark, tables_dir), "date", calendar_days(spark, tables_dir))
     return daily_fill.daily_leaders(filled)
 
 
 def steam_merge_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily statistics over every fetched history, month-last fill, calendar days only; written."""
     path = run_dir(spark, "steam_merge", out_dir)
-    stats = playcounts.daily_stats(resp.histories(_responses(spark, tables_dir)), _calendar(spark, tables_dir))
+    stats = playcounts.daily_stats(resp.histories(_responses(spark, tables_dir)), calendar_days(spark, tables_dir))
     return publish(spark, stats, f"{path}/daily_stats")
 
 
@@ -110,24 +111,21 @@ def steam_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None =
     responses = _responses(spark, tables_dir).join(
         F.broadcast(chosen.select("game_id")), "game_id", "left_semi"
     )
-    publish(spark, resp.transport_errors(responses), f"{path}/errors")
-    histories = publish(spark, resp.histories(responses), f"{path}/histories")
-    stats = playcounts.daily_stats(histories, _calendar(spark, tables_dir))
+    histories = _fetched(spark, responses, path)
+    stats = playcounts.daily_stats(histories, calendar_days(spark, tables_dir))
     return publish(spark, stats, f"{path}/daily_stats")
 
 
 def playcounts_to_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every sample as ``game_id,timestamp,player_count`` CSV with a header."""
     path = run_dir(spark, "playcounts_csv", out_dir)
-    rows = _samples(spark, tables_dir).select(
-        *[F.col(c).cast("string").alias(c) for c in ("game_id", "timestamp", "player_count")]
-    )
+    samples = _samples(spark, tables_dir)
+    texts = [F.col(c).cast("string").alias(c) for c in ("game_id", "timestamp", "player_count")]
+    rows = publish(spark, samples.select(*texts), f"{path}/rows")
     write_csv(rows, f"{path}/csv", header=True)
     return rows
 
 
-
-
 def steam_fetch_live(
     spark: SparkSession, tables_dir: str, fetch, out_dir: str | None = None, partitions: int = 8
 ) -> DataFrame:
@@ -145,8 +143,7 @@ def steam_fetch_live(
     store = unwrap_store(read_table(spark, tables_dir, "store_catalog"))
     chosen = publish(spark, steam.take_first(steam.choose(steam.combine(spy, store))), f"{path}/chosen")
     replies = fetch_once(spark, chosen, fetch, f"{path}/responses", partitions)
-    publish(spark, resp.transport_errors(replies), f"{path}/errors")
-    publish(spark, resp.histories(replies), f"{path}/histories")
+    _fetched(spark, replies, path)
     return replies
 
 

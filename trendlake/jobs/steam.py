@@ -102,7 +102,8 @@ def top_games_by_ccu(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_games_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the combined games as ``id<TAB>json`` lines in id-as-text order."""
     path = run_dir(spark, "keyed_games", out_dir)
-    keyed = keyed_json(_games(spark, tables_dir), "game_id", steam.GAME_COLUMNS)
+    games = publish(spark, _games(spark, tables_dir), f"{path}/games")
+    keyed = keyed_json(games, "game_id", steam.GAME_COLUMNS)
     write_keyed_lines(keyed, f"{path}/keyed")
     return keyed
 
@@ -121,7 +122,7 @@ def spy_rows_as_text(spy: DataFrame) -> DataFrame:
 def spy_to_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every valid statistics row as header-less CSV."""
     path = run_dir(spark, "spy_csv", out_dir)
-    rows = spy_rows_as_text(_spy(spark, tables_dir))
+    rows = publish(spark, spy_rows_as_text(_spy(spark, tables_dir)), f"{path}/rows")
     write_csv(rows, f"{path}/csv", header=False)
     return rows
 
@@ -138,6 +139,6 @@ def store_rows_as_text(store: DataFrame) -> DataFrame:
 def store_to_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the kept store releases as header-less CSV."""
     path = run_dir(spark, "store_csv", out_dir)
-    rows = store_rows_as_text(steam.kept_releases(_store(spark, tables_dir)))
+    rows = publish(spark, store_rows_as_text(steam.kept_releases(_store(spark, tables_dir))), f"{path}/rows")
     write_csv(rows, f"{path}/csv", header=False)
     return rows

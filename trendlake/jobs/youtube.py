@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.jobs._io import publish, run_dir
-from trendlake.plans import covid, youtube
+from trendlake.jobs._io import calendar_days, categories, publish, run_dir
+from trendlake.plans import youtube
 from trendlake.sinks.files import write_json_lines
 from trendlake.sources import documents
 from trendlake.sources.tables import read_table
@@ -19,12 +19,8 @@ def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "category_docs")
 
 
-def _calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return covid.calendar(read_table(spark, tables_dir, "covid_daily"))
-
-
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return youtube.enrich(_videos(spark, tables_dir), documents.category_rows(_docs(spark, tables_dir)))
+    return youtube.enrich(_videos(spark, tables_dir), categories(spark, tables_dir))
 
 
 def category_docs_to_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +30,7 @@ def category_docs_to_rows(spark: SparkSession, tables_dir: str, out_dir: str | N
     publish(spark, documents.failed_documents(docs), f"{path}/failed")
     rows = documents.documents_to_rows(docs)
     write_json_lines(rows, f"{path}/rows")
-    return rows
+    return spark.read.schema(rows.schema).json(f"{path}/rows")
 
 
 def youtube_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +47,7 @@ def youtube_enrich_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def youtube_calendar_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched videos whose written trending day is a calendar day."""
     path = run_dir(spark, "youtube_calendar", out_dir)
-    kept = youtube.on_calendar(_enriched(spark, tables_dir), _calendar(spark, tables_dir))
+    kept = youtube.on_calendar(_enriched(spark, tables_dir), calendar_days(spark, tables_dir))
     return publish(spark, kept, f"{path}/videos")
 
 
@@ -64,12 +60,12 @@ def youtube_end_to_end(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = run_dir(spark, "youtube_pipeline", out_dir)
     cats = publish(spark, documents.category_rows(_docs(spark, tables_dir)), f"{path}/categories")
     enriched = publish(spark, youtube.enrich(_videos(spark, tables_dir), cats), f"{path}/enriched")
-    return publish(spark, youtube.on_calendar(enriched, _calendar(spark, tables_dir)), f"{path}/videos")
+    return publish(spark, youtube.on_calendar(enriched, calendar_days(spark, tables_dir)), f"{path}/videos")
 
 
 def video_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar day: trending rows, summed views and comments."""
-    kept = youtube.on_calendar(_enriched(spark, tables_dir), _calendar(spark, tables_dir))
+    kept = youtube.on_calendar(_enriched(spark, tables_dir), calendar_days(spark, tables_dir))
     return youtube.daily_totals(kept)
 
 
@@ -83,7 +79,7 @@ def videos_to_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None =
     path = run_dir(spark, "videos_jsonl", out_dir)
     rows = youtube.as_json_ready_text(_videos(spark, tables_dir))
     write_json_lines(rows, f"{path}/jsonl")
-    return rows
+    return spark.read.schema(rows.schema).json(f"{path}/jsonl")
 
 
 def approx_daily_distinct_videos(spark: SparkSession, tables_dir: str) -> DataFrame:

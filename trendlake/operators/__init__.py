@@ -1,7 +1,6 @@
 """Generic table operators used by the domain plans."""
 
-from trendlake.operators.broadcast import broadcast_if_small
 from trendlake.operators.calendar import in_calendar
 from trendlake.operators.dedupe import first_per_key
 
-__all__ = ["broadcast_if_small", "first_per_key", "in_calendar"]
+__all__ = ["first_per_key", "in_calendar"]

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.broadcast import broadcast_if_small
-
 _DAY = "__calendar_day"
 
 
@@ -15,9 +13,9 @@ def in_calendar(df: DataFrame, day: Column | str, calendar: DataFrame) -> DataFr
 
     The calendar may repeat dates; it is reduced to distinct days first, so
     repeats never multiply rows, and the semi join keeps ``df``'s columns and
-    repeats unchanged. The distinct calendar is bounded by the number of days
-    it spans and is broadcast behind a size check.
+    repeats unchanged. Give a written calendar: Spark then knows its size and
+    broadcasts it while it is small, so ``df`` isn't shuffled.
     """
     days = calendar.select(F.col("date").alias(_DAY)).where(F.col(_DAY).isNotNull()).distinct()
     day_col = F.col(day) if isinstance(day, str) else day
-    return df.join(broadcast_if_small(days), day_col == F.col(_DAY), "left_semi")
+    return df.join(days, day_col == F.col(_DAY), "left_semi")

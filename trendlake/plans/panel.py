@@ -5,18 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.broadcast import broadcast_if_small
-
 
 def daily_panel(spread_rows: DataFrame, player_stats: DataFrame, video_stats: DataFrame) -> DataFrame:
     """One row per spread row with that day's player statistics and video totals (NULL when absent).
 
-    Both per-day tables hold at most one row per calendar day, so they are
-    broadcast behind a size check and the spread rows are never shuffled for
-    the joins.
+    Both per-day tables hold at most one row per calendar day. Give written
+    ones: Spark then knows their size and broadcasts them, so the spread rows
+    aren't shuffled for the joins.
     """
-    players = broadcast_if_small(player_stats.select("date", "mostPopular", "averageGamersCount", "total"))
-    videos = broadcast_if_small(video_stats.select("date", "video_count", "video_views", "video_comments"))
+    players = player_stats.select("date", "mostPopular", "averageGamersCount", "total")
+    videos = video_stats.select("date", "video_count", "video_views", "video_comments")
     return spread_rows.join(players, "date", "left").join(videos, "date", "left")
 
 

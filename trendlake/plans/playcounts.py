@@ -2,7 +2,7 @@
 
 ``histories -> samples -> daily fill -> calendar days -> per-day leaders``.
 The fill is :mod:`trendlake.operators.daily_fill`; the calendar filter is a
-semi join against the distinct calendar days, broadcast behind a size check.
+semi join against the distinct calendar days.
 """
 
 from __future__ import annotations

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import written_day
 from trendlake.functions.numbers import integer_or_default
-from trendlake.operators.broadcast import broadcast_if_small
 from trendlake.operators.calendar import in_calendar
 from trendlake.operators.dedupe import ascending_nulls_first, first_per_key
 
@@ -45,7 +44,6 @@ VIDEO_COLUMNS = (
     "view_count",
     "trending_date",
 )
-MAX_BROADCAST_CATEGORIES = 100_000
 
 
 def one_title_per_id(categories: DataFrame) -> DataFrame:
@@ -60,9 +58,10 @@ def enrich(videos: DataFrame, categories: DataFrame) -> DataFrame:
     Rows whose ``categoryId`` matches no category (NULL included) are dropped;
     repeats are kept. ``category_id`` is the id as an integer or -1; view and
     comment counts are integers when the text is an optional minus and digits,
-    else 0.
+    else 0. Give written categories: Spark then knows their size and needn't
+    shuffle the videos.
     """
-    names = broadcast_if_small(one_title_per_id(categories), MAX_BROADCAST_CATEGORIES)
+    names = one_title_per_id(categories)
     joined = videos.join(names, videos["categoryId"] == names["id"], "inner")
     return joined.select(
         "video_id",

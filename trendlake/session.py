@@ -39,14 +39,6 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     return sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """True when ``DataFrame.checkpoint`` has a shared folder to write to."""
-    try:
-        return bool(spark.sparkContext.getCheckpointDir())
-    except Exception:
-        return False
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -73,6 +73,11 @@ def histories(responses: DataFrame) -> DataFrame:
     return decode(latest_per_game(responses)).select("game_id", "playcounts")
 
 
+def failed(responses: DataFrame) -> DataFrame:
+    """``game_id, requested_at, error`` for every row with a transport error."""
+    return responses.where(F.col("error").isNotNull()).select("game_id", "requested_at", "error")
+
+
 def transport_errors(responses: DataFrame) -> DataFrame:
     """``game_id, requested_at, error`` for games whose latest request failed in transport."""
-    return latest_per_game(responses).where(F.col("error").isNotNull()).select("game_id", "requested_at", "error")
+    return failed(latest_per_game(responses))

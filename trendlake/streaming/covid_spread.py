@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.broadcast import broadcast_if_small
 from trendlake.operators.dedupe import first_per_key
 from trendlake.plans import covid
 from trendlake.streaming.batch_log import BATCH_ID, BatchLog, latest_per_key
@@ -59,7 +58,7 @@ def _update_days(spark: SparkSession, state_dir: str, changed: DataFrame, batch_
     this = days.read_batch(batch_id)
     # Only the days a change can reach are read back: the logged picks are
     # semi-joined to them before the shuffle that takes each day's latest pick.
-    needed = broadcast_if_small(_days_around(this, covid.TRAILING_DAYS, covid.TRAILING_DAYS))
+    needed = _days_around(this, covid.TRAILING_DAYS, covid.TRAILING_DAYS)
     logged = days.read(up_to=batch_id).join(needed, ["country", "date"], "left_semi")
     window_rows = first_per_key(logged, ["country", "date"], [F.col(BATCH_ID).desc()])
     recomputed = covid.with_speed(window_rows).join(
