@@ -122,6 +122,7 @@ def test_ingest_job_converts_on_its_own_manifest_copy(spark, data_root, out_dir)
     assert after.count() == 0
     given = spark.read.parquet(f"{folder}/ingest_manifest.parquet").count()
     assert spark.read.parquet(f"{out_dir}/manifest").count() == given + len(listed)
+    assert landing_jobs.ingest_new_files(spark, folder, out_dir).count() == 0
 
 
 def test_typed_records_drop_or_fail(spark):

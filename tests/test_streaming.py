@@ -103,6 +103,16 @@ def test_batch_log_skips_a_replayed_batch(spark, out_dir):
     assert [r.x for r in log.read(up_to=0).collect()] == [1]
 
 
+def test_later_snapshots_do_not_rewrite_earlier_rows(spark, out_dir):
+    log = BatchLog(spark, f"{out_dir}/log", "x bigint", compact_every=2, gather=True)
+    for number in range(5):
+        log.write(spark.createDataFrame([(number,)], "x bigint"), number)
+    snapshots = log._finished("snapshot")
+    assert {n: sorted(r.x for r in spark.read.parquet(path).collect()) for n, path in snapshots.items()} == {1: [0, 1], 3: [2, 3]}
+    assert sorted(r.x for r in log.read().collect()) == [0, 1, 2, 3, 4]
+    assert sorted(r.x for r in log.read(up_to=2).collect()) == [0, 1, 2]
+
+
 def test_snapshots_keep_the_same_view(spark, out_dir):
     latest = BatchLog(spark, f"{out_dir}/latest", "k bigint, v bigint", latest_per_key(["k"]), compact_every=2)
     sums = BatchLog(spark, f"{out_dir}/sums", "k bigint, v bigint", summed(["k"], ["v"]), compact_every=2)

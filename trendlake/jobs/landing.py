@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.jobs._io import publish, run_dir
@@ -62,16 +64,19 @@ def validate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_new_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the landing files that still need conversion after a stopped run, and why, then convert them.
 
-    The run works on its own copy of the manifest: the listed files are routed
-    into typed tables, and ``done`` entries are appended only after those
-    tables are written, so listing again afterwards gives nothing. Returns the
-    listing made before the conversion.
+    The manifest is kept in ``<out_dir>/manifest``, begun as a copy of the given
+    one, and later runs with the same ``out_dir`` continue from it. The listed
+    files are routed into typed tables in a folder of this run, and ``done`` entries are
+    appended only after those tables are written, so a second run lists nothing.
+    Returns the listing made before the conversion.
     """
     path = run_dir(spark, "ingest", out_dir)
+    run = f"{path}/runs/{uuid.uuid4().hex}"
     lines = _lines(spark, tables_dir)
-    manifest = publish(spark, read_table(spark, tables_dir, "ingest_manifest"), f"{path}/manifest")
-    pending = publish(spark, ingest.files_to_convert(lines, manifest), f"{path}/pending")
-    ingest.convert_pending(spark, lines, f"{path}/manifest", f"{path}/converted")
+    read_table(spark, tables_dir, "ingest_manifest").write.mode("ignore").parquet(f"{path}/manifest")
+    manifest = spark.read.schema(ingest.MANIFEST_SCHEMA).parquet(f"{path}/manifest")
+    pending = publish(spark, ingest.files_to_convert(lines, manifest), f"{run}/pending")
+    ingest.convert_pending(spark, lines, f"{path}/manifest", f"{run}/converted")
     return pending
 
 

@@ -82,7 +82,7 @@ def run(
         picks.writeStream.outputMode("update")
         .foreachBatch(lambda df, batch_id: _update_days(spark, state_dir, df, batch_id))
     )
-    run_available(days_writer, f"{state_dir}/checkpoints/days")
+    run_available(spark, days_writer, f"{state_dir}/checkpoints/days")
 
     _, _, global_log = _logs(spark, state_dir)
     totals = normalized.agg(
@@ -91,7 +91,7 @@ def run(
     global_writer = totals.writeStream.outputMode("complete").foreachBatch(
         lambda df, batch_id: global_log.write(df, batch_id)
     )
-    run_available(global_writer, f"{state_dir}/checkpoints/global")
+    run_available(spark, global_writer, f"{state_dir}/checkpoints/global")
 
 
 def current(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.sources import landing
-from trendlake.streaming.batch_log import BatchLog, union_all
+from trendlake.streaming.batch_log import BatchLog
 from trendlake.streaming.sources import file_stream, run_available
 
 LINES_SCHEMA = "source_file string, line_no bigint, line string"
@@ -31,20 +31,20 @@ def run(
     """Route every landing line available in ``source_dir``, resuming from ``state_dir``."""
     lines = file_stream(spark, source_dir, LINES_SCHEMA, name_glob, max_files_per_trigger)
     fresh = lines.where(F.col("source_file").startswith("landing/")).dropDuplicates(["source_file", "line_no"])
-    routed_log = BatchLog(spark, f"{state_dir}/routed", reduce=union_all)
+    routed_log = BatchLog(spark, f"{state_dir}/routed", gather=True)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         routed_log.write(landing.routed(batch), batch_id)
         routed = routed_log.read_batch(batch_id)
         for shape in (*landing.SHAPES, landing.JUNK):
-            BatchLog(spark, f"{state_dir}/{shape}", reduce=union_all).write(landing.typed_table(routed, shape), batch_id)
+            BatchLog(spark, f"{state_dir}/{shape}", gather=True).write(landing.typed_table(routed, shape), batch_id)
 
-    run_available(fresh.writeStream.foreachBatch(route), f"{state_dir}/checkpoints/lines")
+    run_available(spark, fresh.writeStream.foreachBatch(route), f"{state_dir}/checkpoints/lines")
 
 
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
     """``source_file, line_no, shape`` for every line routed so far."""
-    routed = BatchLog(spark, f"{state_dir}/routed", reduce=union_all).read()
+    routed = BatchLog(spark, f"{state_dir}/routed", gather=True).read()
     if routed is None:
         return spark.createDataFrame([], SHAPE_ROWS)
     return landing.shape_rows(routed)

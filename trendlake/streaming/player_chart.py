@@ -39,7 +39,7 @@ def run(
     )
     log = BatchLog(spark, f"{state_dir}/winners", WINNERS, latest_per_key(["game_id"]))
     writer = winners.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: log.write(df, batch_id))
-    run_available(writer, f"{state_dir}/checkpoints/winners")
+    run_available(spark, writer, f"{state_dir}/checkpoints/winners")
 
 
 def latest(spark: SparkSession, state_dir: str) -> DataFrame:

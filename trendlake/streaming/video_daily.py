@@ -72,9 +72,9 @@ def run(
     def video_deltas(batch: DataFrame, batch_id: int) -> None:
         video_log.write(batch.groupBy("date", "category_id").agg(F.count(F.lit(1)).alias("n_videos")), batch_id)
 
-    run_available(rows.dropDuplicates(["fp"]).writeStream.foreachBatch(row_deltas), f"{state_dir}/checkpoints/rows")
+    run_available(spark, rows.dropDuplicates(["fp"]).writeStream.foreachBatch(row_deltas), f"{state_dir}/checkpoints/rows")
     distinct_videos = rows.select("date", "category_id", "video_id").dropDuplicates()
-    run_available(distinct_videos.writeStream.foreachBatch(video_deltas), f"{state_dir}/checkpoints/videos")
+    run_available(spark, distinct_videos.writeStream.foreachBatch(video_deltas), f"{state_dir}/checkpoints/videos")
 
 
 def current(spark: SparkSession, state_dir: str) -> DataFrame:
