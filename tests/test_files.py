@@ -73,12 +73,20 @@ def test_file_list_drives_the_ingest_listing(spark, out_dir):
 def test_csv_and_json_conversion_round_trips(spark, out_dir):
     from trendlake.jobs import convert
 
-    src = f"{out_dir}/in/videos.csv"
-    # Made-up export; the last row is deliberately too long.
-    _write(src, b'video_id,title\nv1,"a, ""quoted"" title"\nv2,\xc3\xbcml\xc3\xa4ut\nv3,x,extra\n')
-    rows = convert.csv_to_jsonl(spark, src, f"{out_dir}/csv_out")
-    assert sorted(tuple(r) for r in rows.collect()) == [("v1", 'a, "quoted" title'), ("v2", "ümläut")]
-    assert spark.read.parquet(f"{out_dir}/csv_out/rejected").count() == 1
+    src = f"{out_dir}/in"
+    # Made-up exports; of the first one, row v3 is deliberately too long and row v4 too short.
+    _write(f"{src}/videos.csv", b'video_id,title\nv1,"a, ""quoted"" title"\nv2,\xc3\xbcml\xc3\xa4ut\nv3,x,extra\nv4\n')
+    _write(f"{src}/more/games.csv", b"id,name,owners\n7,g,1\n")
+    _write(f"{src}/more/twice.csv", b"_corrupt_record,b\n1,2\n")  # a header that can't be converted
+    files = {r.source_file.rsplit("/", 1)[-1]: r for r in convert.csv_to_jsonl(spark, src, f"{out_dir}/csv_out").collect()}
+    videos = spark.read.schema("video_id string, title string").json(files["videos.csv"].output_path + "/rows")
+    assert sorted(tuple(r) for r in videos.collect()) == [("v1", 'a, "quoted" title'), ("v2", "ümläut"), ("v4", "")]
+    assert [r.raw for r in spark.read.parquet(files["videos.csv"].output_path + "/rejected").collect()] == ["v3,x,extra"]
+    assert spark.read.json(files["games.csv"].output_path + "/rows").first().asDict() == {"id": "7", "name": "g", "owners": "1"}
+    assert {name for name, r in files.items() if r.error} == {"twice.csv"}
+    _write(f"{src}/late.csv", b"id,name,owners\n8,h,2\n")
+    again = convert.csv_to_jsonl(spark, src, f"{out_dir}/csv_out").collect()
+    assert {r.source_file.rsplit("/", 1)[-1] for r in again} == {"late.csv", "twice.csv"}
 
     docs = f"{out_dir}/docs"
     _write(f"{docs}/ok.json", b'{"kind": "k", "items": [1, 2]}')

@@ -1,13 +1,15 @@
 """File conversion jobs: raw CSV exports and whole JSON documents to JSON Lines.
 
-Both take a source path and a destination folder that must not exist yet, and
-write once. Rows a reader cannot place (a CSV row with more fields than the
+Both take a source path and a destination folder. Rows a reader cannot place (a CSV row with more fields than the
 header, a document that is not JSON) are written to a ``rejected`` folder beside
 the output instead of stopping the conversion.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,22 +17,48 @@ from trendlake.sinks.files import write_json_lines, write_table
 from trendlake.sources import documents, files
 
 
-def csv_to_jsonl(spark: SparkSession, src: str, dst: str) -> DataFrame:
-    """Convert one CSV export (a file or a folder of files with one header) to JSON Lines of text values.
+CONVERSIONS = "source_file string, header string, output_path string, error string"
+
+
+def csv_to_jsonl(spark: SparkSession, src: str, dst: str, glob: str = "*.csv") -> DataFrame:
+    """Convert the CSV exports under ``src`` that ``dst`` doesn't hold yet to JSON Lines of text values.
 
-    Returns the converted rows as written. Rejected rows keep their raw text in
-    ``<dst>/rejected``.
+    Files with the same header are converted together, to ``<output_path>/rows``;
+    rows with too many fields keep their raw text in ``<output_path>/rejected``.
+    Returns this run's files (``source_file, header, output_path, error``) and adds
+    them to ``<dst>/conversions``. Files with an ``error`` are tried again by the next run.
     """
-    # Parse the CSV once into a staged table, then split accepted and rejected rows from it.
-    write_table(files.csv_as_text(spark, src, with_source=True), f"{dst}/parsed")
-    parsed = spark.read.parquet(f"{dst}/parsed")
-    ok = parsed.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record", "source_file")
-    bad = parsed.where(F.col("_corrupt_record").isNotNull()).select(
-        "source_file", F.col("_corrupt_record").alias("raw")
-    )
-    write_json_lines(ok, f"{dst}/rows")
-    write_table(bad, f"{dst}/rejected")
-    return spark.read.schema(ok.schema).json(f"{dst}/rows")
+    log = f"{dst}/conversions"
+    spark.createDataFrame([], CONVERSIONS).write.mode("ignore").parquet(log)
+    done = spark.read.schema(CONVERSIONS).parquet(log).where("error IS NULL")
+    headers = files.csv_headers(spark, src, glob).join(done.select("source_file"), "source_file", "left_anti")
+    run = f"{dst}/runs/{uuid.uuid4().hex}"
+    write_table(headers, f"{run}/headers")
+    headers = spark.read.parquet(f"{run}/headers")
+    outcomes = []
+    # One Spark read per distinct header; a read needs the list of its files.
+    for number, (header,) in enumerate(headers.select("header").distinct().collect()):
+        out, error = f"{run}/{number}", None
+        paths = [row.source_file for row in headers.where(F.col("header") == header).select("source_file").collect()]
+        try:
+            _convert_csv(spark, paths, out)
+        except PySparkException as failure:
+            error = str(failure)
+        outcomes.append((header, out, error))
+    made = spark.createDataFrame(outcomes, "header string, output_path string, error string")
+    write_table(headers.join(made, "header").select("source_file", "header", "output_path", "error"), f"{run}/conversions")
+    converted = spark.read.parquet(f"{run}/conversions")
+    converted.write.mode("append").parquet(log)
+    return converted
+
+
+def _convert_csv(spark: SparkSession, paths: list[str], out: str) -> None:
+    """Convert files of one header: parse them once into a table, then split accepted and rejected rows from it."""
+    write_table(files.csv_as_text(spark, paths, with_source=True), f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    write_json_lines(parsed.where("_corrupt_record IS NULL").drop("_corrupt_record", "source_file"), f"{out}/rows")
+    rejected = parsed.where("_corrupt_record IS NOT NULL")
+    write_table(rejected.select("source_file", F.col("_corrupt_record").alias("raw")), f"{out}/rejected")
 
 
 def json_to_jsonl(spark: SparkSession, src: str, dst: str, glob: str = "*.json") -> DataFrame:

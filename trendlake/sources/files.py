@@ -29,7 +29,7 @@ def _files(spark: SparkSession, root: str, glob: str, whole: bool) -> DataFrame:
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .text(root, wholetext=whole)
-        .select(F.col("_metadata.file_path").alias("source_file"), "value")
+        .select(F.col("_metadata.file_path").alias("source_file"), "value", "_metadata")
     )
 
 
@@ -55,8 +55,15 @@ def json_documents(spark: SparkSession, root: str, glob: str = "*.json") -> Data
     return _files(spark, root, glob, whole=True).select("source_file", F.col("value").alias("document"))
 
 
-def csv_as_text(spark: SparkSession, path: str, with_source: bool = False) -> DataFrame:
-    """One CSV export with its header as column names and every value as text.
+def csv_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """``source_file, header``: the first line of each matching file under ``root``; empty files are left out."""
+    lines = _files(spark, root, glob, whole=False).where(F.col("_metadata.file_block_start") == 0)
+    # A file's first block is read in order by one task, so the first row of its group is the file's first line.
+    return lines.groupBy("source_file").agg(F.first("value").alias("header"))
+
+
+def csv_as_text(spark: SparkSession, path: str | list[str], with_source: bool = False) -> DataFrame:
+    """CSV exports with the same header as column names and every value as text.
 
     Quoted fields may span lines and quotes are doubled inside them. An empty
     or missing field becomes ``''`` and NUL characters are removed, so the rows
@@ -64,7 +71,8 @@ def csv_as_text(spark: SparkSession, path: str, with_source: bool = False) -> Da
     the header is reported in ``_corrupt_record`` instead of being cut silently.
     ``with_source`` adds the ``source_file`` of each row first.
     """
-    header = spark.read.option("header", "true").option("multiLine", "true").csv(path).columns
+    first = path if isinstance(path, str) else path[0]
+    header = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(first).columns
     schema = ", ".join(f"`{c}` string" for c in header) + ", _corrupt_record string"
     df = (
         spark.read.option("header", "true")
@@ -76,10 +84,13 @@ def csv_as_text(spark: SparkSession, path: str, with_source: bool = False) -> Da
         .csv(path)
     )
     source = [F.col("_metadata.file_path").alias("source_file")] if with_source else []
+    # Spark reports rows with too few fields as well; those are complete once the missing ones are empty.
+    unquoted = F.regexp_replace("_corrupt_record", r'"[^"]*"', "")
+    too_long = F.size(F.split(unquoted, ",")) > len(header)
     return df.select(
         *source,
         *[F.regexp_replace(F.coalesce(F.col(f"`{c}`"), F.lit("")), r"\x00", "").alias(c) for c in header],
-        "_corrupt_record",
+        F.when(too_long, F.col("_corrupt_record")).alias("_corrupt_record"),
     )
 
 
