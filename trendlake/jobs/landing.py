@@ -37,22 +37,27 @@ def route_by_shape(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return landing.shape_rows(routed)
 
 
+def _checked_covid_lines(spark: SparkSession, tables_dir: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """The epidemic lines, parsed once and written with their ``reason``, and the rejected ones among them."""
+    checked = publish(spark, landing.covid_line_checks(_lines(spark, tables_dir)), f"{path}/checked")
+    rejected = checked.where("reason IS NOT NULL").select("source_file", "line_no", "reason")
+    return checked, publish(spark, rejected, f"{path}/quarantine")
+
+
 def covid_line_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine rejected epidemic lines with their reason; valid lines are written apart."""
     path = run_dir(spark, "covid_line_validation", out_dir)
-    checked = publish(spark, landing.covid_line_checks(_lines(spark, tables_dir)), f"{path}/checked")
+    checked, quarantined = _checked_covid_lines(spark, tables_dir, path)
     publish(spark, checked.where("reason IS NULL").drop("reason"), f"{path}/valid")
-    return publish(
-        spark, checked.where("reason IS NOT NULL").select("source_file", "line_no", "reason"), f"{path}/quarantine"
-    )
+    return quarantined
 
 
 def covid_clean_landing(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the accepted epidemic lines (rejected ones quarantined, not failing the run)."""
     path = run_dir(spark, "covid_clean_landing", out_dir)
-    lines = _lines(spark, tables_dir)
-    publish(spark, landing.quarantined_covid_lines(lines), f"{path}/quarantine")
-    cleaned = covid.clean(landing.valid_covid_records(lines), on_bad="drop")
+    checked, _ = _checked_covid_lines(spark, tables_dir, path)
+    valid = checked.where("reason IS NULL").select(*landing.COVID_TEXT_FIELDS)
+    cleaned = covid.clean(valid, on_bad="drop")
     return publish(spark, cleaned, f"{path}/clean")
 
 
