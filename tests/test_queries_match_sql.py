@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import Row
 
 from trendlake.jobs import covid, covid_sql, landing, landing_sql, panel, panel_sql, playcounts, playcounts_sql
-from trendlake.jobs import steam, steam_sql, youtube, youtube_sql
+from trendlake.jobs import steam, steam_sql, trends, trends_sql, youtube, youtube_sql
 
 CASES = [
     (covid.covid_normalize, covid_sql.NORMALIZED_ROWS_SQL),
@@ -80,6 +80,9 @@ CASES = [
     (covid.covid_weekly_country_totals, covid_sql.WEEKLY_COUNTRY_TOTALS_SQL),
     (youtube.video_channel_day_leaders, youtube_sql.CHANNEL_DAY_LEADERS_SQL),
     (youtube.video_category_day_totals, youtube_sql.CATEGORY_DAY_TOTALS_SQL),
+    (trends.video_trending_runs, trends_sql.VIDEO_TRENDING_RUNS_SQL),
+    (trends.tag_epidemic_correlation, trends_sql.TAG_EPIDEMIC_CORRELATION_SQL),
+    (trends.game_video_mentions, trends_sql.GAME_VIDEO_MENTIONS_SQL),
 ]
 
 
