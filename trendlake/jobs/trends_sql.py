@@ -3,9 +3,11 @@
 from trendlake.jobs.covid_sql import ONE_ROW_PER_COUNTRY_DAY_SQL
 from trendlake.jobs.playcounts_sql import FILL_OBSERVED_FIRST_SQL
 from trendlake.jobs.steam_sql import GAMES_SQL
-from trendlake.jobs.youtube_sql import _WRITTEN_DAY, _int_or
+from trendlake.jobs.youtube_sql import WRITTEN_DAY, int_or
 
-_ROWS = f"SELECT *, {_WRITTEN_DAY} AS date, {_int_or('view_count', 0)} AS views FROM video_trending WHERE {_WRITTEN_DAY} IS NOT NULL"
+_ROWS = f"""
+SELECT *, {WRITTEN_DAY} AS date, {int_or('view_count', 0)} AS views FROM video_trending WHERE {WRITTEN_DAY} IS NOT NULL
+"""
 
 VIDEO_TRENDING_RUNS_SQL = f"""
 WITH d AS (SELECT video_id, date, max(views) AS views FROM ({_ROWS}) GROUP BY 1, 2),
@@ -39,7 +41,8 @@ def _padded(text: str) -> str:
 
 GAME_VIDEO_MENTIONS_SQL = f"""
 WITH g AS (SELECT game_id, {_padded('name')} AS name FROM ({GAMES_SQL})),
-     t AS (SELECT date, video_id, {_padded('title')} AS title, max(views) AS views FROM ({_ROWS}) WHERE title IS NOT NULL GROUP BY 1, 2, 3),
+     t AS (SELECT date, video_id, {_padded('title')} AS title, max(views) AS views
+           FROM ({_ROWS}) WHERE title IS NOT NULL GROUP BY 1, 2, 3),
      m AS (SELECT game_id, date, video_id, max(views) AS views
            FROM g JOIN t ON g.name != '  ' AND contains(t.title, g.name) GROUP BY 1, 2, 3),
      s AS (SELECT game_id, date, count(*) AS n_videos, CAST(sum(views) AS BIGINT) AS views FROM m GROUP BY 1, 2)

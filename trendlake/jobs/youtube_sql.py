@@ -9,11 +9,11 @@ from trendlake.jobs.covid_sql import CALENDAR_SQL
 from trendlake.plans.youtube import VIDEO_RAW_COLUMNS
 
 
-def _int_or(c: str, default: int) -> str:
+def int_or(c: str, default: int) -> str:
     return f"coalesce(CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END, {default})"
 
 
-_WRITTEN_DAY = (
+WRITTEN_DAY = (
     "CASE WHEN regexp_full_match(substr(trending_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "THEN CAST(try_strptime(substr(trending_date, 1, 10), '%Y-%m-%d') AS DATE) END"
 )
@@ -35,19 +35,19 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file, title) = 1
 """
 
 ENRICHED_VIDEOS_SQL = f"""
-SELECT v.video_id, v.title, {_int_or('c.id', -1)} AS category_id, c.category_name,
-       {_int_or('v.comment_count', 0)} AS comment_count, {_int_or('v.view_count', 0)} AS view_count,
+SELECT v.video_id, v.title, {int_or('c.id', -1)} AS category_id, c.category_name,
+       {int_or('v.comment_count', 0)} AS comment_count, {int_or('v.view_count', 0)} AS view_count,
        v.trending_date
 FROM video_trending v JOIN ({_NAMES}) c ON v.categoryId = c.id
 """
 
 CALENDAR_VIDEOS_SQL = f"""
 SELECT * FROM ({ENRICHED_VIDEOS_SQL})
-WHERE {_WRITTEN_DAY} IN (SELECT date FROM ({CALENDAR_SQL}))
+WHERE {WRITTEN_DAY} IN (SELECT date FROM ({CALENDAR_SQL}))
 """
 
 VIDEO_DAILY_TOTALS_SQL = f"""
-SELECT {_WRITTEN_DAY} AS date, count(*) AS video_count, CAST(sum(view_count) AS BIGINT) AS video_views,
+SELECT {WRITTEN_DAY} AS date, count(*) AS video_count, CAST(sum(view_count) AS BIGINT) AS video_views,
        CAST(sum(comment_count) AS BIGINT) AS video_comments
 FROM ({CALENDAR_VIDEOS_SQL}) GROUP BY 1
 """
@@ -68,9 +68,9 @@ VIDEO_TEXT_ROWS_SQL = (
 
 CHANNEL_DAY_LEADERS_SQL = f"""
 WITH c AS (
-  SELECT {_WRITTEN_DAY} AS date, channelId AS channel_id, count(*) AS n_rows, count(DISTINCT video_id) AS n_videos
+  SELECT {WRITTEN_DAY} AS date, channelId AS channel_id, count(*) AS n_rows, count(DISTINCT video_id) AS n_videos
   FROM video_trending
-  WHERE {_WRITTEN_DAY} IS NOT NULL
+  WHERE {WRITTEN_DAY} IS NOT NULL
   GROUP BY 1, 2),
 d AS (SELECT *, CAST(sum(n_rows) OVER (PARTITION BY date) AS BIGINT) AS day_rows FROM c)
 SELECT date, channel_id, n_rows, n_videos, day_rows
@@ -81,11 +81,11 @@ QUALIFY row_number() OVER (PARTITION BY date ORDER BY n_rows DESC, channel_id) =
 
 CATEGORY_DAY_TOTALS_SQL = f"""
 WITH c AS (
-  SELECT {_WRITTEN_DAY} AS date, category_id, category_name, count(*) AS n_rows,
+  SELECT {WRITTEN_DAY} AS date, category_id, category_name, count(*) AS n_rows,
          count(DISTINCT video_id) AS n_videos, CAST(sum(view_count) AS BIGINT) AS views,
          CAST(sum(comment_count) AS BIGINT) AS comments
   FROM ({ENRICHED_VIDEOS_SQL})
-  WHERE {_WRITTEN_DAY} IS NOT NULL
+  WHERE {WRITTEN_DAY} IS NOT NULL
   GROUP BY 1, 2, 3)
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY date) AS day_share FROM c
 """

@@ -33,6 +33,13 @@ def _files(spark: SparkSession, root: str, glob: str, whole: bool) -> DataFrame:
     )
 
 
+def lines_of(files: DataFrame) -> DataFrame:
+    """``source_file, line_no, line`` for whole texts (``source_file, value``); only a line feed ends a line."""
+    text = F.regexp_replace("value", r"\n\z", "")
+    lines = files.where("value != ''").select("source_file", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+    return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def numbered_lines(spark: SparkSession, root: str, glob: str = "*", relative_to: str | None = None) -> DataFrame:
     """``source_file, line_no, line`` for every line of every matching file under ``root``.
 
@@ -40,14 +47,12 @@ def numbered_lines(spark: SparkSession, root: str, glob: str = "*", relative_to:
     a final newline does not add an empty line. ``relative_to`` strips a folder
     prefix from ``source_file``.
     """
-    files = _files(spark, root, glob, whole=True)
-    text = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select("source_file", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+    lines = lines_of(_files(spark, root, glob, whole=True))
     source = F.col("source_file")
     if relative_to:
         prefix = _qualified(spark, relative_to).rstrip("/") + "/"
         source = F.when(source.startswith(prefix), F.substring(source, len(prefix) + 1, 1 << 30)).otherwise(source)
-    return lines.select(source.alias("source_file"), (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return lines.select(source.alias("source_file"), "line_no", "line")
 
 
 def json_documents(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:

@@ -18,6 +18,7 @@ TABLE_NAMES = (
     "chart_responses",
     "landing_lines",
     "ingest_manifest",
+    "raw_files",
 )
 
 
