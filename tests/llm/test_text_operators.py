@@ -148,6 +148,22 @@ def test_page_text(spark):
     assert got == {1: "T & U\none two\nthree x", 2: "Body two", 3: "Body three", 4: "", 5: "a"}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><article><p>Body</article></form>",
+        "<form><p>Body</form>",
+        "<div class='layout-sidebar'><main><p>Body</main></div>",
+        "<div class='layout-sidebar'><p>Body</div>",
+        "<article><section id='related-work'>Body</section><div class='share'>Post this</div></article>",
+        "<article><div class='market-share'>Body</div></article><div class='ad-box'>Buy</div>",
+        "<main><aside><article>Other</article></aside><p class='notice-period'>Body</main>",
+    ],
+)
+def test_page_text_keeps_framed_articles_and_their_sections(page):
+    assert page_text.main_text(page_text.page_lines(page), None) == "Body"
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_root):
     tables = [spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels")]

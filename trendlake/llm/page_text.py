@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:"[^"]*"|'[^']*'|[^>"'])*+)>?|<[!?][^>]*>?""", re.DOTALL
 )
-_NAMING_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+_NAMING_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
 # Elements that start a new line of text.
 _BLOCKS = frozenset(
@@ -34,17 +35,18 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset("script style noscript template textarea title iframe svg canvas object".split())
-_FURNITURE = frozenset("aside button dialog footer form head menu nav select".split())
+_FURNITURE = frozenset("aside button dialog footer head menu nav select".split())
 _MAIN = frozenset(["article", "main"])
 # An opening tag of these closes an open element of the same name, as their end tags may be left out.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
-# First or last parts of class names, ids and roles that name furniture.
+# Class names, ids and roles that name furniture. Outside an article, the first or last part of a class or role is enough.
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent banner notice newsletter subscribe "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments share sharing social related popup "
     "modal toolbar masthead complementary contentinfo".split()
 )
 _COMMENT_NAMES = frozenset(["comment", "comments"])
+_FRAME_SHARE = 0.75  # a form or a named element with more of a page's unlinked text is its frame, not furniture
 
 
 @dataclass(slots=True)
@@ -57,17 +59,29 @@ class Line:
     linked: bool  # nothing but links
 
 
+class _Place(NamedTuple):
+    """Where text stands: inside an article, inside sure furniture, and the innermost element that may be furniture."""
+
+    main: bool = False
+    furniture: bool = False
+    suspect: int | None = None
+
+
 @dataclass(slots=True)
 class _Reader:
     """Collects the lines of one page while its markup is read."""
 
     lines: list[Line] = field(default_factory=list)
-    open: list[tuple[str, str]] = field(default_factory=list)
+    open: list[tuple[str, _Place]] = field(default_factory=list)
     names: Counter = field(default_factory=Counter)
-    roles: Counter = field(default_factory=Counter)
+    around: list[int | None] = field(default_factory=list)  # for each suspect, the one that holds it
+    suspects: list[int | None] = field(default_factory=list)  # for each line, its suspect
     parts: list[str] = field(default_factory=list)
     plain: bool = False
 
+    def place(self) -> _Place:
+        return self.open[-1][1] if self.open else _Place()
+
     def text(self, value: str) -> None:
         self.parts.append(value)
         if not self.names["a"] and not value.isspace():
@@ -77,7 +91,9 @@ class _Reader:
         if self.parts:
             text = " ".join(html_entities.unescape("".join(self.parts)).split())
             if text:
-                self.lines.append(Line(text, self.roles["main"] > 0, self.roles["furniture"] > 0, not self.plain))
+                place = self.place()
+                self.lines.append(Line(text, place.main, place.furniture, not self.plain))
+                self.suspects.append(place.suspect)
             self.parts, self.plain = [], False
 
     def start(self, name: str, attributes: str) -> None:
@@ -90,18 +106,40 @@ class _Reader:
         elif name in _SELF_CLOSING:
             self.end(name)
         if name not in _VOID:
-            role = self.role(name, attributes)
-            self.open.append((name, role))
+            self.open.append((name, self.place_in(name, attributes)))
             self.names[name] += 1
-            self.roles[role] += 1
 
-    def role(self, name: str, attributes: str) -> str:
-        named = _furniture_names(attributes) if attributes else frozenset()
+    def place_in(self, name: str, attributes: str) -> _Place:
+        """The place of text in a new element."""
+        place = self.place()
+        exact, partly = _furniture_names(attributes) if attributes else (frozenset(), frozenset())
         if name in _MAIN:
-            return "furniture" if named & _COMMENT_NAMES else "main"
-        if name in _FURNITURE or name == "header" and not self.roles["main"]:
-            return "furniture"
-        return "furniture" if named and name not in ("html", "body") else ""
+            comment = exact & _COMMENT_NAMES or "comment" in partly
+            return _Place(True, bool(comment) or place.furniture and name != "main")
+        if name in _FURNITURE or name == "header" and not place.main or exact and place.main:
+            return place._replace(furniture=True)
+        if name == "form" or (exact or partly) and not place.main and name not in ("html", "body"):
+            self.around.append(place.suspect)
+            return place._replace(suspect=len(self.around) - 1)
+        return place
+
+    def judge_suspects(self) -> None:
+        """Mark the lines in suspect elements as furniture, unless the element frames the page."""
+        sizes = [0] * len(self.around)
+        total = 0
+        for line, suspect in zip(self.lines, self.suspects, strict=True):
+            if not line.linked and not line.furniture:
+                total += len(line.text)
+                if suspect is not None:
+                    sizes[suspect] += len(line.text)
+        for suspect in range(len(sizes) - 1, -1, -1):
+            if self.around[suspect] is not None:
+                sizes[self.around[suspect]] += sizes[suspect]
+        furniture: list[bool] = []
+        for size, outer in zip(sizes, self.around, strict=True):
+            furniture.append(size <= _FRAME_SHARE * total or outer is not None and furniture[outer])
+        for line, suspect in zip(self.lines, self.suspects, strict=True):
+            line.furniture = line.furniture or suspect is not None and furniture[suspect]
 
     def end(self, name: str) -> None:
         if not self.names[name]:
@@ -109,26 +147,30 @@ class _Reader:
         if name in _BLOCKS:
             self.end_line()
         while self.open:
-            last, role = self.open.pop()
+            last, _ = self.open.pop()
             self.names[last] -= 1
-            self.roles[role] -= 1
             if last == name:
                 break
 
     def close_all(self) -> None:
         self.open.clear()
         self.names.clear()
-        self.roles.clear()
 
 
-def _furniture_names(attributes: str) -> frozenset[str]:
-    found = set()
-    for value in _NAMING_ATTRIBUTE.findall(attributes):
+def _furniture_names(attributes: str) -> tuple[frozenset[str], frozenset[str]]:
+    """The furniture names among the attributes: those that are a whole name, and first or last parts of others.
+
+    Parts of an id don't count: ids name the subject of a section, such as ``related-work``.
+    """
+    exact, partly = set(), set()
+    for attribute, value in _NAMING_ATTRIBUTE.findall(attributes):
         for name in value.lower().strip("\"'").split():
             parts = [part for part in re.split(r"[^a-z]+", name) if part]
-            if parts and parts[0] not in ("has", "with", "no", "without"):
-                found |= _FURNITURE_NAMES & {parts[0], parts[-1]}
-    return frozenset(found)
+            if parts and _FURNITURE_NAMES.issuperset(parts):
+                exact.update(parts)
+            elif parts and attribute.lower() != "id" and parts[0] not in ("has", "with", "no", "without"):
+                partly |= _FURNITURE_NAMES & {parts[0], parts[-1]}
+    return frozenset(exact), frozenset(partly)
 
 
 def page_lines(page: str) -> list[Line]:
@@ -150,6 +192,7 @@ def page_lines(page: str) -> list[Line]:
         elif name:
             reader.start(name, markup[3])
     reader.end_line()
+    reader.judge_suspects()
     return reader.lines
 
 
