@@ -164,6 +164,17 @@ def test_page_text_keeps_framed_articles_and_their_sections(page):
     assert page_text.main_text(page_text.page_lines(page), None) == "Body"
 
 
+def test_page_text_is_the_same_however_pages_are_cut(spark, monkeypatch):
+    same = "<div>Menu</div><div>Copied</div>"
+    pages = [(i, f"http://h/{i:02}", same) for i in range(20)] + [(20, "http://h/20", "<div>Menu</div><div>Last</div>")]
+    pages += [(21, "http://i/1", "<div>Top</div><div>One</div>"), (22, "http://i/2", "<div>Top</div><div>Two</div>")]
+    df = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    for size in (8_000_000, 100, 20):
+        monkeypatch.setattr(page_text, "_RANGE_BYTES", size)
+        got = {row.page_id: row.main_text for row in page_text.with_main_text(df).collect()}
+        assert got == {**dict.fromkeys(range(20), "Copied"), 20: "Last", 21: "One", 22: "Two"}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, data_root):
     tables = [spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels")]

@@ -11,17 +11,22 @@ from __future__ import annotations
 
 import html as html_entities
 import re
-from bisect import bisect_left
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.session import new_run_dir
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:"[^"]*"|'[^']*'|[^>"'])*+)>?|<[!?][^>]*>?""", re.DOTALL
 )
@@ -259,52 +264,151 @@ class _Page:
         return len(commonprefix([self.path, other.path]))
 
 
+_KEY = ["page_host", "page_path", "page_hash"]
+_RANGE_BYTES = 8_000_000
+
+
+@dataclass(frozen=True)
+class _Ranges:
+    """Where the sorted pages are cut: the first key of each range, and for pages at the edges the ranges that need them too."""
+
+    firsts: list[tuple]
+    guests: dict[tuple, list[int]]
+
+
 def with_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``pages`` with the main text of each, in a column ``main_text``.
 
-    Pages are dealt out by host, URL path and content, so a site of any size is spread over many tasks; a page is
-    compared with the nearer one of the pages before and after it in its task. A copy of a page isn't compared
-    with it. Without another page of its host there, a page is judged by its markup alone. A missing URL is a host
-    of its own without a path; a missing page is empty and has the text ``''``.
+    Pages are sorted by host, URL path and content and dealt out in ranges, so a site of any size is spread over many
+    tasks. A page is compared with the nearer one of the closest pages before and after it on its host that have
+    another text; a range also gets those of its neighbours, so the result doesn't depend on the cuts. A page that is
+    alone on its host is judged by its markup. A missing URL is a host of its own without a path; a missing page is
+    empty and has the text ``''``. The cuts are found when this is called.
     """
-    names = [name for name in pages.columns if name.lower() not in ("main_text", "page_host", "page_path")]
+    names = [name for name in pages.columns if name.lower() not in ("main_text", "page_range", "page_guest", *_KEY)]
     address = F.coalesce(F.col(url), F.lit(""))
-    sorted_pages = (
-        pages.select(
-            *(F.col(f"`{name}`") for name in names),
-            F.lower(F.regexp_extract(address, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)).alias("page_host"),
-            F.regexp_extract(address, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)?([^?#]*)", 1).alias("page_path"),
-        )
-        .repartitionByRange("page_host", "page_path", F.xxhash64(html))
-        .sortWithinPartitions("page_host", "page_path", F.xxhash64(html))
+    keyed = pages.select(
+        *(F.col(f"`{name}`") for name in names),
+        F.lower(F.regexp_extract(address, r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)).alias("page_host"),
+        F.regexp_extract(address, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)?([^?#]*)", 1).alias("page_path"),
+        F.xxhash64(html).alias("page_hash"),
     )
+    ranges = _ranges(keyed, html)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
+        for batch in batches:
+            rows, numbers, guests = [], [], []
+            for row, key in enumerate(zip(*(batch.column(name).to_pylist() for name in _KEY), strict=True)):
+                others = ranges.guests.get(key, []) if key not in sent else []
+                if others:
+                    sent.add(key)
+                rows += [row] * (1 + len(others))
+                numbers += [max(0, bisect_right(ranges.firsts, key) - 1), *others]
+                guests += [False] + [True] * len(others)
+            columns = [*batch.take(pa.array(rows, pa.int64())).columns, pa.array(numbers, pa.int32()), pa.array(guests, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "page_range", "page_guest"])
+
+    dealt_schema = keyed.select("*", F.lit(0).alias("page_range"), F.lit(False).alias("page_guest")).schema
+    dealt = keyed.mapInArrow(deal, dealt_schema).repartitionByRange(max(1, len(ranges.firsts)), "page_range")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, current, texts = None, None, []
-        waiting: list[tuple[pa.RecordBatch, int]] = []  # batches and the number of texts they need
+        before: _Page | None = None
+        alike: list[_Page] = []  # pages in a row with the same text, which wait for another one
+        site, texts = None, []
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            waiting.append((batch, batch.num_rows))
-            columns = (batch.column(name).to_pylist() for name in ("page_host", "page_path", html))
-            for host, path, page in zip(*columns, strict=True):
-                after = _Page(host, path, page_lines(page or ""))
-                if current:
-                    texts.append(_compared(before, current, after))
-                    before = current if before is None or current.nearness(before) >= 0 or current.host != before.host else before
-                current = after
-            while waiting and len(texts) >= waiting[0][1]:
-                yield _finished(*waiting.pop(0), texts)
-        if current:
-            texts.append(_compared(before, current, None))
-        for batch, rows in waiting:
-            yield _finished(batch, rows, texts)
-
-    def _finished(batch: pa.RecordBatch, rows: int, texts: list[str]) -> pa.RecordBatch:
-        done = pa.array(texts[:rows], pa.string())
-        del texts[:rows]
-        return pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), done], names=[*names, "main_text"])
+            waiting.append(batch)
+            for number, host, path, page in zip(*(batch.column(name).to_pylist() for name in ("page_range", *_KEY[:2], html)), strict=True):
+                current = _Page(host, path, page_lines(page or ""))
+                if alike and (site != (number, host) or current.nearness(alike[-1]) >= 0):
+                    after = current if site == (number, host) else None
+                    texts += [_compared(before, one, after) for one in alike]
+                    before, alike = alike[-1] if after else None, []
+                site = number, host
+                alike.append(current)
+            while waiting and len(texts) >= waiting[0].num_rows:
+                yield _finished(waiting.pop(0), texts)
+        texts += [_compared(before, one, None) for one in alike]
+        for batch in waiting:
+            yield _finished(batch, texts)
+
+    def _finished(batch: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+        done = pa.array(texts[: batch.num_rows], pa.string())
+        del texts[: batch.num_rows]
+        found = pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), done], names=[*names, "main_text"])
+        return found.filter(pc.invert(batch.column("page_guest")))
 
     schema = pages.select(*(F.col(f"`{name}`") for name in names), F.lit("").alias("main_text")).schema
-    return sorted_pages.mapInArrow(extract, schema)
+    return dealt.sortWithinPartitions("page_range", *_KEY).mapInArrow(extract, schema)
+
+
+def _ranges(keyed: DataFrame, html: str) -> _Ranges:
+    """Cut the sorted pages into ranges of about equal size; only keys and digests of the pages' lines are sorted for it."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = ("\n".join(line.text for line in page_lines(page or "")) for page in batch.column(3).to_pylist())
+            found = pa.array([xxhash.xxh3_128_digest(text.encode("utf-8", "replace")) for text in lines], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], found, pc.binary_length(batch.column(3)).cast(pa.int64())], names=[*_KEY, "lines", "size"])
+
+    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first and last page of a range, and on the host of each the closest one with another text."""
+        first = second = last = other = None
+        for batch in batches:
+            for *key, lines in zip(*(batch.column(name).to_pylist() for name in (*_KEY, "lines")), strict=True):
+                page = (*key, lines)
+                first = first or page
+                if second is None and page[0] == first[0] and lines != first[3]:
+                    second = page
+                if last and page[0] != last[0]:
+                    other = None
+                elif last and lines != last[3]:
+                    other = last
+                last = page
+        if first:
+            number = TaskContext.get().partitionId()
+            rows = [(number, place, *page) for place, page in enumerate((first, second, last, other)) if page]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows, strict=True)], names=["number", "place", *_KEY, "lines"])
+
+    spark = keyed.sparkSession
+    folder = f"{new_run_dir(spark, 'page-keys')}/keys"
+    key_schema = "page_host string, page_path string, page_hash bigint, lines binary"
+    keyed.select(*_KEY, html).mapInArrow(digests, f"{key_schema}, size bigint").write.parquet(folder)
+    keys = spark.read.parquet(folder)
+    number = 1 + (keys.agg(F.sum("size")).first()[0] or 0) // _RANGE_BYTES
+    cut = keys.repartitionByRange(number, *_KEY).sortWithinPartitions(*_KEY).mapInArrow(edges, f"number bigint, place bigint, {key_schema}")
+    found: dict[int, list] = defaultdict(lambda: [None] * 4)
+    for row in cut.collect():
+        found[row.number][row.place] = _Edge((row.page_host, row.page_path, row.page_hash), bytes(row.lines))
+    edges_in_order = [found[number] for number in sorted(found)]
+    guests: dict[tuple, list[int]] = defaultdict(list)
+    numbered = list(enumerate(edges_in_order))
+    _invite([(number, first, [last, other]) for number, (first, _, last, other) in numbered], guests)
+    _invite([(number, last, [first, second]) for number, (first, second, last, _) in reversed(numbered)], guests)
+    return _Ranges([first.key for first, *_ in edges_in_order], dict(guests))
+
+
+class _Edge(NamedTuple):
+    key: tuple
+    lines: bytes
+
+
+def _invite(ranges: list[tuple[int, _Edge, list[_Edge | None]]], guests: dict[tuple, list[int]]) -> None:
+    """Going through the ranges one way, give each the two closest pages of different text it has passed on its host.
+
+    Each range comes with its number, the page met first, and the two closest such pages as seen from its far end.
+    """
+    passed: list[_Edge] = []
+    for number, met, own in ranges:
+        passed = [page for page in passed if page.key[0] == met.key[0]]
+        for page in passed:
+            guests[page.key].append(number)
+        closest: list[_Edge] = []
+        for page in [*filter(None, own), *passed]:
+            if page.key[0] == own[0].key[0] and all(page.lines != other.lines for other in closest):
+                closest.append(page)
+        passed = closest[:2]
 
 
 def _compared(before: _Page | None, page: _Page, after: _Page | None) -> str:
