@@ -108,6 +108,15 @@ def test_fingerprints(spark):
     assert near[0] == near[3] == near[4] == 1.0 and near[2] == 0.0 and 0.6 < near[1] < 1
 
 
+def test_fingerprints_match_all_anchors_in_order(spark):
+    r = random.Random(5)
+    a, b, passage = (" ".join(str(r.randrange(10**6)) for _ in range(n)) for n in (3000, 3000, 60))
+    pairs = [(f"{a} {b}", f"{b} {a}"), (a, f"{a} {a}"), (f"{a} {passage}", f"{passage} {b}"), (f"{a} {b}", f"{a} {passage} {b}")]
+    df = spark.createDataFrame(pairs, "one string, other string")
+    near = [row[0] for row in df.select(fingerprints.likeness(fingerprints.sketch(F.col("one")), fingerprints.sketch(F.col("other")))).collect()]
+    assert 0.3 < near[0] < 0.36 and 0.49 < near[1] < 0.51 and 0.003 < near[2] < 0.03 and 0.97 < near[3] < 1
+
+
 def test_near_duplicates(spark):
     r = random.Random(3)
     base = [str(r.randrange(900)) for _ in range(300)]
