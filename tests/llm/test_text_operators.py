@@ -117,6 +117,13 @@ def test_fingerprints_match_all_anchors_in_order(spark):
     assert 0.3 < near[0] < 0.36 and 0.49 < near[1] < 0.51 and 0.003 < near[2] < 0.03 and 0.97 < near[3] < 1
 
 
+def test_fingerprints_of_text_without_spaces(spark):
+    r = random.Random(6)
+    text = "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(600))
+    df = spark.createDataFrame([(text, f"{text[:300]}é{text[301:]}")], "one string, other string")
+    assert 0.95 < df.select(fingerprints.likeness(fingerprints.sketch(F.col("one")), fingerprints.sketch(F.col("other")))).first()[0] < 1
+
+
 def test_near_duplicates(spark):
     r = random.Random(3)
     base = [str(r.randrange(900)) for _ in range(300)]

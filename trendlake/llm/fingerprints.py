@@ -13,11 +13,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RUN_WORDS = 4
+LONGEST_WORD = 24
+
+_PIECE = rf"(?<!\S)\S{{1,{LONGEST_WORD}}}+(?!\S)|\S"
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of the pieces between white space, in order."""
-    pieces = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda piece: piece != "")
+    """Hashes of the pieces between white space, in order; of longer pieces, those of their characters.
+
+    So an edit stays local also in text without white space, such as Chinese or encoded data.
+    """
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PIECE), F.lit(0))
     return F.transform(pieces, lambda piece: F.xxhash64(piece))
 
 
