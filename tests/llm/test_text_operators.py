@@ -8,6 +8,7 @@ import random
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,19 @@ def test_near_duplicates(spark):
     assert near_duplicates.document_classes(documents(spark, texts).where("false")).count() == 0
 
 
+def test_similar_texts_with_other_links_are_compared(spark):
+    # 1 and 2 are similar but share only a band whose hub is 5; each has another text that it is linked with.
+    elements = {1: range(100), 2: range(10, 110), 3: [*range(90), *range(200, 210)], 4: [*range(20, 110), *range(300, 310)]}
+    elements |= {node: range(1000 * node, 1000 * node + 100) for node in range(5, 9)}
+    bands = {1: [1, 2], 2: [1, 3], 3: [2], 4: [3], 5: [1, 4], 6: [4], 7: [4], 8: [4]}
+    texts = spark.createDataFrame(list(bands.items()), "node bigint, bands array<bigint>")
+    runs = [(node, bytearray(np.array(own, np.uint32).tobytes())) for node, own in elements.items()]
+    written = near_duplicates._writer(spark)
+    links = near_duplicates._links(texts, spark.createDataFrame(runs, "node bigint, runs binary"), 0.8, written)
+    labels = {row.node: row.label for row in near_duplicates.connected(links, written).collect()}
+    assert labels == dict.fromkeys([1, 2, 3, 4], 1)
+
+
 def test_pieces_are_the_librarys(spark):
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     library = pieces.sentencepiece.SentencePieceProcessor(model_proto=model)

@@ -8,8 +8,9 @@ a coordinate with a probability equal to their similarity, the sum of the
 smaller weights over the sum of the larger ones.
 
 Signatures are cut into bands. Texts that agree in a band are compared with the
-text that agrees with most others there, so the comparisons grow with the
-texts and not with the pairs of a group. The comparison itself is exact.
+text that agrees with most others there, which joins most groups with one
+comparison for each text. Then all pairs that agree in a band and are still in
+different classes are compared. The comparison itself is exact.
 """
 
 from __future__ import annotations
@@ -167,7 +168,7 @@ def _links(texts: DataFrame, runs: DataFrame, least: float, written) -> DataFram
 
     In every band that texts agree in, each is compared with the one that agrees with most others over all bands. Texts
     without a link are then compared with another one of their bands, chosen at random but more likely if it agrees with
-    many, and so on while that finds links.
+    many, and so on while that finds links. At last, all pairs of a band that no links connect yet are compared.
     """
     banded = texts.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -176,21 +177,41 @@ def _links(texts: DataFrame, runs: DataFrame, least: float, written) -> DataFram
     members = written(together.select("band", "node").join(support, "node"), "members")
     runs = written(runs.join(support.select("node"), "node", "left_semi"), "runs")
     hub_runs = runs.select(F.col("node").alias("hub"), F.col("runs").alias("hub_runs"))
-    open_members, found = members, None
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(runs, "node").join(hub_runs, "hub")
+        compared = append_columns(both, ["runs", "hub_runs"], [T.StructField("similarity", T.DoubleType())], _comparer)
+        return compared.where(F.col("similarity") >= least).select("node", "hub")
+
+    open_members, found, tested = members, None, None
     for number in range(1, 1_000_000):
         chance = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(1_000)) if number > 1 else F.lit(1)
         best = members.groupBy("band").agg(F.max(F.struct(F.col("support") * chance, "node")).alias("best"))
         hubs = best.select("band", F.col("best.node").alias("hub"))
         pairs = written(open_members.join(hubs, "band").where("node != hub").select("node", "hub").distinct(), f"pairs-{number}")
-        both = pairs.join(runs, "node").join(hub_runs, "hub")
-        compared = append_columns(both, ["runs", "hub_runs"], [T.StructField("similarity", T.DoubleType())], _comparer)
-        links = written(compared.where(F.col("similarity") >= least).select("node", "hub"), f"links-{number}")
+        links = written(similar(pairs), f"links-{number}")
         found = links if found is None else found.union(links)
+        tested = pairs if tested is None else tested.union(pairs)
         if links.isEmpty():
-            return found
+            break
         linked = links.select("node").union(links.select("hub")).distinct()
         open_members = written(open_members.join(linked, "node", "left_anti"), f"open-{number}")
-    return found
+    labels = connected(found, lambda df, name: written(df, f"hub-{name}"))
+    rest = written(_unconnected(members.select("band", "node"), labels, tested), "pairs-rest")
+    return found.union(written(similar(rest), "links-rest"))
+
+
+def _unconnected(members: DataFrame, labels: DataFrame, tested: DataFrame) -> DataFrame:
+    """All pairs (``node``, ``hub``) that share a band but no label, without the ``tested`` ones.
+
+    Labels are paired first, so the pairs within a large class are never made.
+    """
+    labelled = members.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+    kinds = labelled.select("band", "label").distinct()
+    pairs = kinds.join(kinds.toDF("band", "other"), "band").where("label < other")
+    pairs = pairs.join(labelled, ["band", "label"]).join(labelled.toDF("band", "hub", "other"), ["band", "other"])
+    pairs = pairs.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
+    return pairs.join(tested.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")), ["node", "hub"], "left_anti")
 
 
 def connected(links: DataFrame, written) -> DataFrame:
