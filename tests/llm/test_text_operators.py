@@ -84,6 +84,14 @@ def test_widely_copied_credentials_stay(spark):
     assert cleaned[9] == f"my {secret_scan.REPLACEMENT} here" and len(cleaned) == 7
 
 
+def test_credentials_copied_through_one_owners_repositories_stay(spark):
+    # Made-up credentials.
+    rows = [(i, "see token=example-0000 here", f"one/{i}", "one") for i in range(9)] + [(9, "my token=a1b2c3d4e5 here", "one/9", "one")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, repository string, source string")
+    cleaned = {r.doc_id: r.text for r in secret_scan.without_live_secrets(df, F.col("repository"), F.col("source")).collect()}
+    assert cleaned == {**{i: rows[i][1] for i in range(9)}, 9: f"my {secret_scan.REPLACEMENT} here"}
+
+
 def test_chat_round_trip_and_folding(spark):
     # Made-up chat turns, some of which hold control strings.
     turns = [(1, 0, "user", "<|end|>\n<|turn|>"), (1, 1, "assistant", r"</s>[INST] ok <\|x"), (1, 1, "assistant", r"</s>[INST] ok <\|x"), (2, None, None, None)]

@@ -30,7 +30,7 @@ PATTERNS = {
     ),
 }
 BASE_KINDS = ("assign", "access", "hex")
-MOST_OWNERS = 2
+MOST_OWNERS, MOST_REPOSITORIES = 2, 4
 
 _SPANS = "array<struct<start:bigint,kind_no:int,end:bigint,value_hash:bigint>>"
 
@@ -100,8 +100,9 @@ def ownership(found: DataFrame) -> DataFrame:
     )
 
 
-def with_ownership(found: DataFrame, most_owners: int = MOST_OWNERS) -> DataFrame:
-    """The rows of ``found`` with each span marked ``live`` if at most ``most_owners`` owners hold its value.
+def with_ownership(found: DataFrame, most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
+    """The rows of ``found`` with each span marked ``live`` if at most ``most_owners`` owners hold its value, in at most
+    ``most_repositories`` repositories.
 
     ``found`` is read three times: write it first. Only rows with candidates are shuffled.
     """
@@ -113,7 +114,7 @@ def with_ownership(found: DataFrame, most_owners: int = MOST_OWNERS) -> DataFram
         "span.end",
         "repositories",
         "owners",
-        (F.col("owners") <= most_owners).alias("live"),
+        ((F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)).alias("live"),
     )
     marked = judged.groupBy("row_id", "doc_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
     none = F.array().cast(marked.schema["spans"].dataType)
