@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.jobs._io import publish
-from trendlake.llm import decontamination, licenses, near_duplicates, page_text, pieces, pseudo_likelihood, quality, secret_scan
+from trendlake.llm import decontamination, language, licenses, near_duplicates, page_text, pieces, pseudo_likelihood, quality, secret_scan
 from trendlake.session import new_run_dir
 
 PIECE_MODEL = "piece_bpe_32k.model"  # a file in the folder that TOKENIZER_DIR names
@@ -74,6 +74,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the language of its text, from dictionaries of marked documents outside the held-out fifth."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(documents.where(~held_out()))
+    return language.with_language(documents.drop("lang"), model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score", "reliable"
+    )
+
+
 def secret_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its credentials: counts by kind, their places, and how many look live.
 
