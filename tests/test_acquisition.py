@@ -46,7 +46,7 @@ def test_csv_files_convert_with_their_own_headers(spark, out_dir):
     }
     assert {r.source_file for r in spark.read.parquet(f"{out_dir}/out/failed").collect()} == {"a/long.csv", "a/empty.csv"}
     lines = spark.read.text(f"{out_dir}/out/lines")
-    assert {r.file for r in lines.collect()} == {"a/quoted.jsonl"} and len(lines.inputFiles()) == 1
+    assert {r.file for r in lines.collect()} == {"a/quoted.jsonl"} and len(lines.inputFiles()) == 2  # and an empty one
 
 
 def test_quoted_fields_keep_commas_quotes_and_line_breaks():
@@ -82,5 +82,20 @@ def test_nights_convert_each_file_once(spark, out_dir):
     acquisition.run_night(spark, files, second, f"{out_dir}/out")
     log = spark.read.parquet(f"{out_dir}/out/log")
     assert log.where("outcome = 'converted'").count() == 3
-    published = [r.source_file for r in spark.read.parquet(f"{out_dir}/out/published").collect()]
-    assert sorted(published) == ["x.csv", "y.csv"]
+    acquisition.publish_night(spark, files, second, f"{out_dir}/out")
+    published = spark.read.parquet(f"{out_dir}/out/published").collect()
+    assert sorted((r.file, r.published_on, r.converted, r.n_lines, bytes(r.content)) for r in published) == [
+        ("none.jsonl", second, True, 0, b""),
+        ("x.csv", first, False, 3, b"id\n1\n2\n"),
+        ("x.jsonl", first, True, 2, b'{"id": "1"}\n{"id": "2"}\n'),
+        ("y.csv", first, False, 2, b"id\n1,2\n"),
+        ("y.jsonl", second, True, 2, b'{"key":"k","value":1}\n{"key":"l","value":[2]}\n'),
+    ]
+
+
+def test_line_counts_match_the_numbered_lines(spark):
+    texts = ["", "\n", "a", "a\n", "a\n\nb", "\r", "\n\n"]
+    files = spark.createDataFrame([(text, bytearray(text.encode())) for text in texts], "source_file string, content binary")
+    numbered = {row.source_file: row["count"] for row in raw_files.file_lines(files).groupBy("source_file").count().collect()}
+    counted = files.select("source_file", acquisition.line_count(raw_files.file_text()).alias("n")).collect()
+    assert {row.source_file: row.n for row in counted} == {text: numbered.get(text, 0) for text in texts}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from trendlake.sources import documents, files, landing
+from trendlake.sources import documents, files, landing, split_files
 
 
 def _write(path: str, data: bytes) -> None:
@@ -22,10 +22,9 @@ def test_numbered_lines_feed_the_landing_readers(spark, out_dir):
                                  "median_2weeks": 0, "ccu": 1}}
     # Made-up landing file; the last line is deliberately truncated.
     _write(f"{root}/landing/d1/spy-a.jsonl", (json.dumps(spy) + "\r\n\n" + json.dumps(spy)[:30]).encode())
-    lines = files.numbered_lines(spark, root, relative_to=root)
-    got = sorted((r.source_file, r.line_no, r.line.endswith("\r")) for r in lines.collect())
-    assert got == [("landing/d1/spy-a.jsonl", 1, True), ("landing/d1/spy-a.jsonl", 2, False),
-                   ("landing/d1/spy-a.jsonl", 3, False)]
+    lines = split_files.numbered_lines(spark, root, relative_to=root)
+    got = sorted((r.line_no, r.line.endswith("\r")) for r in lines.where("source_file = 'landing/d1/spy-a.jsonl'").collect())
+    assert got == [(1, True), (2, False), (3, False)]
     assert [r.line_no for r in landing.spy_lines(lines).collect()] == [1]
 
 
@@ -70,29 +69,39 @@ def test_file_list_drives_the_ingest_listing(spark, out_dir):
     ]
 
 
-def test_csv_and_json_conversion_round_trips(spark, out_dir):
+def test_conversions_go_on_where_the_last_run_stopped(spark, out_dir):
     from trendlake.jobs import convert
 
-    src = f"{out_dir}/in"
-    # Made-up exports; of the first one, row v3 is deliberately too long and row v4 too short.
-    _write(f"{src}/videos.csv", b'video_id,title\nv1,"a, ""quoted"" title"\nv2,\xc3\xbcml\xc3\xa4ut\nv3,x,extra\nv4\n')
+    def lines(entries):
+        found = {}
+        for path in {row.output_path for row in entries}:
+            for row in spark.read.text(path).collect():
+                found.setdefault(row.file.rsplit("/", 1)[-1], []).append(json.loads(row.value))
+        return found
+
+    src, dst = f"{out_dir}/in", f"{out_dir}/out"
+    # Made-up exports; the last one has a row that is too long.
+    _write(f"{src}/videos.csv", b'video_id,title\nv1,"a, ""quoted"" title"\nv2,\xc3\xbcml\xc3\xa4ut\nv4\n')
     _write(f"{src}/more/games.csv", b"id,name,owners\n7,g,1\n")
-    _write(f"{src}/more/twice.csv", b"_corrupt_record,b\n1,2\n")  # a header that can't be converted
-    files = {r.source_file.rsplit("/", 1)[-1]: r for r in convert.csv_to_jsonl(spark, src, f"{out_dir}/csv_out").collect()}
-    videos = spark.read.schema("video_id string, title string").json(files["videos.csv"].output_path + "/rows")
-    assert sorted(tuple(r) for r in videos.collect()) == [("v1", 'a, "quoted" title'), ("v2", "ümläut"), ("v4", "")]
-    assert [r.raw for r in spark.read.parquet(files["videos.csv"].output_path + "/rejected").collect()] == ["v3,x,extra"]
-    assert spark.read.json(files["games.csv"].output_path + "/rows").first().asDict() == {"id": "7", "name": "g", "owners": "1"}
-    assert {name for name, r in files.items() if r.error} == {"twice.csv"}
-    _write(f"{src}/late.csv", b"id,name,owners\n8,h,2\n")
-    again = convert.csv_to_jsonl(spark, src, f"{out_dir}/csv_out").collect()
-    assert {r.source_file.rsplit("/", 1)[-1] for r in again} == {"late.csv", "twice.csv"}
+    _write(f"{src}/more/long.csv", b"a\n1,2\n")
+    first = convert.csv_to_jsonl(spark, src, dst).collect()
+    assert lines(first) == {
+        "videos.csv": [{"video_id": "v1", "title": 'a, "quoted" title'}, {"video_id": "v2", "title": "ümläut"}, {"video_id": "v4", "title": ""}],
+        "games.csv": [{"id": "7", "name": "g", "owners": "1"}],
+    }
+    assert sorted((r.source_file.rsplit("/", 1)[-1], r.n_rows, r.error is None) for r in first) == [
+        ("games.csv", 1, True), ("long.csv", None, False), ("videos.csv", 3, True)
+    ]
+    _write(f"{src}/late.csv", b"id\n8\n")
+    again = convert.csv_to_jsonl(spark, src, dst).collect()
+    assert {r.source_file.rsplit("/", 1)[-1] for r in again} == {"late.csv", "long.csv"}
 
     docs = f"{out_dir}/docs"
     _write(f"{docs}/ok.json", b'{"kind": "k", "items": [1, 2]}')
     # Made-up truncated document.
     _write(f"{docs}/broken.json", b'{"kind": ')
-    lines = convert.json_to_jsonl(spark, docs, f"{out_dir}/json_out")
-    assert sorted((r.key, json.loads(r.value)) for r in lines.collect()) == [("items", [1, 2]), ("kind", "k")]
-    rejected = spark.read.parquet(f"{out_dir}/json_out/rejected").collect()
-    assert [r.source_file.rsplit("/", 1)[-1] for r in rejected] == ["broken.json"]
+    found = convert.json_to_jsonl(spark, docs, f"{out_dir}/json_out").collect()
+    assert lines(found) == {"ok.json": [{"key": "kind", "value": "k"}, {"key": "items", "value": [1, 2]}]}
+    assert {r.source_file.rsplit("/", 1)[-1] for r in found if r.error} == {"broken.json"}
+    (docs_again,) = convert.json_to_jsonl(spark, docs, f"{out_dir}/json_out").collect()
+    assert docs_again.error

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.jobs._io import publish, run_dir
+from trendlake.sinks.files import write_empty_files
 from trendlake.sources import raw_files
 from trendlake.sources.tables import read_table
 
 CONVERTERS = {".csv": raw_files.convert_csv, ".json": raw_files.convert_json}  # in the order a night runs them
+PUBLISHED = "file string, published_on date, converted boolean, n_lines bigint, content binary"
 RUN_LOG = "run_on date, source_file string, outcome string, n_rows bigint, output string, lines_path string, error string"
 
 
@@ -27,10 +29,17 @@ def landing_numbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_lines(records: DataFrame, path: str) -> None:
-    """One JSON Lines file per source file, in a folder ``file=<output name>``."""
-    lines = records.where("record IS NOT NULL").withColumn("file", output_name())
-    lines = lines.repartition("file").sortWithinPartitions("file", "row_no")
+    """One JSON Lines file per converted file, in a folder ``file=<output name>``; it is empty if there are no records."""
+    named = records.where("error IS NULL").withColumn("file", output_name())
+    lines = named.where("record IS NOT NULL").repartition("file").sortWithinPartitions("file", "row_no")
     lines.select("file", "record").write.partitionBy("file").text(path)
+    write_empty_files(named.where("record IS NULL").select("file"), path)
+
+
+def line_count(text: Column) -> Column:
+    """The number of lines in ``text``; a last line needs no line feed."""
+    ends = F.length(text) - F.length(F.translate(text, "\n", ""))
+    return (ends + F.when((text == "") | text.endswith("\n"), 0).otherwise(1)).cast("bigint")
 
 
 def csv_tree_to_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,12 +55,10 @@ def csv_tree_to_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def run_night(spark: SparkSession, files: DataFrame, run_on: dt.date, dst: str) -> None:
-    """Convert the CSV and JSON files that have no output yet, and publish what is new.
+    """Convert the CSV and JSON files that have no output yet.
 
-    ``files`` are all raw files that have arrived. ``<dst>/log`` remembers each
-    file taken, and names it as converted only after its lines are written. A file
-    that failed is taken again by the next run. All files but raw JSON are copied
-    once to ``<dst>/published``; the converted lines are where the log says.
+    ``files`` are all raw files that have arrived. ``<dst>/log`` remembers each file taken, and names it as converted only
+    after its lines are written. A file that failed is taken again by the next run.
     """
     spark.createDataFrame([], RUN_LOG).write.mode("ignore").parquet(f"{dst}/log")
     for ending, convert in CONVERTERS.items():
@@ -75,18 +82,59 @@ def run_night(spark: SparkSession, files: DataFrame, run_on: dt.date, dst: str)
             F.lit(f"{run}/lines").alias("lines_path"),
             "error",
         ).write.mode("append").parquet(f"{dst}/log")
+
+
+def publish_night(spark: SparkSession, files: DataFrame, run_on: dt.date, dst: str) -> None:
+    """Add what later jobs read to the table ``<dst>/published``: arrived files but raw JSON, and all converted ones.
+
+    Run it after :func:`run_night`. A file's content is published as it arrived, that of a converted one has one record
+    per line. A name that is there already stays as it is, so a run that was stopped can be repeated.
+    """
     copies = f"{dst}/published"
-    shown = files.select("source_file", "content").where(~F.col("source_file").endswith(".json"))
-    shown.limit(0).write.mode("ignore").parquet(copies)
-    known = spark.read.schema(shown.schema).parquet(copies).select("source_file")
-    shown.join(known, "source_file", "left_anti").write.mode("append").parquet(copies)
+    spark.createDataFrame([], PUBLISHED).write.mode("ignore").parquet(copies)
+    known = spark.read.schema(PUBLISHED).parquet(copies).select("file")
+    text = raw_files.file_text()
+    arrived = files.where(~F.col("source_file").endswith(".json")).select(
+        F.col("source_file").alias("file"), F.lit(False).alias("converted"), line_count(text).alias("n_lines"), "content"
+    )
+    log = spark.read.schema(RUN_LOG).parquet(f"{dst}/log").where("outcome = 'converted'")
+    new = log.select("source_file", F.col("output").alias("file"), "lines_path").join(known, "file", "left_anti")
+    new = publish(spark, new, f"{dst}/runs/{uuid.uuid4().hex}/to_publish")
+    runs = [row.lines_path.removesuffix("/lines") for row in new.select("lines_path").distinct().collect()]
+    shown = arrived.join(known, "file", "left_anti")
+    if runs:
+        records = spark.read.parquet(*(f"{run}/records" for run in runs)).where("error IS NULL").join(new, "source_file")
+        lines = F.array_sort(F.collect_list(F.when(F.col("record").isNotNull(), F.struct("row_no", "record"))))
+        outputs = records.groupBy("file").agg(lines["record"].alias("lines")).select(
+            "file",
+            F.lit(True).alias("converted"),
+            F.size("lines").cast("bigint").alias("n_lines"),
+            F.array_join(F.transform("lines", lambda line: F.concat(line, F.lit("\n"))), "").cast("binary").alias("content"),
+        )
+        shown = outputs.unionByName(shown.join(outputs.select("file"), "file", "left_anti"))
+    shown.select("file", F.lit(run_on).alias("published_on"), "converted", "n_lines", "content").write.mode("append").parquet(copies)
+
+
+def _nights(files: DataFrame) -> list[tuple[dt.date, DataFrame]]:
+    """The dates on which files arrived, each with all files that had arrived by then."""
+    dates = files.select("arrived_on").distinct().orderBy("arrived_on").collect()
+    return [(night, files.where(F.col("arrived_on") <= F.lit(night))) for (night,) in dates]
+
+
+def publish_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convert and publish the raw files night by night; returns the published files."""
+    path = run_dir(spark, "published", out_dir)
+    for night, files in _nights(read_table(spark, tables_dir, "raw_files")):
+        run_night(spark, files, night, path)
+        publish_night(spark, files, night, path)
+    return spark.read.schema(PUBLISHED).parquet(f"{path}/published").drop("content")
 
 
 def acquisition_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One run per night on which files arrived, over all files that had arrived by then; returns the files taken."""
     path = run_dir(spark, "acquisition", out_dir)
-    files = read_table(spark, tables_dir, "raw_files")
-    for (night,) in files.select("arrived_on").distinct().orderBy("arrived_on").collect():
-        run_night(spark, files.where(F.col("arrived_on") <= F.lit(night)), night, path)
+    for night, files in _nights(read_table(spark, tables_dir, "raw_files")):
+        run_night(spark, files, night, path)
+        publish_night(spark, files, night, path)
     log = spark.read.schema(RUN_LOG).parquet(f"{path}/log")
     return log.select("run_on", "source_file", "outcome", "n_rows").distinct()

@@ -1,73 +1,53 @@
-"""File conversion jobs: raw CSV exports and whole JSON documents to JSON Lines.
+"""File conversion jobs: folders of CSV exports or JSON documents to JSON Lines.
 
-Both take a source path and a destination folder. Rows a reader cannot place (a CSV row with more fields than the
-header, a document that is not JSON) are written to a ``rejected`` folder beside
-the output instead of stopping the conversion.
+Files may be of any size. Each call converts what ``dst`` doesn't hold yet, so a job can run again after new files arrived or
+a run was stopped. Failing files are reported and tried again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.sinks.files import write_json_lines, write_table
-from trendlake.sources import documents, files
+from trendlake.jobs._io import publish
+from trendlake.sources import files, split_files
 
-
-CONVERSIONS = "source_file string, header string, output_path string, error string"
+CONVERSIONS = "source_file string, n_rows bigint, output_path string, error string"
 
 
 def csv_to_jsonl(spark: SparkSession, src: str, dst: str, glob: str = "*.csv") -> DataFrame:
-    """Convert the CSV exports under ``src`` that ``dst`` doesn't hold yet to JSON Lines of text values.
-
-    Files with the same header are converted together, to ``<output_path>/rows``;
-    rows with too many fields keep their raw text in ``<output_path>/rejected``.
-    Returns this run's files (``source_file, header, output_path, error``) and adds
-    them to ``<dst>/conversions``. Files with an ``error`` are tried again by the next run.
-    """
-    log = f"{dst}/conversions"
-    spark.createDataFrame([], CONVERSIONS).write.mode("ignore").parquet(log)
-    done = spark.read.schema(CONVERSIONS).parquet(log).where("error IS NULL")
-    headers = files.csv_headers(spark, src, glob).join(done.select("source_file"), "source_file", "left_anti")
-    run = f"{dst}/runs/{uuid.uuid4().hex}"
-    write_table(headers, f"{run}/headers")
-    headers = spark.read.parquet(f"{run}/headers")
-    outcomes = []
-    # One Spark read per distinct header; a read needs the list of its files.
-    for number, (header,) in enumerate(headers.select("header").distinct().collect()):
-        out, error = f"{run}/{number}", None
-        paths = [row.source_file for row in headers.where(F.col("header") == header).select("source_file").collect()]
-        try:
-            _convert_csv(spark, paths, out)
-        except PySparkException as failure:
-            error = str(failure)
-        outcomes.append((header, out, error))
-    made = spark.createDataFrame(outcomes, "header string, output_path string, error string")
-    write_table(headers.join(made, "header").select("source_file", "header", "output_path", "error"), f"{run}/conversions")
-    converted = spark.read.parquet(f"{run}/conversions")
-    converted.write.mode("append").parquet(log)
-    return converted
+    """Convert CSV files, each with its own header, to JSON objects of text; see :func:`split_files.csv_records`."""
+    return _convert(spark, src, dst, glob, split_files.csv_records)
 
 
-def _convert_csv(spark: SparkSession, paths: list[str], out: str) -> None:
-    """Convert files of one header: parse them once into a table, then split accepted and rejected rows from it."""
-    write_table(files.csv_as_text(spark, paths, with_source=True), f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
-    write_json_lines(parsed.where("_corrupt_record IS NULL").drop("_corrupt_record", "source_file"), f"{out}/rows")
-    rejected = parsed.where("_corrupt_record IS NOT NULL")
-    write_table(rejected.select("source_file", F.col("_corrupt_record").alias("raw")), f"{out}/rejected")
+def json_to_jsonl(spark: SparkSession, src: str, dst: str, glob: str = "*.json") -> DataFrame:
+    """Convert JSON documents to one ``key`` and ``value`` per member or element; see :func:`split_files.json_records`."""
+    return _convert(spark, src, dst, glob, split_files.json_records)
 
 
-def json_to_jsonl(spark: SparkSession, src: str, dst: str, glob: str = "*.json") -> DataFrame:
-    """Split every JSON document under ``src`` into ``source_file, key, value`` lines.
+def _convert(spark: SparkSession, src: str, dst: str, glob: str, read: Callable[..., DataFrame]) -> DataFrame:
+    """Convert the files of ``src`` that aren't in the log of ``dst``; returns this run's entries of it.
 
-    Objects give one line per top-level member, arrays one line per element
-    (key NULL). Documents that do not parse are listed in ``<dst>/rejected``.
+    The lines of a file are in ``<output_path>/file=<its name>``, in order over one or more parts. It counts as
+    converted once all lines are written.
     """
-    docs = files.json_documents(spark, src, glob)
-    write_json_lines(documents.documents_to_rows(docs), f"{dst}/rows")
-    write_table(documents.failed_documents(docs), f"{dst}/rejected")
-    return spark.read.schema("source_file string, key string, value string").json(f"{dst}/rows")
+    log = f"{dst}/conversions"
+    spark.createDataFrame([], CONVERSIONS).write.mode("ignore").parquet(log)
+    done = spark.read.schema(CONVERSIONS).parquet(log).where("error IS NULL").select("source_file")
+    names = files.file_list(spark, src, glob).select("source_file").join(done, "source_file", "left_anti")
+    paths = [row.source_file for row in names.toLocalIterator()]
+    if not paths:
+        return spark.createDataFrame([], CONVERSIONS)
+    run = f"{dst}/runs/{uuid.uuid4().hex}"
+    records = publish(spark, read(spark, paths, glob, out_dir=f"{run}/work"), f"{run}/records")
+    lines = records.where("record IS NOT NULL").repartitionByRange("source_file", "row_no")
+    lines = lines.sortWithinPartitions("source_file", "row_no").withColumnRenamed("source_file", "file")
+    lines.select("file", "record").write.partitionBy("file").text(f"{run}/lines")
+    outcomes = records.groupBy("source_file").agg(F.max("row_no").alias("n_rows"), F.max("error").alias("error"))
+    n_rows = F.when(F.col("error").isNull(), F.col("n_rows")).alias("n_rows")
+    entries = publish(spark, outcomes.select("source_file", n_rows, F.lit(f"{run}/lines").alias("output_path"), "error"), f"{run}/conversions")
+    entries.write.mode("append").parquet(log)
+    return entries

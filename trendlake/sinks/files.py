@@ -59,3 +59,12 @@ def write_csv(df: DataFrame, path: str, header: bool) -> None:
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per line (UTF-8, non-ASCII text unescaped)."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+
+def write_empty_files(names: DataFrame, path: str) -> None:
+    """An empty text file in a folder ``file=<name>`` below ``path`` for each of ``names``; Spark's writer makes none without rows."""
+    jvm, conf = names.sparkSession._jvm, names.sparkSession._jsc.hadoopConfiguration()
+    escape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for (name,) in names.toLocalIterator():
+        file = jvm.org.apache.hadoop.fs.Path(f"{path}/file={escape(name)}/part-00000.txt")
+        file.getFileSystem(conf).create(file, True).close()

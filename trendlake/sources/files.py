@@ -2,18 +2,17 @@
 
 These readers give the tables the plans start from:
 
-* :func:`numbered_lines` -> ``source_file, line_no, line`` (the landing-line table);
 * :func:`json_documents` -> ``source_file, document`` (the category documents table);
-* :func:`csv_as_text` -> every CSV column as text, as the converters saw it.
+* :func:`csv_as_text` -> every CSV column as text, as the converters saw it;
+* :func:`file_list` -> names, sizes and times, without reading the contents.
 
-Whole-file readers (numbered lines, documents) keep one file in one task: line
-numbers need a file's lines in order, and a JSON document is only valid whole.
-Files are the unit producers write, and many files spread over many tasks.
+A document stays in one task here. :mod:`trendlake.sources.split_files` reads lines, CSV records and JSON members of
+files that are too large for that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,13 +23,12 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
 
 
-def _files(spark: SparkSession, root: str, glob: str, whole: bool) -> DataFrame:
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .text(root, wholetext=whole)
-        .select(F.col("_metadata.file_path").alias("source_file"), "value", "_metadata")
-    )
+def file_name(spark: SparkSession, path: Column, relative_to: str | None) -> Column:
+    """``path`` without the folder ``relative_to``, if it lies in it."""
+    if not relative_to:
+        return path
+    prefix = _qualified(spark, relative_to).rstrip("/") + "/"
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
 def lines_of(files: DataFrame) -> DataFrame:
@@ -40,44 +38,21 @@ def lines_of(files: DataFrame) -> DataFrame:
     return lines.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def numbered_lines(spark: SparkSession, root: str, glob: str = "*", relative_to: str | None = None) -> DataFrame:
-    """``source_file, line_no, line`` for every line of every matching file under ``root``.
-
-    Lines are split on ``\\n`` only, so a trailing ``\\r`` stays on its line, and
-    a final newline does not add an empty line. ``relative_to`` strips a folder
-    prefix from ``source_file``.
-    """
-    lines = lines_of(_files(spark, root, glob, whole=True))
-    source = F.col("source_file")
-    if relative_to:
-        prefix = _qualified(spark, relative_to).rstrip("/") + "/"
-        source = F.when(source.startswith(prefix), F.substring(source, len(prefix) + 1, 1 << 30)).otherwise(source)
-    return lines.select(source.alias("source_file"), "line_no", "line")
-
-
 def json_documents(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """``source_file, document``: each matching file's whole text."""
-    return _files(spark, root, glob, whole=True).select("source_file", F.col("value").alias("document"))
-
-
-def csv_headers(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """``source_file, header``: the first line of each matching file under ``root``; empty files are left out."""
-    lines = _files(spark, root, glob, whole=False).where(F.col("_metadata.file_block_start") == 0)
-    # A file's first block is read in order by one task, so the first row of its group is the file's first line.
-    return lines.groupBy("source_file").agg(F.first("value").alias("header"))
+    texts = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root, wholetext=True)
+    return texts.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("document"))
 
 
-def csv_as_text(spark: SparkSession, path: str | list[str], with_source: bool = False) -> DataFrame:
+def csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """CSV exports with the same header as column names and every value as text.
 
     Quoted fields may span lines and quotes are doubled inside them. An empty
     or missing field becomes ``''`` and NUL characters are removed, so the rows
     convert to JSON Lines with every value as text. A row with more fields than
     the header is reported in ``_corrupt_record`` instead of being cut silently.
-    ``with_source`` adds the ``source_file`` of each row first.
     """
-    first = path if isinstance(path, str) else path[0]
-    header = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(first).columns
+    header = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path).columns
     schema = ", ".join(f"`{c}` string" for c in header) + ", _corrupt_record string"
     df = (
         spark.read.option("header", "true")
@@ -88,12 +63,10 @@ def csv_as_text(spark: SparkSession, path: str | list[str], with_source: bool =
         .schema(schema)
         .csv(path)
     )
-    source = [F.col("_metadata.file_path").alias("source_file")] if with_source else []
     # Spark reports rows with too few fields as well; those are complete once the missing ones are empty.
     unquoted = F.regexp_replace("_corrupt_record", r'"[^"]*"', "")
     too_long = F.size(F.split(unquoted, ",")) > len(header)
     return df.select(
-        *source,
         *[F.regexp_replace(F.coalesce(F.col(f"`{c}`"), F.lit("")), r"\x00", "").alias(c) for c in header],
         F.when(too_long, F.col("_corrupt_record")).alias("_corrupt_record"),
     )
@@ -108,8 +81,4 @@ def file_list(spark: SparkSession, root: str, glob: str = "*", relative_to: str
         .load(root)
         .select("path", F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
     )
-    source = F.col("path")
-    if relative_to:
-        prefix = _qualified(spark, relative_to).rstrip("/") + "/"
-        source = F.when(source.startswith(prefix), F.substring(source, len(prefix) + 1, 1 << 30)).otherwise(source)
-    return listing.select(source.alias("source_file"), "size", "modified")
+    return listing.select(file_name(spark, F.col("path"), relative_to).alias("source_file"), "size", "modified")

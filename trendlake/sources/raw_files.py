@@ -18,13 +18,14 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.json_shapes import complete_json
 from trendlake.sources.files import lines_of
 
 RECORDS = "source_file string, row_no bigint, record string, error string"
+NO_HEADER, TOO_LONG, NOT_SPLIT = "no header", "a record is longer than the header", "not one JSON object or array"
 _BATCH_ROWS = 5_000
 
 
@@ -37,20 +38,29 @@ def file_lines(files: DataFrame) -> DataFrame:
     return lines_of(files.select("source_file", file_text().alias("value")))
 
 
+def text_record(header: list[str], fields: list[str]) -> str:
+    """A CSV record as a JSON object of text; missing fields are empty."""
+    return json.dumps(dict(zip(header, fields + [""] * (len(header) - len(fields)), strict=True)), ensure_ascii=False)
+
+
+def json_record() -> Column:
+    """A member as a JSON object with its ``key`` and ``value``."""
+    return F.to_json(F.struct("key", "value"), {"ignoreNullFields": "false"})
+
+
 def csv_records(content: bytes) -> Iterator[str]:
     """The records of a CSV file as JSON objects of text; raises ValueError before the first if one is too long."""
     text = content.decode("utf-8", "replace").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
     csv.field_size_limit(sys.maxsize)
     header = next(csv.reader(io.StringIO(text)), [])
     if not header:
-        raise ValueError("no header")
+        raise ValueError(NO_HEADER)
     if any(len(record) > len(header) for record in csv.reader(io.StringIO(text))):
-        raise ValueError("a record is longer than the header")
+        raise ValueError(TOO_LONG)
     records = csv.reader(io.StringIO(text))
     next(records)
     for record in records:
-        fields = record + [""] * (len(header) - len(record))
-        yield json.dumps(dict(zip(header, fields, strict=True)), ensure_ascii=False)
+        yield text_record(header, record)
 
 
 def _csv_rows(name: str, content: bytes | None) -> Iterator[tuple]:
@@ -84,10 +94,9 @@ def convert_json(files: DataFrame) -> DataFrame:
     tvf = files.sparkSession.tvf
     members = parsed.lateralJoin(tvf.variant_explode_outer(F.col("document").outer()))
     splits = F.coalesce(F.schema_of_variant("document").rlike("^(OBJECT|ARRAY)"), F.lit(False))
-    record = F.to_json(F.struct("key", "value"), {"ignoreNullFields": "false"})
     return members.select(
         "source_file",
         F.coalesce(F.col("pos") + 1, F.lit(0)).cast("bigint").alias("row_no"),
-        F.when(F.col("pos").isNotNull(), record).alias("record"),
-        F.when(~splits, F.lit("not one JSON object or array")).alias("error"),
+        F.when(F.col("pos").isNotNull(), json_record()).alias("record"),
+        F.when(~splits, F.lit(NOT_SPLIT)).alias("error"),
     )
