@@ -142,3 +142,20 @@ def test_typed_records_drop_or_fail(spark):
     assert got == [(1, 10, None), (3, 10, None)]
     with pytest.raises((CapturedException, PySparkException)):
         landing.typed_records(spy_file, fields, on_bad="fail").collect()
+
+
+def test_unknown_shapes(spark):
+    # Made-up landing lines, damaged ones included.
+    lines = ['{"a": 1, "b": [1, 2.5]}', '{"b":[7],"a":-1e9}\r', '{"a": "1", "b": []}', "<html>", '{"a": 1', "\ufeff{}", "[NaN]", "\r", "", " {} ", "9" * 5000, "null", "true"]
+    rows = [(f"landing/d/mixed-{i % 3}.jsonl", i, line) for i, line in enumerate(lines, 1)]
+    found = landing.unknown_shapes(spark.createDataFrame(rows, "source_file string, line_no bigint, line string").repartition(4))
+    name = "landing/d/mixed-{}.jsonl".format
+    assert sorted(tuple(r) for r in found.collect()) == sorted([
+        (name(1), 1, lines[0], 2, 2),
+        (name(0), 3, lines[2], 1, 1),
+        (name(0), 6, lines[5], 4, 3),
+        (name(1), 10, " {} ", 1, 1),
+        (name(2), 11, lines[10], 1, 1),
+        (name(0), 12, "null", 1, 1),
+        (name(1), 13, "true", 1, 1),
+    ])

@@ -73,3 +73,27 @@ def test_country_correlations_match_direct_computation(spark, rows):
             assert (value is None) == (want is None)
             if want is not None:
                 assert abs(value - want) < 1e-9
+
+
+def test_refreshing_rewrites_only_changed_dates(spark, data_root, out_dir):
+    from pathlib import Path
+
+    from trendlake.jobs import panel
+
+    folder = f"{data_root}/sf0.001"
+    changed = panel.panel_refresh(spark, folder, out_dir)
+    dates = {str(row.date) for row in changed.collect()}
+    before, after = spark.read.parquet(f"{out_dir}/before/panel"), spark.read.parquet(f"{out_dir}/panel")
+    players = spark.read.parquet(f"{out_dir}/player_stats")
+    whole = before.drop("mostPopular", "averageGamersCount", "total").join(players, "date", "left").select(*before.columns)
+    after = after.select(*before.columns)
+    assert dates and after.exceptAll(whole).isEmpty() and whole.exceptAll(after).isEmpty()
+
+    def parts():
+        return {path: path.stat().st_mtime_ns for path in Path(f"{out_dir}/panel").glob("date=*/*.parquet")}
+
+    written = parts()
+    first_write = max(time for path, time in written.items() if path.parent.name[5:] not in dates)
+    assert {path.parent.name[5:] for path, time in written.items() if time > first_write} == dates
+    assert panel.refresh_players(spark, f"{out_dir}/panel", players, f"{out_dir}/again").isEmpty()
+    assert parts() == written

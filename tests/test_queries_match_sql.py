@@ -83,6 +83,10 @@ CASES = [
     (trends.video_trending_runs, trends_sql.VIDEO_TRENDING_RUNS_SQL),
     (trends.tag_epidemic_correlation, trends_sql.TAG_EPIDEMIC_CORRELATION_SQL),
     (trends.game_video_mentions, trends_sql.GAME_VIDEO_MENTIONS_SQL),
+    (trends.video_versions, trends_sql.VIDEO_VERSIONS_SQL),
+    (trends.game_epidemic_lags, trends_sql.GAME_EPIDEMIC_LAGS_SQL),
+    (playcounts.game_dropout_report, playcounts_sql.GAME_DROPOUTS_SQL),
+    (panel.panel_refresh, panel_sql.PANEL_REFRESH_SQL),
 ]
 
 

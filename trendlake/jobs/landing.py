@@ -108,3 +108,8 @@ def steam_combine_from_landing(spark: SparkSession, tables_dir: str, out_dir: st
     games = publish(spark, steam.combine(spy, store), f"{path}/games")
     write_keyed_lines(keyed_json(games, "game_id", steam.GAME_COLUMNS), f"{path}/keyed")
     return games
+
+
+def unknown_record_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shape of landing record that no schema decodes, with its counts and first line: how changed sources get noticed."""
+    return landing.unknown_shapes(landing.typed_table(landing.routed(_lines(spark, tables_dir)), landing.JUNK))

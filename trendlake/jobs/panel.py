@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.jobs._io import calendar_days, categories, publish, run_dir
 from trendlake.plans import covid, playcounts, youtube
-from trendlake.plans.panel import country_correlations
+from trendlake.plans.panel import changed_player_days, country_correlations, with_players
 from trendlake.plans.panel import daily_panel as _panel
 from trendlake.sources import responses
 from trendlake.sources.tables import read_table
@@ -35,3 +35,29 @@ def panel_country_correlations(spark: SparkSession, tables_dir: str, out_dir: st
     values a reader of the panel sees.
     """
     return country_correlations(daily_panel(spark, tables_dir, out_dir))
+
+
+def refresh_players(spark: SparkSession, panel_path: str, player_stats: DataFrame, work_dir: str) -> DataFrame:
+    """Bring the panel at ``panel_path``, kept in one folder per date, up to date with ``player_stats``.
+
+    Only the dates whose values change are rewritten. Returns them with their new and old values. The new rows are written to
+    ``work_dir`` first, so a run that stops half way can be repeated: dates that are done already don't differ any more.
+    """
+    panel = spark.read.parquet(panel_path)
+    changed = publish(spark, changed_player_days(panel, player_stats), f"{work_dir}/changed")
+    rows = publish(spark, with_players(panel, changed), f"{work_dir}/rows")
+    dates = rows.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dates.partitionBy("date").parquet(panel_path)
+    return changed
+
+
+def panel_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the daily panel, then bring it up to date with the replies of a later chart run; returns the dates rewritten."""
+    path = run_dir(spark, "panel_refresh", out_dir)
+    before = daily_panel(spark, tables_dir, f"{path}/before")
+    before.repartition("date").write.partitionBy("date").parquet(f"{path}/panel")
+    earlier = read_table(spark, tables_dir, "chart_responses")
+    replies = earlier.unionByName(read_table(spark, tables_dir, "chart_request_log").select(*earlier.columns))
+    stats = playcounts.daily_stats(responses.histories(replies), calendar_days(spark, tables_dir))
+    players = publish(spark, stats, f"{path}/player_stats")
+    return refresh_players(spark, f"{path}/panel", players, f"{path}/refresh")

@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the daily panel returns, used to test it."""
 
 from trendlake.jobs.covid_sql import SPREAD_SQL
-from trendlake.jobs.playcounts_sql import MONTH_LAST_DAILY_STATS_SQL
+from trendlake.jobs.playcounts_sql import DAILY_STATS_AFTER_LATER_RUN_SQL, MONTH_LAST_DAILY_STATS_SQL
 from trendlake.jobs.youtube_sql import VIDEO_DAILY_TOTALS_SQL
 
 DAILY_PANEL_SQL = f"""
@@ -29,3 +29,10 @@ SELECT country,
 FROM ({DAILY_PANEL_SQL})
 GROUP BY country
 """
+
+PANEL_REFRESH_SQL = f"""
+WITH d AS (SELECT date, count(*) AS n_rows FROM ({SPREAD_SQL}) GROUP BY 1)
+SELECT d.date, n.mostPopular, n.averageGamersCount, n.total, o.mostPopular, o.averageGamersCount, o.total, n_rows
+FROM d LEFT JOIN ({DAILY_STATS_AFTER_LATER_RUN_SQL}) n ON n.date = d.date LEFT JOIN ({MONTH_LAST_DAILY_STATS_SQL}) o ON o.date = d.date
+WHERE (n.mostPopular, n.averageGamersCount, n.total) IS DISTINCT FROM (o.mostPopular, o.averageGamersCount, o.total)
+"""

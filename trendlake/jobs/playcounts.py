@@ -150,3 +150,15 @@ def steam_fetch_live(
 def game_monthly_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per game and month of its latest stored history: samples, lowest, mean, peak with its day, and last count."""
     return playcounts.monthly_summary(_samples(spark, tables_dir))
+
+
+def game_dropout_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each game of either catalog, the step at which it drops out of the daily player statistics, or that it counts."""
+    path = run_dir(spark, "game_dropouts", out_dir)
+    spy = unwrap_spy(read_table(spark, tables_dir, "spy_catalog"))
+    store = unwrap_store(read_table(spark, tables_dir, "store_catalog"))
+    games = publish(spark, steam.combine(spy, store), f"{path}/games")
+    chosen = publish(spark, steam.take_first(steam.choose(games)), f"{path}/chosen")
+    outcomes = playcounts.request_outcomes(chosen, _responses(spark, tables_dir), calendar_days(spark, tables_dir))
+    steps = publish(spark, outcomes, f"{path}/requests")
+    return steam.dropouts(spy, store, games, chosen, steps)

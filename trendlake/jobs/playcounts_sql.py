@@ -6,7 +6,8 @@ used on Spark.
 """
 
 from trendlake.jobs.covid_sql import CALENDAR_SQL
-from trendlake.jobs.steam_sql import FIRST_TWENTY_GAMES_SQL
+from trendlake.jobs.steam_sql import FIRST_TWENTY_GAMES_SQL, GAMES_SQL, MANY_OWNERS_SQL, ONE_SPY_ROW_PER_ID_SQL, RELEASED_BEFORE_2020_SQL
+from trendlake.jobs.steam_sql import SPY_ROWS_SQL, STORE_ROWS_SQL, UNMATCHED_IDS_SQL, WELL_REVIEWED_SQL
 
 
 def _latest(responses: str) -> str:
@@ -124,3 +125,26 @@ SELECT game_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS n_
 FROM ({SAMPLES_SQL})
 GROUP BY 1, 2
 """
+
+GAME_DROPOUTS_SQL = f"""
+WITH ids AS (SELECT appid AS game_id FROM ({SPY_ROWS_SQL}) UNION SELECT steam_appid FROM ({STORE_ROWS_SQL}))
+SELECT game_id, n.name, CASE
+  WHEN u.missing_side = 'spy' THEN 'no_statistics'
+  WHEN u.missing_side = 'store' THEN 'no_store_record'
+  WHEN game_id NOT IN (SELECT game_id FROM ({GAMES_SQL})) THEN 'no_release_date'
+  WHEN game_id NOT IN (SELECT game_id FROM ({RELEASED_BEFORE_2020_SQL})) THEN 'too_recent'
+  WHEN game_id NOT IN (SELECT game_id FROM ({WELL_REVIEWED_SQL})) THEN 'poorly_reviewed'
+  WHEN game_id IN (SELECT game_id FROM ({GAMES_SQL}) WHERE ccu <= 5000) THEN 'few_players'
+  WHEN game_id NOT IN (SELECT game_id FROM ({MANY_OWNERS_SQL})) THEN 'few_owners'
+  WHEN game_id NOT IN (SELECT game_id FROM ({FIRST_TWENTY_GAMES_SQL})) THEN 'not_taken'
+  WHEN game_id NOT IN (SELECT game_id FROM chart_responses) THEN 'not_requested'
+  WHEN game_id IN (SELECT game_id FROM ({TRANSPORT_ERRORS_SQL})) THEN 'request_failed'
+  WHEN game_id NOT IN (SELECT game_id FROM ({FILL_MONTH_LAST_SQL})) THEN 'no_history'
+  WHEN game_id NOT IN (SELECT game_id FROM ({MONTH_LAST_ON_CALENDAR_SQL})) THEN 'outside_calendar'
+  ELSE 'counted' END AS outcome
+FROM ids LEFT JOIN ({UNMATCHED_IDS_SQL}) u USING (game_id)
+LEFT JOIN (SELECT appid AS game_id, name FROM ({ONE_SPY_ROW_PER_ID_SQL})) n USING (game_id)
+"""
+
+_WITH_LATER_RUN = f"{_ALL} UNION ALL BY NAME SELECT game_id, requested_at, status, body, error FROM chart_request_log"
+DAILY_STATS_AFTER_LATER_RUN_SQL = _leaders(_in_calendar(_fill(_samples(_WITH_LATER_RUN), observed_first=False)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.jobs import covid, playcounts
-from trendlake.jobs._io import publish
+from trendlake.jobs._io import publish, run_dir
 from trendlake.plans import steam, trends
 from trendlake.session import new_run_dir
 from trendlake.sources.envelopes import unwrap_spy, unwrap_store
@@ -31,3 +31,14 @@ def game_video_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     phrases = publish(spark, trends.name_phrases(games), new_run_dir(spark, "game_names"))
     videos = read_table(spark, tables_dir, "video_trending")
     return trends.game_mentions(videos, phrases, playcounts.fill_observed_first(spark, tables_dir))
+
+
+def video_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the version history of all trending videos: each period in which a video's descriptive data stayed the same."""
+    path = run_dir(spark, "video_versions", out_dir)
+    return publish(spark, trends.version_history(read_table(spark, tables_dir, "video_trending")), f"{path}/versions")
+
+
+def game_epidemic_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game, how closely its daily players follow the epidemic of the same day and of up to 28 days before."""
+    return trends.epidemic_lags(playcounts.fill_observed_first(spark, tables_dir), covid.covid_dedupe_country_day(spark, tables_dir))

@@ -3,7 +3,8 @@
 from trendlake.jobs.covid_sql import ONE_ROW_PER_COUNTRY_DAY_SQL
 from trendlake.jobs.playcounts_sql import FILL_OBSERVED_FIRST_SQL
 from trendlake.jobs.steam_sql import GAMES_SQL
-from trendlake.jobs.youtube_sql import WRITTEN_DAY, int_or
+from trendlake.jobs.youtube_sql import ONE_ROW_PER_VIDEO_DAY_SQL, WRITTEN_DAY, int_or
+from trendlake.plans.youtube import VIDEO_RAW_COLUMNS
 
 _ROWS = f"""
 SELECT *, {WRITTEN_DAY} AS date, {int_or('view_count', 0)} AS views FROM video_trending WHERE {WRITTEN_DAY} IS NOT NULL
@@ -48,3 +49,23 @@ WITH g AS (SELECT game_id, {_padded('name')} AS name FROM ({GAMES_SQL})),
      s AS (SELECT game_id, date, count(*) AS n_videos, CAST(sum(views) AS BIGINT) AS views FROM m GROUP BY 1, 2)
 SELECT s.*, f.player_count FROM s LEFT JOIN ({FILL_OBSERVED_FIRST_SQL}) f USING (game_id, date)
 """
+
+_DESCRIBED = [c for c in VIDEO_RAW_COLUMNS if c not in ("video_id", "trending_date", "view_count", "likes", "dislikes", "comment_count")]
+
+VIDEO_VERSIONS_SQL = f"""
+WITH d AS (SELECT *, {WRITTEN_DAY} AS date FROM ({ONE_ROW_PER_VIDEO_DAY_SQL}) WHERE {WRITTEN_DAY} IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY video_id, {WRITTEN_DAY} ORDER BY trending_date) = 1),
+     n AS (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY date)
+                     - row_number() OVER (PARTITION BY video_id, {", ".join(_DESCRIBED)} ORDER BY date) AS version FROM d)
+SELECT video_id, min(date) AS first_day, max(date) AS last_day, count(*) AS n_days, {", ".join(_DESCRIBED)}
+FROM n GROUP BY video_id, version, {", ".join(_DESCRIBED)}
+"""
+
+GAME_EPIDEMIC_LAGS_SQL = f"""
+WITH c AS (SELECT date, avg(new_cases_per_million) AS x FROM ({ONE_ROW_PER_COUNTRY_DAY_SQL}) GROUP BY 1),
+     l AS (SELECT CAST(range AS INTEGER) AS lag_days FROM range(29)),
+     p AS (SELECT game_id, lag_days, x, CAST(player_count AS DOUBLE) AS y
+           FROM ({FILL_OBSERVED_FIRST_SQL}) f CROSS JOIN l JOIN c ON c.date = f.date - lag_days)
+SELECT game_id, lag_days, count(*) AS n_days, CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlation
+FROM p GROUP BY 1, 2
+"""

@@ -48,3 +48,20 @@ def country_correlations(panel: DataFrame) -> DataFrame:
         both("video_views").alias("video_days"),
         _pearson("new_cases", "video_views").alias("views_corr"),
     )
+
+
+PLAYER_COLUMNS = ("mostPopular", "averageGamersCount", "total")
+
+
+def changed_player_days(panel: DataFrame, player_stats: DataFrame) -> DataFrame:
+    """The dates of ``panel`` whose player statistics differ from ``player_stats``: new and ``old_`` values, and the rows of the date."""
+    old = panel.groupBy("date").agg(*(F.first(c).alias(f"old_{c}") for c in PLAYER_COLUMNS), F.count(F.lit(1)).alias("n_rows"))
+    both = old.join(player_stats.select("date", *PLAYER_COLUMNS), "date", "left")
+    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in PLAYER_COLUMNS]
+    return both.where(~(same[0] & same[1] & same[2])).select("date", *PLAYER_COLUMNS, *(f"old_{c}" for c in PLAYER_COLUMNS), "n_rows")
+
+
+def with_players(panel: DataFrame, player_stats: DataFrame) -> DataFrame:
+    """The panel rows of the dates in ``player_stats``, with the player statistics given there."""
+    kept = panel.drop(*PLAYER_COLUMNS).join(player_stats.select("date", *PLAYER_COLUMNS), "date")
+    return kept.select(*panel.columns)

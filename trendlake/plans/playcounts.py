@@ -80,3 +80,21 @@ def monthly_summary(samples: DataFrame) -> DataFrame:
         F.max_by("date", F.struct("player_count", -F.col("pos"))).alias("peak_date"),
         F.max_by("player_count", "pos").alias("last_players"),
     )
+
+
+def request_outcomes(games: DataFrame, responses: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What became of the charts of ``games``: not requested, failed, empty, without a calendar day, or counted."""
+    latest = resp.latest_per_game(responses.join(F.broadcast(games.select("game_id")), "game_id", "left_semi"))
+    filled = fill_month_last(flatten(resp.decode(latest).select("game_id", "playcounts")))
+    known = filled.select("game_id").distinct().withColumn("known", F.lit(True))
+    counted = in_calendar(filled, "date", calendar).select("game_id").distinct().withColumn("counted", F.lit(True))
+    requests = latest.select("game_id", F.col("error").isNotNull().alias("failed"))
+    steps = games.select("game_id").join(requests, "game_id", "left").join(known, "game_id", "left").join(counted, "game_id", "left")
+    outcome = (
+        F.when(F.col("failed").isNull(), "not_requested")
+        .when(F.col("failed"), "request_failed")
+        .when(F.col("known").isNull(), "no_history")
+        .when(F.col("counted").isNull(), "outside_calendar")
+        .otherwise("counted")
+    )
+    return steps.select("game_id", outcome.alias("outcome"))

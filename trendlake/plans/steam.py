@@ -134,3 +134,31 @@ def top_by_ccu(games: DataFrame, n: int = TAKE_N) -> DataFrame:
     order = [F.col("ccu").desc(), F.col("game_id").asc()]
     top = games.orderBy(*order).limit(n).select("game_id", "name", "ccu")
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def dropouts(spy: DataFrame, store: DataFrame, games: DataFrame, chosen: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each game of either catalog, why it isn't in the daily player statistics, or ``counted``.
+
+    ``games`` are the combined catalogs, ``chosen`` the games to request (a bounded number), and ``steps`` tells of each chosen
+    game what became of it (``game_id``, ``outcome``).
+    """
+    names = dedupe_spy(spy).select(F.col("appid").alias("game_id"), "name", F.lit(True).alias("in_spy"))
+    stored = store.select(F.col("steam_appid").alias("game_id")).distinct().withColumn("in_store", F.lit(True))
+    cutoff = F.make_date(F.lit(RELEASED_BEFORE_YEAR), F.lit(1), F.lit(1))
+    unselected = (
+        F.when(F.col("release_date") >= cutoff, "too_recent")
+        .when(~_well_reviewed(MIN_POSITIVE, MIN_POSITIVE_SHARE), "poorly_reviewed")
+        .when(F.col("ccu") <= MIN_CCU, "few_players")
+        .when(~F.coalesce(owners_lower_bound("owners") > MIN_OWNERS, F.lit(False)), "few_owners")
+        .otherwise("not_taken")
+    )
+    combined = games.select("game_id", unselected.alias("unselected"))
+    outcome = (
+        F.when(F.col("in_spy").isNull(), "no_statistics")
+        .when(F.col("in_store").isNull(), "no_store_record")
+        .when(F.col("unselected").isNull(), "no_release_date")
+        .otherwise(F.coalesce("outcome", "unselected"))
+    )
+    later = F.broadcast(chosen.select("game_id").join(steps, "game_id"))
+    joined = names.join(stored, "game_id", "full").join(combined, "game_id", "left").join(later, "game_id", "left")
+    return joined.select("game_id", "name", outcome.alias("outcome"))

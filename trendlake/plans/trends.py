@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import written_day
 from trendlake.functions.numbers import integer_or_default
+from trendlake.operators.dedupe import ascending_nulls_first, first_per_key
+from trendlake.plans.youtube import VIDEO_RAW_COLUMNS
 
+COUNTS = ("view_count", "likes", "dislikes", "comment_count")
 _WORD = r"([\p{L}\p{N}]+)"
 
 
@@ -104,3 +107,40 @@ def game_mentions(videos: DataFrame, phrases: DataFrame, daily_players: DataFram
     return totals.join(daily_players, ["game_id", "date"], "left").select(
         "game_id", "date", "n_videos", "views", "player_count"
     )
+
+
+def version_history(videos: DataFrame) -> DataFrame:
+    """Per video, each period in which its descriptive data stayed the same on all days it trended.
+
+    Data that return after a change start a new version; days on which a video doesn't trend end none. Of several rows
+    of a day, the one with the smallest ``trending_date`` counts, then the first by the other columns. A video's window
+    holds one row per day.
+    """
+    described = [name for name in VIDEO_RAW_COLUMNS if name not in ("video_id", "trending_date", *COUNTS)]
+    others = [name for name in VIDEO_RAW_COLUMNS if name not in ("video_id", "trending_date")]
+    days = first_per_key(_dated(videos), ["video_id", "date"], ascending_nulls_first(["trending_date", *others]))
+    days = days.select("video_id", "date", F.struct(*described).alias("data"))
+    series = Window.partitionBy("video_id").orderBy("date")
+    changed = ~F.col("data").eqNullSafe(F.lag("data").over(series))
+    versions = days.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(series))
+    periods = versions.groupBy("video_id", "version").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day"), F.count(F.lit(1)).alias("n_days"), F.first("data").alias("data")
+    )
+    return periods.select("video_id", "first_day", "last_day", "n_days", "data.*")
+
+
+def epidemic_lags(players: DataFrame, country_days: DataFrame, most_days: int = 28) -> DataFrame:
+    """Per game and lag in days, the correlation of its daily players with new cases per million that long before.
+
+    The epidemic has one row per day and lag here, as many as the calendar allows; written by the caller or not, it is reduced
+    before the join. A constant side, or a single day, has no correlation.
+    """
+    cases = country_days.groupBy("date").agg(F.avg("new_cases_per_million").alias("x"))
+    lagged = cases.select("x", "date", F.explode(F.sequence(F.lit(0), F.lit(most_days))).alias("lag_days"))
+    lagged = lagged.select("x", "lag_days", F.date_add("date", F.col("lag_days")).alias("date"))
+    pairs = players.select("game_id", "date", F.col("player_count").cast("double").alias("y")).join(lagged, "date")
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return pairs.groupBy("game_id", "lag_days").agg(
+        F.count(F.lit(1)).alias("n_days"), F.when(varied, correlation).alias("correlation")
+    )

@@ -15,6 +15,11 @@ projection, so routing is a single narrow pass over the lines.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -294,3 +299,50 @@ def typed_records(
         "line_no",
         *[F.try_variant_get(v, path, spark_type).alias(name) for name, path, _, spark_type in fields],
     )
+
+
+NO_JSON = "none"
+
+
+def json_shape(line: str) -> str:
+    """What kind of JSON value a line holds, without its values: names of members and types, arrays as the set of their elements.
+
+    Every line that isn't one complete JSON value has the same shape.
+    """
+
+    def shape(value) -> str:
+        if isinstance(value, dict):
+            return "{" + ",".join(f"{json.dumps(name)}:{shape(value[name])}" for name in sorted(value)) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(sorted(set(map(shape, value)))) + "]"
+        return "number" if isinstance(value, float) else type(value).__name__
+
+    def no_number(text: str):
+        raise ValueError(f"{text} isn't JSON")
+
+    try:
+        return shape(json.loads(line, parse_int=float, parse_constant=no_number))
+    except (ValueError, RecursionError):
+        return NO_JSON
+
+
+def unknown_shapes(junk: DataFrame) -> DataFrame:
+    """Each shape among ``junk`` lines: its first line, its ``n_lines`` and the ``n_files`` they are in.
+
+    A carriage return at the end doesn't count, and lines empty without it are left out. Lines are reduced to a digest of their
+    shape where they are read, so only counts and first lines are shuffled.
+    """
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = (line.removesuffix("\r") for line in batch.column("line").to_pylist())
+            shapes = [sha256(json_shape(line).encode("utf-8", "surrogatepass")).digest() if line else None for line in lines]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shapes, pa.binary())], names=[*batch.schema.names, "shape"])
+
+    lines = junk.select("source_file", "line_no", "line")
+    shaped = lines.mapInArrow(digests, "source_file string, line_no bigint, line string, shape binary").where("shape IS NOT NULL")
+    first = F.min(F.struct("source_file", "line_no", "line")).alias("first")
+    # One row per shape and file first: a shape that fills most files is counted without listing its lines.
+    per_file = shaped.groupBy("shape", "source_file").agg(first, F.count(F.lit(1)).alias("n_lines"))
+    counts = per_file.groupBy("shape").agg(F.min("first").alias("first"), F.sum("n_lines").alias("n_lines"), F.count(F.lit(1)).alias("n_files"))
+    return counts.select("first.*", "n_lines", "n_files")

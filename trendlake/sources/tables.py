@@ -16,6 +16,7 @@ TABLE_NAMES = (
     "spy_catalog",
     "store_catalog",
     "chart_responses",
+    "chart_request_log",
     "landing_lines",
     "ingest_manifest",
     "raw_files",
