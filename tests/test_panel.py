@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import math
 
 from hypothesis import HealthCheck, given, settings
@@ -93,7 +95,10 @@ def test_refreshing_rewrites_only_changed_dates(spark, data_root, out_dir):
         return {path: path.stat().st_mtime_ns for path in Path(f"{out_dir}/panel").glob("date=*/*.parquet")}
 
     written = parts()
-    first_write = max(time for path, time in written.items() if path.parent.name[5:] not in dates)
-    assert {path.parent.name[5:] for path, time in written.items() if time > first_write} == dates
     assert panel.refresh_players(spark, f"{out_dir}/panel", players, f"{out_dir}/again").isEmpty()
     assert parts() == written
+    day = min(dates)
+    later = players.withColumn("total", F.when(F.col("date") == day, -1).otherwise(F.col("total")))
+    (row,) = panel.refresh_players(spark, f"{out_dir}/panel", later, f"{out_dir}/later").collect()
+    assert (str(row.date), row.total) == (day, -1)
+    assert {path.parent.name for path, _ in set(parts().items()) - set(written.items())} == {f"date={day}"}
