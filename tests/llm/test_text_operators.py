@@ -148,6 +148,30 @@ def test_near_duplicates(spark):
     assert near_duplicates.document_classes(documents(spark, texts).where("false")).count() == 0
 
 
+def test_classes_match_all_pairs(spark):
+    r = random.Random(8)
+    common = [f"c{i}" for i in range(60)]  # a passage that most texts share
+    texts = []
+    for _ in range(12):
+        base = [str(r.randrange(9999)) for _ in range(r.randrange(10, 90))]
+        for _ in range(r.randrange(1, 9)):
+            copy = [*common, *base]
+            for _ in range(r.randrange(4)):
+                copy[r.randrange(len(copy))] = str(r.randrange(9999))
+            texts.append(" ".join(copy))
+    hashes = near_duplicates.WordHashes()
+    runs = [near_duplicates.run_hashes(text.encode(), hashes) for text in texts]
+    expected = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_duplicates.similarity(runs[i], runs[j]) >= 0.8:
+                old, new = expected[i], expected[j]
+                expected = [new if label == old else label for label in expected]
+    found = {row.doc_id: row.class_id for row in near_duplicates.document_classes(documents(spark, texts)).collect()}
+    assert len(set(expected)) > 12
+    assert len({(expected[i], found[i]) for i in range(len(texts))}) == len(set(expected)) == len(set(found.values()))
+
+
 def test_similar_texts_with_other_links_are_compared(spark):
     # 1 and 2 are similar but share only a band whose hub is 5; each has another text that it is linked with.
     elements = {1: range(100), 2: range(10, 110), 3: [*range(90), *range(200, 210)], 4: [*range(20, 110), *range(300, 310)]}

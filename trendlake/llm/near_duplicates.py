@@ -9,15 +9,17 @@ smaller weights over the sum of the larger ones.
 
 Signatures are cut into bands. Texts that agree in a band are compared with the
 text that agrees with most others there, which joins most groups with one
-comparison for each text. Then all pairs that agree in a band and are still in
-different classes are compared. The comparison itself is exact.
+comparison for each text. Texts that agree in a band and are still in different
+classes may only share a common passage. Two similar texts also share one of the
+rarest elements of each, so only such pairs are compared. The comparison itself is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ BANDS, BAND_SIZE = 25, 5  # texts of similarity 0.8 agree in a band with a proba
 _COORDINATES = BANDS * BAND_SIZE
 _DARTS = 8 * _COORDINATES  # expected for a text; enough for a dart in every coordinate, mostly
 _KEPT_WORDS = 200_000
+_COUNTERS = 1 << 18  # that estimate how many texts have an element
+_WORTHWHILE = 0.02  # share of comparisons that must find links for another round with hubs
 # Cumulative probabilities of 0, 1, 2, ... darts in a region of area 1: the Poisson distribution.
 _DART_COUNTS = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 18)]))
 
@@ -104,6 +108,22 @@ def similarity(one: np.ndarray, other: np.ndarray) -> float:
     return float(shared / (len(one) + len(other) - shared)) if len(one) + len(other) else 1.0
 
 
+def elements_of(runs: np.ndarray) -> np.ndarray:
+    """The sorted runs of a text as a set: each repetition of a run is an element of its own."""
+    nth = np.arange(len(runs)) - np.searchsorted(runs, runs)
+    return mixed(runs.astype(np.uint64) + (nth.astype(np.uint64) << np.uint64(32)))
+
+
+def rarest(elements: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
+    """The elements of a text of which any similar one shares some, rarest first.
+
+    A text of a similarity of ``least`` or more lacks so few of them that, with all elements in one order, the first shared one comes
+    early. Any order is right. With common elements last, few other texts share the first ones.
+    """
+    order = np.lexsort((elements, counts[(elements % np.uint64(_COUNTERS)).astype(np.intp)]))
+    return elements[order[: len(elements) - int(np.ceil(least * len(elements) - 1e-6)) + 1]]
+
+
 def _sketcher():
     hashes = WordHashes()
 
@@ -168,7 +188,7 @@ def _links(texts: DataFrame, runs: DataFrame, least: float, written) -> DataFram
 
     In every band that texts agree in, each is compared with the one that agrees with most others over all bands. Texts
     without a link are then compared with another one of their bands, chosen at random but more likely if it agrees with
-    many, and so on while that finds links. At last, all pairs of a band that no links connect yet are compared.
+    many, and so on while that finds links. At last come all pairs that no links connect yet and that can be similar.
     """
     banded = texts.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -192,26 +212,65 @@ def _links(texts: DataFrame, runs: DataFrame, least: float, written) -> DataFram
         links = written(similar(pairs), f"links-{number}")
         found = links if found is None else found.union(links)
         tested = pairs if tested is None else tested.union(pairs)
-        if links.isEmpty():
+        if links.count() <= _WORTHWHILE * pairs.count():
             break
         linked = links.select("node").union(links.select("hub")).distinct()
         open_members = written(open_members.join(linked, "node", "left_anti"), f"open-{number}")
     labels = connected(found, lambda df, name: written(df, f"hub-{name}"))
-    rest = written(_unconnected(members.select("band", "node"), labels, tested), "pairs-rest")
+    labelled = members.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+    mixed_bands = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    undecided = written(labelled.join(mixed_bands, "band", "left_semi").select("node", "label").distinct(), "undecided")
+    rest = written(_unconnected(runs.join(undecided, "node"), tested, least), "pairs-rest")
     return found.union(written(similar(rest), "links-rest"))
 
 
-def _unconnected(members: DataFrame, labels: DataFrame, tested: DataFrame) -> DataFrame:
-    """All pairs (``node``, ``hub``) that share a band but no label, without the ``tested`` ones.
+def element_counts(texts: DataFrame) -> np.ndarray:
+    """How many elements of all ``texts`` (``runs``) fall to each of a fixed number of counters."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            for value in batch.column("runs"):
+                elements = elements_of(np.frombuffer(value.as_buffer(), np.uint32))
+                np.add.at(total, (elements % np.uint64(_COUNTERS)).astype(np.intp), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "n"])
+
+    table = texts.select("runs").mapInArrow(count, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_COUNTERS, np.int64)
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
+    return counts
 
-    Labels are paired first, so the pairs within a large class are never made.
+
+def _unconnected(texts: DataFrame, tested: DataFrame, least: float) -> DataFrame:
+    """The pairs (``node``, ``hub``) of ``texts`` (``node``, ``label``, ``runs``) with different labels that can be similar.
+
+    Pairs in ``tested`` are left out. Labels are paired first, so the pairs within a large class are never made.
     """
-    labelled = members.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-    kinds = labelled.select("band", "label").distinct()
-    pairs = kinds.join(kinds.toDF("band", "other"), "band").where("label < other")
-    pairs = pairs.join(labelled, ["band", "label"]).join(labelled.toDF("band", "hub", "other"), ["band", "other"])
-    pairs = pairs.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")).distinct()
-    return pairs.join(tested.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")), ["node", "hub"], "left_anti")
+    counts = element_counts(texts)
+
+    def finder():
+        def batch(runs):
+            sets = [elements_of(np.frombuffer(value, np.uint32)) for value in runs.to_pylist()]
+            return [[rarest(own, counts, least).view(np.int64) for own in sets], [len(own) for own in sets]]
+
+        return batch
+
+    fields = [T.StructField("rare", T.ArrayType(T.LongType())), T.StructField("size", T.LongType())]
+    rare = append_columns(texts, ["runs"], fields, finder).select("node", "label", "size", F.posexplode("rare").alias("at", "element"))
+    rare = rare.select("element", "label", "node", "size", (F.col("size") - F.col("at")).alias("left"))
+    shared = rare.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    rare = rare.join(shared.select("element"), "element")
+    kinds = rare.select("element", "label").distinct()
+    pairs = kinds.join(kinds.toDF("element", "other"), "element").where("label < other")
+    others = rare.toDF("element", "other", "hub", "other_size", "other_left")
+    pairs = pairs.join(rare, ["element", "label"]).join(others, ["element", "other"])
+    # From the first shared element on, both must have as many elements as similar texts of their sizes share.
+    needed = least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-6
+    pairs = pairs.where((F.col("left") >= needed) & (F.col("other_left") >= needed))
+    ends = [F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")]
+    known = tested.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub"))
+    return pairs.select(*ends).distinct().join(known, ["node", "hub"], "left_anti")
 
 
 def connected(links: DataFrame, written) -> DataFrame:
