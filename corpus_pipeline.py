@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import decontamination, jobs, near_duplicates, quality, secret_scan
+from trendlake.llm import decontamination, jobs, near_duplicates, pieces, quality, secret_scan
 from trendlake.session import new_run_dir
 
 
@@ -37,7 +37,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every document."""
-    return jobs.encoded_pieces(docs)
+    return pieces.encode(docs, jobs.piece_model()).withColumn("n_pieces", F.size("ids").cast("long"))
 
 
 STAGES = [
