@@ -245,7 +245,9 @@ def element_counts(texts: DataFrame) -> np.ndarray:
 def _unconnected(texts: DataFrame, tested: DataFrame, least: float) -> DataFrame:
     """The pairs (``node``, ``hub``) of ``texts`` (``node``, ``label``, ``runs``) with different labels that can be similar.
 
-    Pairs in ``tested`` are left out. Labels are paired first, so the pairs within a large class are never made.
+    Pairs in ``tested`` are left out. From the first element that two similar texts share on, both must have as many as texts of
+    their sizes share. Labels are paired first, by what their members could share at best, so pairs within a large class
+    are never made.
     """
     counts = element_counts(texts)
 
@@ -258,16 +260,17 @@ def _unconnected(texts: DataFrame, tested: DataFrame, least: float) -> DataFrame
 
     fields = [T.StructField("rare", T.ArrayType(T.LongType())), T.StructField("size", T.LongType())]
     rare = append_columns(texts, ["runs"], fields, finder).select("node", "label", "size", F.posexplode("rare").alias("at", "element"))
-    rare = rare.select("element", "label", "node", "size", (F.col("size") - F.col("at")).alias("left"))
+    half = F.col("size") * (least / (1 + least))  # what a text of this size adds to the elements that two similar ones share
+    rare = rare.select("element", "label", "node", half.alias("half"), (F.col("size") - F.col("at") - half + 1e-6).alias("room"))
     shared = rare.groupBy("element").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     rare = rare.join(shared.select("element"), "element")
-    kinds = rare.select("element", "label").distinct()
-    pairs = kinds.join(kinds.toDF("element", "other"), "element").where("label < other")
-    others = rare.toDF("element", "other", "hub", "other_size", "other_left")
-    pairs = pairs.join(rare, ["element", "label"]).join(others, ["element", "other"])
-    # From the first shared element on, both must have as many elements as similar texts of their sizes share.
-    needed = least / (1 + least) * (F.col("size") + F.col("other_size")) - 1e-6
-    pairs = pairs.where((F.col("left") >= needed) & (F.col("other_left") >= needed))
+    kinds = rare.groupBy("element", "label").agg(F.min("half").alias("least_half"), F.max("room").alias("most_room"))
+    others = kinds.toDF("element", "other", "other_half", "other_room")
+    pairs = kinds.join(others, "element").where("label < other AND most_room >= other_half AND other_room >= least_half")
+    pairs = pairs.join(rare, ["element", "label"]).where("room >= other_half AND other_room >= half")
+    pairs = pairs.select("element", "other", "node", "half", "room")
+    others = rare.toDF("element", "other", "hub", "hub_half", "hub_room")
+    pairs = pairs.join(others, ["element", "other"]).where("room >= hub_half AND hub_room >= half")
     ends = [F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub")]
     known = tested.select(F.least("node", "hub").alias("node"), F.greatest("node", "hub").alias("hub"))
     return pairs.select(*ends).distinct().join(known, ["node", "hub"], "left_anti")
