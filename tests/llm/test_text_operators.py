@@ -61,6 +61,22 @@ def test_license_phrases_and_notices(spark):
     assert rows[8].phrases == []
 
 
+def test_versions_and_variants_of_licenses_are_exact(spark):
+    labels = {
+        "Licensed under CC BY 3.0": [],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licenced under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+        "licensed under the GNU General Publik License, version 2": ["GPL-2.0"],
+        "licensed under the GNU General Public License, version 20": [],
+        "Released under the MPL License": [],
+        "Relased under the MIT Licence": ["MIT"],
+    }
+    rows = {row.doc_id: row for row in licenses.with_licenses(documents(spark, list(labels))).collect()}
+    assert {text: [n.label for n in rows[i].notices] for i, text in enumerate(labels)} == labels
+
+
 def test_secret_spans_match_regular_expressions(spark):
     # Made-up credentials.
     secrets = ["é token = 'abc123' x", "secret=token: abcdefgh", "AKIA" + "Z9" * 9 + " " + "0f" * 14, "password:12345 passwd: longer1"]

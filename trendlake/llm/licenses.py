@@ -38,6 +38,8 @@ NOTICES = {
 }
 
 CHARS_PER_ERROR = 14
+# Short words that tell one license from another. Like version numbers, they allow no errors.
+EXACT_WORDS = {b"mit", b"by", b"sa", b"nc", b"nd", b"lesser"}
 
 _PLACE = T.StructType(
     [
@@ -50,12 +52,18 @@ _PLACE = T.StructType(
 )
 
 
+def exact_words(words: bytes) -> list[bytes]:
+    """The words that name a license's version or variant."""
+    return [word for word in words.split() if word in EXACT_WORDS or any(48 <= byte <= 57 for byte in word)]
+
+
 class Notice:
     """A notice as words joined by single spaces, with its exact pieces and its matcher."""
 
     def __init__(self, text: str, label: str, chars_per_error: int) -> None:
         self.words = b" ".join(words_of(text.encode()))
         self.label = label
+        self.exact = exact_words(self.words)
         self.errors = len(self.words) // chars_per_error
         cuts = [len(self.words) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.pieces = [(start, self.words[start:end]) for start, end in zip(cuts, cuts[1:], strict=False)]
@@ -74,12 +82,17 @@ class Notice:
             if start + 2 * self.errors < done:
                 continue
             near = self.match.search(joined, max(start, done), start + len(self.words) + 3 * self.errors)
-            if near:
+            if near and exact_words(whole_words(joined, near.start(), near.end())) == self.exact:
                 found.append((near.start(), near.end(), sum(near.fuzzy_counts)))
                 done = near.end()
         return found
 
 
+def whole_words(joined: bytes, start: int, end: int) -> bytes:
+    """The words between single spaces that ``start`` to ``end`` touches."""
+    return joined[joined.rfind(b" ", 0, start + 1) + 1 : joined.find(b" ", end - 1)]
+
+
 def phrase_places(joined: bytes, phrase: bytes) -> list[int]:
     """Word positions at which the words of ``phrase`` stand consecutively in ``joined``, words between spaces."""
     places, at, words, counted = [], joined.find(b" " + phrase + b" "), 0, 0
@@ -101,7 +114,8 @@ def with_licenses(
 
     Adds ``n_words``; ``phrases`` and ``notices``, the places found, each with its label,
     first and last word (from 0), errors and likeness (1 for an exact match). A notice may
-    have one error (a letter changed, missing or added) per ``chars_per_error`` letters.
+    have one error (a letter changed, missing or added) per ``chars_per_error`` letters, but none in a version number or in
+    the short words that tell licenses apart.
     A missing or empty text has no words and no places.
     """
     return append_columns(
