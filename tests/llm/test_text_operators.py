@@ -7,6 +7,7 @@ import os
 import random
 import re
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -283,10 +284,48 @@ def test_likelihood_prefers_text_in_its_own_order(spark):
 
     texts = [chain() for _ in range(400)]
     corpus = documents(spark, [" ".join(text) for text in texts]).coalesce(1)
-    known = pseudo_likelihood.vocabulary(pseudo_likelihood.word_counts(corpus))
+    counts = pseudo_likelihood.word_counts(corpus)
+    known = pseudo_likelihood.vocabulary(counts)
     network = pseudo_likelihood.train(corpus, known)
     new = chain()
     tried = documents(spark, [" ".join(new), " ".join(r.sample(new, len(new))), *ODD])
-    rows = {row.doc_id: row for row in pseudo_likelihood.with_likelihood(tried, known, network).collect()}
+    rows = {row.doc_id: row for row in pseudo_likelihood.with_likelihood(tried, counts, known, network).collect()}
     assert rows[0].score > rows[1].score + 0.3
     assert rows[2].score is None and rows[3].n_words == 0 and rows[7].n_words == 5000
+
+
+def test_likelihoods_match_single_words_and_sum_to_one(spark):
+    r = random.Random(9)
+    texts = [" ".join(f"w{int(r.paretovariate(0.6))}" for _ in range(r.randrange(80))) for _ in range(60)] + ODD
+    corpus = documents(spark, texts)
+    counts = pseudo_likelihood.word_counts(corpus).cache()
+    known = pseudo_likelihood.vocabulary(counts, listed_words=20)
+    network = pseudo_likelihood.train(corpus, known)
+    n, leaves = {bytes(row.word): row.n for row in counts.collect()}, known.leaves
+    totals = [1] * leaves  # one for words never seen
+    for word, own in n.items():
+        totals[crc32(word) % leaves] += own
+
+    def probabilities(around):
+        sides = np.repeat(np.array(around, np.int32)[:, None], leaves, 1)
+        return np.exp(network.log_probabilities(np.arange(leaves), sides))
+
+    tried = [*texts, "w1 never-seen w2", "w1"]
+    rows = {row.doc_id: row for row in pseudo_likelihood.with_likelihood(documents(spark, tried), counts, known, network).collect()}
+    assert len(rows) == len(tried) and "source" in rows[0].asDict() and "text" not in rows[0].asDict()
+    for i in [*range(0, 60, 6), len(tried) - 2, len(tried) - 1]:
+        own = [word.encode() for word in words(tried[i])]
+        padded = [leaves, leaves, *(crc32(word) % leaves for word in own), leaves, leaves]
+        expected = 0.0
+        for at, word in enumerate(own, 2):
+            leaf_chances = probabilities([padded[at + side] for side in pseudo_likelihood.SIDES])
+            chances = {known_word: leaf_chances[crc32(known_word) % leaves] * c / totals[crc32(known_word) % leaves] for known_word, c in n.items()}
+            unseen = [chance / total for chance, total in zip(leaf_chances, totals, strict=True)]
+            assert sum(chances.values()) + sum(unseen) == pytest.approx(1, abs=1e-4)
+            expected += np.log(chances.get(word, unseen[crc32(word) % leaves]))
+        assert (rows[i].n_words, rows[i].log_likelihood) == (len(own), pytest.approx(expected, rel=1e-4, abs=1e-4))
+    nothing = documents(spark, texts).where("false")
+    none = pseudo_likelihood.vocabulary(pseudo_likelihood.word_counts(nothing))
+    untrained = pseudo_likelihood.train(nothing, none)
+    assert pseudo_likelihood.with_likelihood(nothing, counts, none, untrained).count() == 0
+    assert pseudo_likelihood.with_likelihood(corpus, counts, none, untrained).count() == len(texts)

@@ -146,4 +146,4 @@ def pseudo_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     counts = publish(spark, pseudo_likelihood.word_counts(documents), f"{new_run_dir(spark, 'word-counts')}/counts")
     known = pseudo_likelihood.vocabulary(counts)
-    return pseudo_likelihood.with_likelihood(documents, known, pseudo_likelihood.train(documents, known)).drop("text")
+    return pseudo_likelihood.with_likelihood(documents, counts, known, pseudo_likelihood.train(documents, known))

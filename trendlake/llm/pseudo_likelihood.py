@@ -1,10 +1,11 @@
 """Scoring texts with a masked language model: how well each word is foretold by the words on both sides.
 
-A small network sees the classes of the two words before and the two after a
-masked word and gives the probability of its class. Frequent words are classes
-of their own, others are grouped by their last letters. The probability of the
-word in its class comes from counts over the whole corpus. A text's
-pseudo-likelihood is the product of these probabilities over its words.
+A small network sees the two words before and the two after a masked word. It
+predicts the word by walking down a binary tree: at every node the surroundings
+decide how likely each side is. A hash of a word names its leaf, and the tree grows with
+the vocabulary. The few words that share a leaf are told apart by their own counts
+in the corpus. One more word per leaf is kept for words never seen, so the
+probabilities of all words sum to 1. A text's pseudo-likelihood is the product of these over its words.
 
 Every task trains the network, in numpy, on the texts it holds. The weights are
 averaged by Spark, so training covers all texts and only one network reaches the driver.
@@ -16,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import log2
 from zlib import crc32
 
 import numpy as np
@@ -25,95 +27,129 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.llm.text import append_columns, utf8_values, words_of
+from trendlake.session import new_run_dir
 
-OWN_CLASSES, ENDING_CLASSES = 96, 32
-LISTED_WORDS = 50_000  # words whose own counts the tasks know; others share what their class has left
+LISTED_WORDS = 50_000  # frequent words whose counts every task holds; those of all others are joined in
 SIDES = (-2, -1, 1, 2)
 WIDTH = 16
 
-_CLASSES = OWN_CLASSES + ENDING_CLASSES  # one more stands for the places before and after a text
+_TOP_LEVELS = 7  # levels of the tree whose nodes are few enough to compute for every word
 _STEP_WORDS = 2_048
+_GROUP_WORDS = 65_536
 _COUNTED_WORDS = 400_000
 
 
-class WordIndex(dict):
-    """Positions of the listed words; other words have the position of their ending, after those."""
-
-    def __missing__(self, word: bytes) -> int:
-        return LISTED_WORDS + crc32(word[-2:]) % ENDING_CLASSES
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """Words and endings with their class and the logarithm of their probability in it."""
+    """The listed words with the logarithms of their counts, and for each leaf that of its words' total count plus 1."""
 
     words: list[bytes]
-    classes: np.ndarray
-    log_shares: np.ndarray
+    log_counts: np.ndarray
+    log_totals: np.ndarray
+
+    @property
+    def leaves(self) -> int:
+        return len(self.log_totals)
 
 
 @dataclass(frozen=True)
 class Network:
-    """``sides`` holds a vector per side and class, ``out`` a vector and a constant per class."""
+    """Vectors of the tree's inner nodes, then of each leaf and of a text's edge as surroundings, then of the sides."""
 
-    sides: np.ndarray
-    out: np.ndarray
+    vectors: np.ndarray
+    leaves: int  # a power of two
 
     @staticmethod
-    def initial() -> Network:
-        random = np.random.default_rng(1)
-        sides = random.normal(0, 0.3, (len(SIDES), _CLASSES + 1, WIDTH))
-        return Network(sides.astype(np.float32), np.zeros((_CLASSES, WIDTH + 1), np.float32))
+    def initial(leaves: int) -> Network:
+        vectors = np.random.default_rng(1).normal(0, 0.3, (2 * leaves + 1 + len(SIDES), WIDTH + 1))
+        vectors[:leaves] = 0
+        vectors[-len(SIDES) :] *= 3
+        return Network(vectors.astype(np.float32), leaves)
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
-        total = sum(self.sides[side][around[side]] for side in range(len(SIDES)))
-        return np.hstack([np.tanh(total), np.ones((len(total), 1), np.float32)])
-
-    def log_probabilities(self, hidden: np.ndarray) -> np.ndarray:
-        odds = hidden @ self.out.T
-        odds -= odds.max(1, keepdims=True)
-        return odds - np.log(np.exp(odds).sum(1, keepdims=True))
-
-
-def with_surroundings(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The word classes of all texts in a row, and for each side of a word the class that stands there."""
-    edge = np.full(max(SIDES), _CLASSES, np.int32)
-    padded = np.concatenate([part for own in texts for part in (edge, own)] + [edge])
-    places = np.flatnonzero(padded != _CLASSES)
+        """What the network makes of the leaves around each word, with a constant 1."""
+        seen = self.vectors.take(self.leaves + around, 0)
+        hidden = np.tanh(np.einsum("snk,sk->nk", seen, self.vectors[-len(SIDES) :]))
+        hidden[:, WIDTH] = 1
+        return hidden
+
+    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes from the root to each leaf, and the turn taken at each: 1 or -1."""
+        up = np.arange(self.leaves.bit_length() - 1, 0, -1, dtype=np.int32)
+        places = (leaves + self.leaves).astype(np.int32)[:, None]
+        return places >> up, ((places >> (up - 1) & 1) * 2 - 1).astype(np.float32)
+
+    def node_odds(self, nodes: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+        """The log odds of a turn of 1 at each node of each word's path."""
+        top = (hidden @ self.vectors[: 2**_TOP_LEVELS].T).ravel().take(_top_cells(nodes))
+        return np.hstack([top, np.einsum("ndk,nk->nd", self.vectors.take(nodes[:, _TOP_LEVELS:], 0), hidden)])
+
+    def log_probabilities(self, leaves: np.ndarray, around: np.ndarray) -> np.ndarray:
+        """The logarithm of the probability of each leaf in its surroundings."""
+        nodes, turns = self.paths(leaves)
+        odds = self.node_odds(nodes, self.hidden(around)) * turns
+        return -np.log1p(np.exp(-np.clip(odds, -30, 30))).sum(1, dtype=float)
+
+
+def _top_cells(nodes: np.ndarray) -> np.ndarray:
+    """Where each path's top nodes stand in a flat table of a row per word and a column per top node."""
+    return nodes[:, :_TOP_LEVELS] + np.arange(0, len(nodes) * 2**_TOP_LEVELS, 2**_TOP_LEVELS)[:, None]
+
+
+def with_surroundings(texts: list[np.ndarray], edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves of all texts' words in a row, and for each side of a word the leaf that stands there, or ``edge``."""
+    gap = np.full(max(SIDES), edge, np.int32)
+    padded = np.concatenate([part for own in texts for part in (gap, own)] + [gap])
+    places = np.flatnonzero(padded != edge)
     return padded[places], np.stack([padded[places + side] for side in SIDES])
 
 
 class Trainer:
     """Trains a network step by step, each weight at a pace set by its past changes."""
 
-    def __init__(self) -> None:
-        start = Network.initial()
-        self.network = Network(start.sides.copy(), start.out.copy())
-        self.past = [np.full_like(start.sides, 1e-6), np.full_like(start.out, 1e-6)]
-        self.words = 0
+    def __init__(self, leaves: int) -> None:
+        self.network = Network.initial(leaves)
+        self.past = np.full_like(self.network.vectors, 1e-6)
+        self.uses = np.zeros(len(self.past), np.int64)  # how many words each vector has learnt from
 
     def learn(self, targets: np.ndarray, around: np.ndarray) -> None:
         for start in range(0, len(targets), _STEP_WORDS):
             self._step(targets[start : start + _STEP_WORDS], around[:, start : start + _STEP_WORDS])
-        self.words += len(targets)
 
     def _step(self, targets: np.ndarray, around: np.ndarray) -> None:
-        n, network = len(targets), self.network
+        network, vectors, n = self.network, self.network.vectors, len(targets)
         hidden = network.hidden(around)
-        error = np.exp(network.log_probabilities(hidden))
-        error[np.arange(n), targets] -= 1
-        back = (error @ network.out[:, :WIDTH]) * (1 - hidden[:, :WIDTH] ** 2)
-        cells = np.arange(WIDTH)
-        for side, classes in enumerate(around):
-            places = (classes[:, None] * WIDTH + cells).ravel()
-            change = np.bincount(places, back.ravel(), (_CLASSES + 1) * WIDTH).reshape(-1, WIDTH)
-            self._move(network.sides[side], self.past[0][side], change / n)
-        self._move(network.out, self.past[1], error.T @ hidden / n)
-
-    @staticmethod
-    def _move(weights: np.ndarray, past: np.ndarray, change: np.ndarray) -> None:
-        past += change**2
-        weights -= 0.1 * change / np.sqrt(past)
+        nodes, turns = network.paths(targets)
+        error = -turns / (1 + np.exp(np.clip(network.node_odds(nodes, hidden) * turns, -30, 30)))
+        top, low = np.zeros((n, 2**_TOP_LEVELS), np.float32), nodes[:, _TOP_LEVELS:]
+        top.ravel()[_top_cells(nodes)] = error[:, :_TOP_LEVELS]
+        error = error[:, _TOP_LEVELS:]
+        back = top @ vectors[: 2**_TOP_LEVELS] + np.einsum("nd,ndk->nk", error, vectors.take(low, 0))
+        back *= 1 - hidden**2  # 0 for the constant
+        places, sides = network.leaves + around, vectors[-len(SIDES) :]
+        side_changes = np.einsum("nk,snk->sk", back, vectors.take(places, 0))
+        own_changes = back * sides[:, None, :]
+        self._move(np.arange(2**_TOP_LEVELS), np.bincount(nodes[:, :_TOP_LEVELS].ravel(), minlength=2**_TOP_LEVELS), top.T @ hidden / n)
+        self._move(*_summed(low.ravel(), (error[:, :, None] * hidden[:, None, :]).reshape(-1, WIDTH + 1), n))
+        self._move(*_summed(places.ravel(), own_changes.reshape(-1, WIDTH + 1), n))
+        self._move(np.arange(len(vectors) - len(SIDES), len(vectors)), n, side_changes / n)
+
+    def _move(self, places: np.ndarray, uses: np.ndarray | int, change: np.ndarray) -> None:
+        self.uses[places] += uses
+        self.past[places] += change**2
+        self.network.vectors[places] -= 0.1 * change / np.sqrt(self.past[places])
+
+
+def _summed(places: np.ndarray, changes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different places, how often each occurs, and the sum of its changes divided by ``n``."""
+    uses = np.bincount(places)
+    used = np.flatnonzero(uses)
+    position = np.empty(len(uses), np.int64)
+    position[used] = np.arange(len(used))
+    at, change = position[places], np.empty((len(used), changes.shape[1]), np.float32)
+    for cell, own in enumerate(changes.T):
+        change[:, cell] = np.bincount(at, own, len(used))
+    return used, uses[used], change / n
 
 
 def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -137,90 +173,132 @@ def _counted(counts: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["word", "n"])
 
 
-def vocabulary(counts: DataFrame) -> Vocabulary:
-    """The classes of words and the words' probabilities in them, from the counts of a corpus.
+def leaves_for(different_words: int) -> int:
+    """How many leaves the tree has: about 8 times the square root of the number of different words.
+
+    Most different words of a corpus are rare, so frequent ones seldom share a leaf, while the
+    network stays small enough for every task: 40 MB for a billion different words.
+    """
+    return 2 ** max(_TOP_LEVELS, round(log2(max(different_words, 1)) / 2) + 3)
+
+
+def vocabulary(counts: DataFrame, listed_words: int = LISTED_WORDS) -> Vocabulary:
+    """What the tasks know of the corpus's words: the most frequent ones, ties in order of the word, and all leaves.
 
-    ``counts`` is read twice: write it first. The ``LISTED_WORDS`` most frequent words are collected, ties in order
-    of the word, and for each ending the number of all words and of different ones.
+    ``counts`` is read three times: write it first.
     """
-    ending = F.crc32(F.substring("word", -2, 2)) % ENDING_CLASSES
-    totals = counts.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()
-    listed = counts.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).collect()
-    words = [bytes(row.word) for row in listed]
-    classes = np.full(LISTED_WORDS + ENDING_CLASSES, OWN_CLASSES, np.int32)
-    own = np.ones(len(classes))
-    own[: len(words)] = [row.n for row in listed]
-    classes[: len(words)] = [i if i < OWN_CLASSES else OWN_CLASSES + crc32(word[-2:]) % ENDING_CLASSES for i, word in enumerate(words)]
-    classes[LISTED_WORDS:] = OWN_CLASSES + np.arange(ENDING_CLASSES)
-    rest, kinds = np.zeros(ENDING_CLASSES), np.zeros(ENDING_CLASSES)
-    for row in totals:
-        rest[row.ending], kinds[row.ending] = row.n, row.kinds
-    endings = np.array([crc32(word[-2:]) % ENDING_CLASSES for word in words], dtype=np.intp)
-    rest -= np.bincount(endings, own[: len(words)], ENDING_CLASSES)
-    kinds -= np.bincount(endings, minlength=ENDING_CLASSES)
-    own[LISTED_WORDS:] = (rest + 1) / (kinds + 1)  # one word more that was never seen
-    sums = np.bincount(classes[: len(words)], own[: len(words)], _CLASSES)
-    sums[OWN_CLASSES:] += rest + 1
-    return Vocabulary(words, classes, np.log(own / np.maximum(sums[classes], 1)))
-
-
-def _reader(known: Vocabulary):
-    index = WordIndex(zip(known.words, range(len(known.words)), strict=True))
-
-    def places(value: bytes | None) -> np.ndarray:
-        words = words_of(value)
-        return np.fromiter(map(index.__getitem__, words), np.int32, len(words))
-
-    return places
+    leaves = leaves_for(counts.count())
+    listed = counts.orderBy(F.desc("n"), "word").limit(listed_words).collect()
+    totals = np.ones(leaves)
+    for row in counts.groupBy((F.crc32("word") % leaves).alias("leaf")).agg(F.sum("n").alias("n")).collect():
+        totals[row.leaf] += row.n
+    return Vocabulary([bytes(row.word) for row in listed], np.log([float(row.n) for row in listed]), np.log(totals))
+
+
+class _Listed(dict):
+    """Positions of the listed words; any other word has -1 minus its leaf."""
+
+    def __init__(self, known: Vocabulary) -> None:
+        super().__init__(zip(known.words, range(len(known.words)), strict=True))
+        self.leaves = known.leaves
+        self.own_leaves = np.array([crc32(word) % known.leaves for word in known.words] or [0], np.int32)
+
+    def __missing__(self, word: bytes) -> int:
+        return -1 - crc32(word) % self.leaves
+
+    def positions(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+
+    def leaves_of(self, positions: np.ndarray) -> np.ndarray:
+        return np.where(positions < 0, -1 - positions, self.own_leaves[np.maximum(positions, 0)])
+
+
+def _groups(texts: list[bytes | None], index: _Listed) -> Iterator[list[tuple[list[bytes], np.ndarray]]]:
+    """The words of each text and their positions, in groups of whole texts that end at ``_GROUP_WORDS`` words."""
+    group, size = [], 0
+    for text in texts:
+        words = words_of(text)
+        group.append((words, index.positions(words)))
+        size += len(words)
+        if size >= _GROUP_WORDS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def train(documents: DataFrame, known: Vocabulary, text: str = "text") -> Network:
-    """Train the network on the whole corpus: once in every task, then averaged by the number of words seen."""
+    """Train the network on the whole corpus: once in every task, then averaged.
+
+    A vector counts as often as the task's words have used it, and a task returns only those it has used.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, trainer = _reader(known), Trainer()
+        index, trainer = _Listed(known), Trainer(known.leaves)
         for batch in batches:
-            texts = [known.classes[places(value)] for value in utf8_values(batch.column(0)) if value]
-            trainer.learn(*with_surroundings(texts))
-        if trainer.words:
-            weights = np.concatenate([trainer.network.sides.ravel(), trainer.network.out.ravel()]).astype(float)
-            columns = [pa.array(np.arange(len(weights))), pa.array(weights), pa.array(np.full(len(weights), trainer.words))]
-            yield pa.RecordBatch.from_arrays(columns, names=["place", "weight", "words"])
-
-    trained = documents.select(text).mapInArrow(learn, "place bigint, weight double, words bigint")
-    averages = trained.groupBy("place").agg((F.sum(F.col("weight") * F.col("words")) / F.sum("words")).alias("weight"))
-    start = Network.initial()
-    weights = np.concatenate([start.sides.ravel(), start.out.ravel()])
-    for place, weight in averages.collect():
-        weights[place] = weight
-    return Network(weights[: start.sides.size].reshape(start.sides.shape), weights[start.sides.size :].reshape(start.out.shape))
-
-
-def with_likelihood(documents: DataFrame, known: Vocabulary, network: Network, text: str = "text") -> DataFrame:
-    """``documents`` with ``n_words``, ``log_likelihood`` (the sum over all words of the logarithm of each one's
-    probability, given its surroundings) and ``score``, its mean. A text without words has 0 and no score.
+            for group in _groups(utf8_values(batch.column(0)), index):
+                trainer.learn(*with_surroundings([index.leaves_of(positions) for _, positions in group], known.leaves))
+        used = np.flatnonzero(trainer.uses)
+        columns = [pa.array(used), pa.array(trainer.uses[used]), *map(pa.array, trainer.network.vectors[used].T.copy())]
+        yield pa.RecordBatch.from_arrays(columns, names=["place", "uses", *cells])
+
+    cells = [f"w{i}" for i in range(WIDTH + 1)]
+    schema = ", ".join(["place bigint", "uses bigint", *(f"{cell} float" for cell in cells)])
+    means = [(F.sum(F.col(cell) * F.col("uses")) / F.sum("uses")).cast("float").alias(cell) for cell in cells]
+    averages = documents.select(text).mapInArrow(learn, schema).groupBy("place").agg(*means).toArrow()
+    network = Network.initial(known.leaves)
+    network.vectors[averages["place"].to_numpy()] = np.stack([averages[cell].to_numpy() for cell in cells], 1)
+    return network
+
+
+def with_likelihood(
+    documents: DataFrame, counts: DataFrame, known: Vocabulary, network: Network, text: str = "text"
+) -> DataFrame:
+    """The other columns of ``documents`` with ``n_words``, ``log_likelihood`` (the sum over all words of the logarithm
+    of each one's probability, given its surroundings) and ``score``, its mean. A text without words has 0 and no score.
+
+    Words that aren't listed are joined with ``counts`` by word. None of them is frequent, so no key of that join is hot.
+    The texts are scored when this is called, into a table below the checkpoint folder.
     """
+    spark = documents.sparkSession
+    made = ("n_words", "log_likelihood", "score")
+    others = [F.col(f"`{name}`") for name in documents.columns if name.lower() not in (text.lower(), *made)]
     fields = [
         T.StructField("n_words", T.LongType()),
-        T.StructField("log_likelihood", T.DoubleType()),
-        T.StructField("score", T.DoubleType()),
+        T.StructField("listed", T.DoubleType()),
+        T.StructField("rare", T.ArrayType(T.BinaryType())),
     ]
-    return append_columns(documents, [text], fields, partial(_scorer, known, network))
+    whole = documents.select(F.struct(*others).alias("document"), F.col(text).alias("text"))
+    scored = append_columns(whole, ["text"], fields, partial(_scorer, known, network)).drop("text")
+    folder = f"{new_run_dir(spark, 'word-scores')}/texts"
+    scored.withColumn("row_no", F.monotonically_increasing_id()).write.parquet(folder)
+    scored = spark.read.parquet(folder)
+    repeated = counts.where("n > 1")  # the logarithm of 1 is 0
+    rare = scored.select("row_no", F.explode("rare").alias("word")).join(repeated, "word")
+    rest = rare.groupBy("row_no").agg(F.sum(F.log("n")).alias("rest"))
+    total = F.col("listed") + F.coalesce("rest", F.lit(0.0))
+    return scored.join(rest, "row_no", "left").select(
+        "document.*", "n_words", total.alias("log_likelihood"), F.try_divide(total, "n_words").alias("score")
+    )
 
 
 def _scorer(known: Vocabulary, network: Network):
-    places = _reader(known)
+    index = _Listed(known)
+    log_counts = np.append(known.log_counts, 0.0)
 
     def batch(texts):
-        found = [places(value) for value in utf8_values(texts)]
-        sizes = [len(own) for own in found]
-        targets, around = with_surroundings([known.classes[own] for own in found])
-        logs = np.concatenate([known.log_shares[own] for own in found] or [np.empty(0)])
-        for start in range(0, len(targets), _STEP_WORDS):
-            part = slice(start, start + _STEP_WORDS)
-            likely = network.log_probabilities(network.hidden(around[:, part]))
-            logs[part] += likely[np.arange(len(likely)), targets[part]]
-        sums = np.diff(np.concatenate([[0.0], np.cumsum(logs)])[np.cumsum([0, *sizes])])
-        return [sizes, sums.tolist(), [total / n if n else None for total, n in zip(sums.tolist(), sizes, strict=True)]]
+        sizes, sums, rare = [], [], []
+        for group in _groups(utf8_values(texts), index):
+            targets, around = with_surroundings([index.leaves_of(positions) for _, positions in group], known.leaves)
+            logs = log_counts[np.concatenate([np.where(positions < 0, -1, positions) for _, positions in group])]
+            logs -= known.log_totals[targets]
+            for start in range(0, len(targets), _STEP_WORDS):
+                part = slice(start, start + _STEP_WORDS)
+                logs[part] += network.log_probabilities(targets[part], around[:, part])
+            ends = np.cumsum([len(words) for words, _ in group])
+            sizes += [len(words) for words, _ in group]
+            sums += [float(own.sum()) for own in np.split(logs, ends[:-1])]
+            rare += [[words[i] for i in np.flatnonzero(positions < 0)] for words, positions in group]
+        return [sizes, sums, rare]
 
     return batch
