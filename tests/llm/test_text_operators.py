@@ -243,6 +243,49 @@ def test_page_text_keeps_framed_articles_and_their_sections(page):
     assert page_text.main_text(page_text.page_lines(page), None) == "Body"
 
 
+# Made-up reader comments and a made-up sign-up form, both longer than the story.
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<div id='comments'>" + "<p>I think so too, and here is why." * 8 + "</div>",
+        "<div class='comments-area'><h2>Thoughts</h2><nav>Older</nav>" + "<p>I think so too, and here is why." * 8 + "</div>",
+        "<form><h3>Stay informed</h3><p>Leave your address and get all our stories every morning, for free.</form>",
+        "<section class='newsletter-box'><h1>Join</h1><p>Get all our stories every morning, for free.</section>",
+    ],
+)
+def test_comments_and_forms_are_never_the_main_text(rest):
+    for page in (f"<div><p>Body</div>{rest}", f"<main><p>Body{rest}</main>"):
+        if "newsletter-box" not in rest or "<main>" not in page:
+            assert page_text.main_text(page_text.page_lines(page), None) == "Body"
+
+
+def test_answers_to_comments_are_comments():
+    # Made-up reader comments.
+    page = "<ul><li>One<li>Two</ul><ol id='comments'><li>First<ol><li>Answer<li>Another</ol><li>Second</ol><p>End<p>Last"
+    assert page_text.main_text(page_text.page_lines(page), None) == "One\nTwo\nEnd\nLast"
+
+
+def test_lines_of_an_article_stay_though_others_share_them():
+    page = "<div>Site</div><article><p>Body<p><a href='/1'>The first part</a></article>"
+    lines = page_text.page_lines(page)
+    assert page_text.main_text(lines, lines) == "Body\nThe first part"
+    wide = "<div class='post comments-open'><p>Body</div><div>Site</div>"
+    assert page_text.main_text(page_text.page_lines(wide), page_text.page_lines("<div>Site</div>")) == "Body"
+
+
+def test_shared_lines_match_brute_force():
+    r = random.Random(10)
+    for _ in range(300):
+        one, other = (r.sample("abcdefgh", r.randrange(9)) for _ in range(2))
+        longest = [[0] * (len(other) + 1) for _ in range(len(one) + 1)]
+        for i, a in enumerate(one):
+            for j, b in enumerate(other):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        found = [one[i] for i in sorted(page_text.shared_lines(one, other))]
+        rest = iter(other)
+        assert len(found) == longest[-1][-1] and all(line in rest for line in found)
+
+
 def test_page_text_is_the_same_however_pages_are_cut(spark, monkeypatch):
     same = "<div>Menu</div><div>Copied</div>"
     pages = [(i, f"http://h/{i:02}", same) for i in range(20)] + [(20, "http://h/20", "<div>Menu</div><div>Last</div>")]

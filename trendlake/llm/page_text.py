@@ -42,7 +42,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNREAD = frozenset("script style noscript template textarea title iframe svg canvas object".split())
 _FURNITURE = frozenset("aside button dialog footer head menu nav select".split())
 _MAIN = frozenset(["article", "main"])
-# An opening tag of these closes an open element of the same name, as their end tags may be left out.
+# An opening tag of these closes the innermost block if it has the same name, as their end tags may be left out.
+# Any block closes a paragraph.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 # Class names, ids and roles that name furniture. Outside an article, the first or last part of a class or role is enough.
 _FURNITURE_NAMES = frozenset(
@@ -51,7 +52,13 @@ _FURNITURE_NAMES = frozenset(
     "modal toolbar masthead complementary contentinfo".split()
 )
 _COMMENT_NAMES = frozenset(["comment", "comments"])
-_FRAME_SHARE = 0.75  # a form or a named element with more of a page's unlinked text is its frame, not furniture
+_NEVER_FRAMES = _COMMENT_NAMES | {"newsletter", "subscribe"}
+# Names with these parts say what a page has, not what the element is: ``has-sidebar``, ``comments-open``.
+_STATE_STARTS, _STATE_ENDS = frozenset(["has", "with", "no", "without"]), frozenset(["open", "closed", "enabled", "disabled"])
+# A named element with more of a page's unlinked text is its frame, not furniture. A form must also
+# hold the page's heading, a menu or all of that text: a long sign-up form is no frame.
+_FRAME_SHARE = 0.75
+_FRAMED = frozenset(["h1", "nav", "menu"])
 
 
 @dataclass(slots=True)
@@ -79,8 +86,11 @@ class _Reader:
     lines: list[Line] = field(default_factory=list)
     open: list[tuple[str, _Place]] = field(default_factory=list)
     names: Counter = field(default_factory=Counter)
+    blocks: list[str] = field(default_factory=list)  # the open elements that are blocks
     around: list[int | None] = field(default_factory=list)  # for each suspect, the one that holds it
     suspects: list[int | None] = field(default_factory=list)  # for each line, its suspect
+    forms: set[int] = field(default_factory=set)  # the suspects that are forms
+    framing: set[int | None] = field(default_factory=set)  # those that hold a heading or a menu
     parts: list[str] = field(default_factory=list)
     plain: bool = False
 
@@ -108,11 +118,15 @@ class _Reader:
             self.parts.append(" ")
         if name == "body":
             self.close_all()
-        elif name in _SELF_CLOSING:
-            self.end(name)
+        elif self.blocks and name in _BLOCKS and (self.blocks[-1] == "p" or self.blocks[-1] == name in _SELF_CLOSING):
+            self.end(self.blocks[-1])
+        if name in _FRAMED:
+            self.framing.add(self.place().suspect)
         if name not in _VOID:
             self.open.append((name, self.place_in(name, attributes)))
             self.names[name] += 1
+            if name in _BLOCKS:
+                self.blocks.append(name)
 
     def place_in(self, name: str, attributes: str) -> _Place:
         """The place of text in a new element."""
@@ -123,7 +137,13 @@ class _Reader:
             return _Place(True, bool(comment) or place.furniture and name != "main")
         if name in _FURNITURE or name == "header" and not place.main or exact and place.main:
             return place._replace(furniture=True)
-        if name == "form" or (exact or partly) and not place.main and name not in ("html", "body"):
+        if name in ("html", "body"):
+            return place
+        if "comments" in partly or partly & _NEVER_FRAMES and not place.main or exact & _NEVER_FRAMES:
+            return place._replace(furniture=True)
+        if name == "form" or (exact or partly) and not place.main:
+            if name == "form":
+                self.forms.add(len(self.around))
             self.around.append(place.suspect)
             return place._replace(suspect=len(self.around) - 1)
         return place
@@ -140,9 +160,12 @@ class _Reader:
         for suspect in range(len(sizes) - 1, -1, -1):
             if self.around[suspect] is not None:
                 sizes[self.around[suspect]] += sizes[suspect]
+                if suspect in self.framing:
+                    self.framing.add(self.around[suspect])
         furniture: list[bool] = []
-        for size, outer in zip(sizes, self.around, strict=True):
-            furniture.append(size <= _FRAME_SHARE * total or outer is not None and furniture[outer])
+        for suspect, (size, outer) in enumerate(zip(sizes, self.around, strict=True)):
+            frame = size > _FRAME_SHARE * total and (suspect not in self.forms or suspect in self.framing or size == total)
+            furniture.append(not frame or outer is not None and furniture[outer])
         for line, suspect in zip(self.lines, self.suspects, strict=True):
             line.furniture = line.furniture or suspect is not None and furniture[suspect]
 
@@ -154,11 +177,14 @@ class _Reader:
         while self.open:
             last, _ = self.open.pop()
             self.names[last] -= 1
+            if last in _BLOCKS:
+                self.blocks.pop()
             if last == name:
                 break
 
     def close_all(self) -> None:
         self.open.clear()
+        self.blocks.clear()
         self.names.clear()
 
 
@@ -173,7 +199,7 @@ def _furniture_names(attributes: str) -> tuple[frozenset[str], frozenset[str]]:
             parts = [part for part in re.split(r"[^a-z]+", name) if part]
             if parts and _FURNITURE_NAMES.issuperset(parts):
                 exact.update(parts)
-            elif parts and attribute.lower() != "id" and parts[0] not in ("has", "with", "no", "without"):
+            elif parts and attribute.lower() != "id" and parts[0] not in _STATE_STARTS and parts[-1] not in _STATE_ENDS:
                 partly |= _FURNITURE_NAMES & {parts[0], parts[-1]}
     return frozenset(exact), frozenset(partly)
 
@@ -243,7 +269,7 @@ def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
         if line.furniture:
             return False
         if i in shared:
-            return line.main and not line.linked
+            return line.main
         return line.main or not marked
 
     return "\n".join(line.text for i, line in enumerate(lines) if stays(i, line))
