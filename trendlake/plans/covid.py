@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.operators.steady_sum import steady_sum
 from trendlake.functions.dates import iso_day
 from trendlake.functions.numbers import decimal_or_zero, truncated_or_zero
 from trendlake.operators.dedupe import first_per_key
@@ -98,15 +99,13 @@ def normalize(raw: DataFrame, on_bad: str = "drop", compat: bool = False) -> Dat
 
 def global_mean(normalized: DataFrame) -> Column:
     """The unweighted mean of ``new_cases_per_million`` over all rows, as a scalar subquery column."""
-    return normalized.select(F.avg("new_cases_per_million")).scalar()
+    return global_average(normalized).select(GLOBAL_MEAN).scalar()
 
 
 def global_average(normalized: DataFrame) -> DataFrame:
-    """One row: the global mean and the number of rows averaged."""
-    return normalized.agg(
-        F.avg("new_cases_per_million").alias(GLOBAL_MEAN),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+    """One row: the global mean, the same bits for every partitioning, and the number of rows averaged."""
+    summed = steady_sum(normalized, "new_cases_per_million")
+    return summed.select(F.try_divide("total", "n").alias(GLOBAL_MEAN), F.col("n").alias("n_rows"))
 
 
 def clean(raw: DataFrame, on_bad: str = "fail", compat: bool = False) -> DataFrame:
