@@ -35,6 +35,7 @@ WIDTH = 16
 
 _TOP_LEVELS = 7  # levels of the tree whose nodes are few enough to compute for every word
 _STEP_WORDS = 2_048
+_PIECE_ROWS = 64
 _GROUP_WORDS = 65_536
 _COUNTED_WORDS = 400_000
 
@@ -81,7 +82,7 @@ class Network:
 
     def node_odds(self, nodes: np.ndarray, hidden: np.ndarray) -> np.ndarray:
         """The log odds of a turn of 1 at each node of each word's path."""
-        top = (hidden @ self.vectors[: 2**_TOP_LEVELS].T).ravel().take(_top_cells(nodes))
+        top = _product(hidden, self.vectors[: 2**_TOP_LEVELS].T).ravel().take(_top_cells(nodes))
         return np.hstack([top, np.einsum("ndk,nk->nd", self.vectors.take(nodes[:, _TOP_LEVELS:], 0), hidden)])
 
     def log_probabilities(self, leaves: np.ndarray, around: np.ndarray) -> np.ndarray:
@@ -91,6 +92,13 @@ class Network:
         return -np.log1p(np.exp(-np.clip(odds, -30, 30))).sum(1, dtype=float)
 
 
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix`` in pieces too small for numpy to start threads, which would only compete with other tasks."""
+    if len(rows) % _PIECE_ROWS:
+        return rows @ matrix
+    return (rows.reshape(-1, _PIECE_ROWS, rows.shape[1]) @ matrix).reshape(len(rows), -1)
+
+
 def _top_cells(nodes: np.ndarray) -> np.ndarray:
     """Where each path's top nodes stand in a flat table of a row per word and a column per top node."""
     return nodes[:, :_TOP_LEVELS] + np.arange(0, len(nodes) * 2**_TOP_LEVELS, 2**_TOP_LEVELS)[:, None]
@@ -124,12 +132,12 @@ class Trainer:
         top, low = np.zeros((n, 2**_TOP_LEVELS), np.float32), nodes[:, _TOP_LEVELS:]
         top.ravel()[_top_cells(nodes)] = error[:, :_TOP_LEVELS]
         error = error[:, _TOP_LEVELS:]
-        back = top @ vectors[: 2**_TOP_LEVELS] + np.einsum("nd,ndk->nk", error, vectors.take(low, 0))
+        back = _product(top, vectors[: 2**_TOP_LEVELS]) + np.einsum("nd,ndk->nk", error, vectors.take(low, 0))
         back *= 1 - hidden**2  # 0 for the constant
         places, sides = network.leaves + around, vectors[-len(SIDES) :]
         side_changes = np.einsum("nk,snk->sk", back, vectors.take(places, 0))
         own_changes = back * sides[:, None, :]
-        self._move(np.arange(2**_TOP_LEVELS), np.bincount(nodes[:, :_TOP_LEVELS].ravel(), minlength=2**_TOP_LEVELS), top.T @ hidden / n)
+        self._move(np.arange(2**_TOP_LEVELS), np.bincount(nodes[:, :_TOP_LEVELS].ravel(), minlength=2**_TOP_LEVELS), _summed_products(top, hidden) / n)
         self._move(*_summed(low.ravel(), (error[:, :, None] * hidden[:, None, :]).reshape(-1, WIDTH + 1), n))
         self._move(*_summed(places.ravel(), own_changes.reshape(-1, WIDTH + 1), n))
         self._move(np.arange(len(vectors) - len(SIDES), len(vectors)), n, side_changes / n)
@@ -140,6 +148,14 @@ class Trainer:
         self.network.vectors[places] -= 0.1 * change / np.sqrt(self.past[places])
 
 
+def _summed_products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``one.T @ other``, in the same small pieces."""
+    if len(one) % _PIECE_ROWS:
+        return one.T @ other
+    pieces = (part.reshape(-1, _PIECE_ROWS, part.shape[1]) for part in (one, other))
+    return np.matmul(next(pieces).transpose(0, 2, 1), next(pieces)).sum(0)
+
+
 def _summed(places: np.ndarray, changes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different places, how often each occurs, and the sum of its changes divided by ``n``."""
     uses = np.bincount(places)
