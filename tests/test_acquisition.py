@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from trendlake.jobs import acquisition
 from trendlake.sources import raw_files
@@ -99,3 +100,24 @@ def test_line_counts_match_the_numbered_lines(spark):
     numbered = {row.source_file: row["count"] for row in raw_files.file_lines(files).groupBy("source_file").count().collect()}
     counted = files.select("source_file", acquisition.line_count(raw_files.file_text()).alias("n")).collect()
     assert {row.source_file: row.n for row in counted} == {text: numbered.get(text, 0) for text in texts}
+
+
+def test_json_members_take_only_their_own_part_of_a_document(spark):
+    document = '{"b": null, "\U0001f600": 1.50, "a": {"y": [1], "x": "\\u00e9"}, "￮": [null]}'
+    texts = {"object.json": document, "array.json": "[null, {}]", "none.json": "{}", "twice.json": '{"a": 1, "a": 2}', "open.json": "[1"}
+    files = spark.createDataFrame([(n, bytearray(t.encode())) for n, t in texts.items()], "source_file string, content binary")
+    split = raw_files.convert_json(files)
+    assert sorted(map(tuple, split.collect())) == [
+        ("array.json", 1, '{"key":null,"value":null}', None),
+        ("array.json", 2, '{"key":null,"value":{}}', None),
+        ("none.json", 0, None, None),
+        ("object.json", 1, '{"key":"a","value":{"x":"é","y":[1]}}', None),
+        ("object.json", 2, '{"key":"b","value":null}', None),
+        ("object.json", 3, '{"key":"\U0001f600","value":1.5}', None),
+        ("object.json", 4, '{"key":"￮","value":[null]}', None),
+        ("open.json", 0, None, raw_files.NOT_SPLIT),
+        ("twice.json", 0, None, raw_files.NOT_SPLIT),
+    ]
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    (generate,) = [line for line in plan.splitlines() if "Generate" in line]
+    assert re.search(r", \[source_file#\d+\], true", generate)  # the document isn't copied to every member

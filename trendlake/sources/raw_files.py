@@ -43,9 +43,10 @@ def text_record(header: list[str], fields: list[str]) -> str:
     return json.dumps(dict(zip(header, fields + [""] * (len(header) - len(fields)), strict=True)), ensure_ascii=False)
 
 
-def json_record() -> Column:
+def json_record(key: Column | str = "key", value: Column | str = "value") -> Column:
     """A member as a JSON object with its ``key`` and ``value``."""
-    return F.to_json(F.struct("key", "value"), {"ignoreNullFields": "false"})
+    key, value = (F.col(own) if isinstance(own, str) else own for own in (key, value))
+    return F.to_json(F.struct(key.alias("key"), value.alias("value")), {"ignoreNullFields": "false"})
 
 
 def csv_records(content: bytes) -> Iterator[str]:
@@ -90,13 +91,23 @@ def convert_csv(files: DataFrame) -> DataFrame:
 
 def convert_json(files: DataFrame) -> DataFrame:
     """The members of a file's top-level object, or elements of its array, as JSON objects with ``key`` and ``value``."""
-    parsed = files.select("source_file", complete_json(file_text()).alias("document"))
-    tvf = files.sparkSession.tvf
-    members = parsed.lateralJoin(tvf.variant_explode_outer(F.col("document").outer()))
-    splits = F.coalesce(F.schema_of_variant("document").rlike("^(OBJECT|ARRAY)"), F.lit(False))
-    return members.select(
+    texts = files.select("source_file", file_text().alias("text"))
+    # Each value is parsed on its own: one taken from a parsed document would carry the names of the whole document.
+    members, elements = F.from_json("text", "map<string, variant>"), F.from_json("text", "array<variant>")
+    named = F.array_sort(F.transform(F.map_entries(members), _named_record))["record"]
+    listed = F.transform(elements, lambda value: json_record(F.lit(None).cast("string"), value))
+    records = F.when(complete_json("text").isNotNull(), F.coalesce(named, listed))
+    # One NULL stands for a failed document, so that no row needs more of the document than its own record.
+    records = F.coalesce(records, F.array(F.lit(None).cast("string")))
+    split = texts.select("source_file", records.alias("records")).select("source_file", F.posexplode_outer("records").alias("pos", "record"))
+    return split.select(
         "source_file",
-        F.coalesce(F.col("pos") + 1, F.lit(0)).cast("bigint").alias("row_no"),
-        F.when(F.col("pos").isNotNull(), json_record()).alias("record"),
-        F.when(~splits, F.lit(NOT_SPLIT)).alias("error"),
+        F.when(F.col("record").isNotNull(), F.col("pos") + 1).otherwise(0).cast("bigint").alias("row_no"),
+        "record",
+        F.when(F.col("pos").isNotNull() & F.col("record").isNull(), F.lit(NOT_SPLIT)).alias("error"),
     )
+
+
+def _named_record(member: Column) -> Column:
+    """A member's record behind its name, by which members are put in order (as UTF-16, like those of a VARIANT)."""
+    return F.struct(F.encode(member["key"], "UTF-16BE").alias("name"), json_record(member["key"], member["value"]).alias("record"))
