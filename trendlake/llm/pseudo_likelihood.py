@@ -136,16 +136,17 @@ class Trainer:
         back *= 1 - hidden**2  # 0 for the constant
         places, sides = network.leaves + around, vectors[-len(SIDES) :]
         side_changes = np.einsum("nk,snk->sk", back, vectors.take(places, 0))
-        own_changes = back * sides[:, None, :]
-        self._move(np.arange(2**_TOP_LEVELS), np.bincount(nodes[:, :_TOP_LEVELS].ravel(), minlength=2**_TOP_LEVELS), _summed_products(top, hidden) / n)
-        self._move(*_summed(low.ravel(), (error[:, :, None] * hidden[:, None, :]).reshape(-1, WIDTH + 1), n))
-        self._move(*_summed(places.ravel(), own_changes.reshape(-1, WIDTH + 1), n))
-        self._move(np.arange(len(vectors) - len(SIDES), len(vectors)), n, side_changes / n)
+        own_changes = back.T.copy()[:, None, :] * sides.T[:, :, None]
+        self._move(slice(2**_TOP_LEVELS), np.bincount(nodes[:, :_TOP_LEVELS].ravel(), minlength=2**_TOP_LEVELS), _summed_products(top, hidden) / n)
+        self._move(*_summed(low.T.ravel(), (error.T.copy() * hidden.T.copy()[:, None, :]).reshape(WIDTH + 1, -1), n))
+        self._move(*_summed(places.ravel(), own_changes.reshape(WIDTH + 1, -1), n))
+        self._move(slice(len(vectors) - len(SIDES), None), n, side_changes / n)
 
-    def _move(self, places: np.ndarray, uses: np.ndarray | int, change: np.ndarray) -> None:
+    def _move(self, places: np.ndarray | slice, uses: np.ndarray | int, change: np.ndarray) -> None:
         self.uses[places] += uses
-        self.past[places] += change**2
-        self.network.vectors[places] -= 0.1 * change / np.sqrt(self.past[places])
+        past = self.past[places] + change**2
+        self.past[places] = past
+        self.network.vectors[places] -= 0.1 * change / np.sqrt(past)
 
 
 def _summed_products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -157,13 +158,13 @@ def _summed_products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _summed(places: np.ndarray, changes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different places, how often each occurs, and the sum of its changes divided by ``n``."""
+    """The different places, how often each occurs, and the sum of its changes (a row per cell) divided by ``n``."""
     uses = np.bincount(places)
     used = np.flatnonzero(uses)
     position = np.empty(len(uses), np.int64)
     position[used] = np.arange(len(used))
-    at, change = position[places], np.empty((len(used), changes.shape[1]), np.float32)
-    for cell, own in enumerate(changes.T):
+    at, change = position[places], np.empty((len(used), len(changes)), np.float32)
+    for cell, own in enumerate(changes):
         change[:, cell] = np.bincount(at, own, len(used))
     return used, uses[used], change / n
 
