@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
+import os
 import re
 
 from trendlake.jobs import acquisition
@@ -121,3 +123,50 @@ def test_json_members_take_only_their_own_part_of_a_document(spark):
     plan = split._jdf.queryExecution().executedPlan().toString()
     (generate,) = [line for line in plan.splitlines() if "Generate" in line]
     assert re.search(r", \[source_file#\d+\], true", generate)  # the document isn't copied to every member
+
+
+def test_nights_caught_up_together_give_what_single_runs_give(spark, out_dir):
+    nights = [dt.date(2023, 1, day) for day in (1, 2, 4)]
+    good, bad = {"csv": b"id\n1\n", "json": b"[1]"}, {"csv": b"id\n1,2\n", "json": b"[1"}
+    arrivals = [None, *nights]
+    choices = [(None, None), *((night, ok) for night in nights for ok in (True, False))]
+    files = {}
+    for number, (csv, document, output) in enumerate(itertools.product(choices, choices, arrivals)):
+        for ending, (night, ok) in (("csv", csv), ("json", document)):
+            if night:
+                files[f"{number}.{ending}"] = night, (good if ok else bad)[ending]
+        if output:
+            files[f"{number}.jsonl"] = output, b""
+    taken, published = set(), {}
+    for night in nights:
+        present = {name for name, (arrived, _) in files.items() if arrived <= night}
+        for ending in ("csv", "json"):
+            for name in sorted(present):
+                stem, own = name.split(".")
+                if own == ending and f"{stem}.jsonl" not in present | published.keys():
+                    converts = files[name][1] == good[ending]
+                    taken.add((night, name, "converted" if converts else "failed", 1 if converts else None))
+                    if converts:
+                        published[f"{stem}.jsonl"] = night, True
+        for name in present:
+            if not name.endswith(".json"):
+                published.setdefault(name, (night, False))
+    raw = spark.createDataFrame([(name, night, bytearray(content)) for name, (night, content) in files.items()], FILES)
+    acquisition.run_nights(spark, raw, nights, out_dir)
+    acquisition.publish_nights(spark, raw, nights, out_dir)
+    log = spark.read.parquet(f"{out_dir}/log").select("run_on", "source_file", "outcome", "n_rows").collect()
+    assert len(log) == len(taken) and set(map(tuple, log)) == taken
+    copies = spark.read.parquet(f"{out_dir}/published").select("file", "published_on", "converted").collect()
+    assert len(copies) == len(published) and {row.file: (row.published_on, row.converted) for row in copies} == published
+    lines = spark.read.text(f"{out_dir}/runs/*/lines")
+    assert lines.count() == sum(outcome == "converted" for _, _, outcome, _ in taken)
+
+
+def test_more_nights_take_no_more_passes(spark, out_dir):
+    passes = []
+    for n in (3, 9):
+        folder = f"{out_dir}/{n}"
+        written(spark, folder, [(f"{day}.csv", dt.date(2023, 1, day), bytearray(b"id\n1\n")) for day in range(1, n + 1)])
+        assert acquisition.acquisition_job(spark, folder, f"{folder}/out").count() == n
+        passes.append(len(os.listdir(f"{folder}/out/runs")))
+    assert passes[0] == passes[1]
