@@ -10,11 +10,13 @@ from pathlib import Path
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from trendlake.llm import chat, decontamination, fingerprints, licenses, near_duplicates, page_text, pieces
 from trendlake.llm import pseudo_likelihood, quality, secret_scan
+from trendlake.llm.text import words_in_a_row, words_of
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 ODD = [None, "", " \n ", "é", "x" * 3000, "a " * 5000]
@@ -315,6 +317,44 @@ def test_quality_on_held_out_documents(spark, labelled):
     assert quality.with_quality(documents(spark, ["a"]), nothing).first().score == 0.5
 
 
+def test_words_in_a_row_are_those_of_each_text():
+    texts = [None, b"", b" .,", b" One,  two ", "Ångström\u00a0x\u2003y".encode(), b"a\tb\nc\x00d\x0be", b"bad \xff\xfe bytes", b"x"]
+    column = pa.Array.from_buffers(pa.string(), len(texts), pa.array(texts, pa.binary()).buffers())
+    for part, own in ((column, texts), (column.slice(3), texts[3:]), (column.slice(0, 3), texts[:3])):
+        row, sizes = words_in_a_row(part)
+        assert sizes.tolist() == [len(words_of(text)) for text in own]
+        assert row.to_pylist() == [word for text in own for word in words_of(text)]
+
+
+def test_training_step_follows_the_gradient_of_each_word():
+    leaves, r = 512, np.random.default_rng(3)
+    sizes = np.array([0, 70, 1, 0, 57])
+    row, places = pseudo_likelihood.in_a_row(r.integers(0, 40, sizes.sum()) * 7 % leaves, sizes, leaves)
+    trainer = pseudo_likelihood.Trainer(leaves)
+    trainer.network.vectors[:leaves] = r.normal(0, 0.3, (leaves, pseudo_likelihood.WIDTH + 1))
+    before, sides = trainer.network.vectors.astype(float), pseudo_likelihood.SIDES
+    change, uses = np.zeros_like(before), np.zeros(len(before), int)
+    for at in places:
+        around = [leaves + row[at + side] for side in sides]
+        hidden = np.tanh(sum(before[place] * own for place, own in zip(around, before[-len(sides) :], strict=True)))
+        hidden[-1], back, node = 1, np.zeros(len(hidden)), 1
+        for bit in f"{row[at]:09b}":
+            error = 1 / (1 + np.exp(-before[node] @ hidden)) - int(bit)
+            change[node] += error * hidden
+            back += error * before[node]
+            uses[node] += 1
+            node = 2 * node + int(bit)
+        back *= 1 - hidden**2
+        for side, place in enumerate(around, len(before) - len(sides)):
+            change[place] += back * before[side]
+            change[side] += back * before[place]
+            uses[[place, side]] += 1
+    change /= len(places)
+    trainer.learn(row, places)
+    assert trainer.uses().tolist() == uses.tolist()
+    assert trainer.network.vectors == pytest.approx(before - 0.1 * change / np.sqrt(change**2 + 1e-6), abs=1e-4)
+
+
 def test_likelihood_prefers_text_in_its_own_order(spark):
     r = random.Random(4)
     follow = {a: [f"w{r.randrange(40)}" for _ in range(2)] for a in (f"w{i}" for i in range(40))}

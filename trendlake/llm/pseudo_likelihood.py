@@ -13,7 +13,6 @@ averaged by Spark, so training covers all texts and only one network reaches the
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,11 +21,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.llm.text import append_columns, utf8_values, words_of
+from trendlake.llm.text import append_columns, words_by_slices, words_in_a_row
 from trendlake.session import new_run_dir
 
 LISTED_WORDS = 50_000  # frequent words whose counts every task holds; those of all others are joined in
@@ -37,7 +37,7 @@ _TOP_LEVELS = 7  # levels of the tree whose nodes are few enough to compute for
 _STEP_WORDS = 2_048
 _PIECE_ROWS = 64
 _GROUP_WORDS = 65_536
-_COUNTED_WORDS = 400_000
+_COUNTED_BYTES = 2**26  # words a task holds before it counts them
 
 
 @dataclass(frozen=True)
@@ -69,27 +69,33 @@ class Network:
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
         """What the network makes of the leaves around each word, with a constant 1."""
-        seen = self.vectors.take(self.leaves + around, 0)
-        hidden = np.tanh(np.einsum("snk,sk->nk", seen, self.vectors[-len(SIDES) :]))
-        hidden[:, WIDTH] = 1
-        return hidden
-
-    def paths(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes from the root to each leaf, and the turn taken at each: 1 or -1."""
-        up = np.arange(self.leaves.bit_length() - 1, 0, -1, dtype=np.int32)
-        places = (leaves + self.leaves).astype(np.int32)[:, None]
-        return places >> up, ((places >> (up - 1) & 1) * 2 - 1).astype(np.float32)
-
-    def node_odds(self, nodes: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-        """The log odds of a turn of 1 at each node of each word's path."""
-        top = _product(hidden, self.vectors[: 2**_TOP_LEVELS].T).ravel().take(_top_cells(nodes))
-        return np.hstack([top, np.einsum("ndk,nk->nd", self.vectors.take(nodes[:, _TOP_LEVELS:], 0), hidden)])
+        return _hidden(self.vectors.take(self.leaves + around, 0), self.vectors[-len(SIDES) :])
 
     def log_probabilities(self, leaves: np.ndarray, around: np.ndarray) -> np.ndarray:
         """The logarithm of the probability of each leaf in its surroundings."""
-        nodes, turns = self.paths(leaves)
-        odds = self.node_odds(nodes, self.hidden(around)) * turns
-        return -np.log1p(np.exp(-np.clip(odds, -30, 30))).sum(1, dtype=float)
+        nodes, turns = paths(leaves, self.leaves)
+        low_vectors = self.vectors.take(nodes[_TOP_LEVELS:], 0)
+        odds = _node_odds(self.vectors[: 2**_TOP_LEVELS], _top_cells(nodes), low_vectors, self.hidden(around)) * turns
+        return -np.log((1 + np.exp(-np.clip(odds, -30, 30))).prod(0, dtype=float))
+
+
+def paths(leaves: np.ndarray, all_leaves: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each level of the tree, the node there on the way to each leaf, and the turn taken at it: 1 or -1."""
+    up = np.arange(all_leaves.bit_length() - 1, 0, -1, dtype=np.int32)[:, None]
+    places = (leaves + all_leaves).astype(np.int32)
+    return places >> up, ((places >> (up - 1) & 1) * 2 - 1).astype(np.float32)
+
+
+def _hidden(around: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    hidden = np.tanh(np.einsum("snk,sk->nk", around, sides))
+    hidden[:, WIDTH] = 1
+    return hidden
+
+
+def _node_odds(top_vectors: np.ndarray, top_cells: np.ndarray, low_vectors: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """For each level of the tree, the log odds of a turn of 1 at that node of each word's path."""
+    top = _product(hidden, top_vectors.T).ravel().take(top_cells)
+    return np.concatenate([top, np.einsum("dnk,nk->dn", low_vectors, hidden)])
 
 
 def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -101,15 +107,21 @@ def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 
 def _top_cells(nodes: np.ndarray) -> np.ndarray:
     """Where each path's top nodes stand in a flat table of a row per word and a column per top node."""
-    return nodes[:, :_TOP_LEVELS] + np.arange(0, len(nodes) * 2**_TOP_LEVELS, 2**_TOP_LEVELS)[:, None]
+    return nodes[:_TOP_LEVELS] + np.arange(0, nodes.shape[1] * 2**_TOP_LEVELS, 2**_TOP_LEVELS)
+
 
+def in_a_row(leaves: np.ndarray, sizes: np.ndarray, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves of the words of texts of these ``sizes``, with ``edge`` between and around texts, and the words' places."""
+    gap = max(SIDES)
+    places = np.arange(len(leaves)) + np.repeat(np.arange(1, len(sizes) + 1) * gap, sizes)
+    row = np.full(len(leaves) + (len(sizes) + 1) * gap, edge, np.int32)
+    row[places] = leaves
+    return row, places
 
-def with_surroundings(texts: list[np.ndarray], edge: int) -> tuple[np.ndarray, np.ndarray]:
-    """The leaves of all texts' words in a row, and for each side of a word the leaf that stands there, or ``edge``."""
-    gap = np.full(max(SIDES), edge, np.int32)
-    padded = np.concatenate([part for own in texts for part in (gap, own)] + [gap])
-    places = np.flatnonzero(padded != edge)
-    return padded[places], np.stack([padded[places + side] for side in SIDES])
+
+def surroundings(row: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each side of the words at ``places``, what stands there."""
+    return np.stack([row.take(places + side) for side in SIDES])
 
 
 class Trainer:
@@ -118,35 +130,67 @@ class Trainer:
     def __init__(self, leaves: int) -> None:
         self.network = Network.initial(leaves)
         self.past = np.full_like(self.network.vectors, 1e-6)
-        self.uses = np.zeros(len(self.past), np.int64)  # how many words each vector has learnt from
-
-    def learn(self, targets: np.ndarray, around: np.ndarray) -> None:
-        for start in range(0, len(targets), _STEP_WORDS):
-            self._step(targets[start : start + _STEP_WORDS], around[:, start : start + _STEP_WORDS])
-
-    def _step(self, targets: np.ndarray, around: np.ndarray) -> None:
-        network, vectors, n = self.network, self.network.vectors, len(targets)
-        hidden = network.hidden(around)
-        nodes, turns = network.paths(targets)
-        error = -turns / (1 + np.exp(np.clip(network.node_odds(nodes, hidden) * turns, -30, 30)))
-        top, low = np.zeros((n, 2**_TOP_LEVELS), np.float32), nodes[:, _TOP_LEVELS:]
-        top.ravel()[_top_cells(nodes)] = error[:, :_TOP_LEVELS]
-        error = error[:, _TOP_LEVELS:]
-        back = _product(top, vectors[: 2**_TOP_LEVELS]) + np.einsum("nd,ndk->nk", error, vectors.take(low, 0))
+        self.foretold = np.zeros(leaves, np.int64)  # how many words of each leaf were foretold
+        self.seen = np.zeros(leaves + 1, np.int64)  # how often each leaf, or an edge, stood beside one
+
+    def uses(self) -> np.ndarray:
+        """How many words each vector has learnt from."""
+        levels = [self.foretold]
+        while len(levels[-1]) > 1:
+            levels.append(levels[-1].reshape(-1, 2).sum(1))
+        return np.concatenate([[0], *levels[:0:-1], self.seen, np.repeat(levels[-1], len(SIDES))])
+
+    def learn(self, row: np.ndarray, places: np.ndarray) -> None:
+        """Learn from the words at ``places`` of texts laid out by ``in_a_row``."""
+        self.foretold += np.bincount(row.take(places), minlength=len(self.foretold))
+        self.seen += np.bincount(surroundings(row, places).ravel(), minlength=len(self.seen))
+        for start in range(0, len(places), _STEP_WORDS):
+            own = places[start : start + _STEP_WORDS]
+            first = own[0] + min(SIDES)
+            self._step(row[first : own[-1] + max(SIDES) + 1], own - first)
+
+    def _step(self, row: np.ndarray, places: np.ndarray) -> None:
+        network, n, edge = self.network, len(places), len(row)
+        nodes, turns = paths(row.take(places), network.leaves)
+        used, at = _different(np.concatenate([network.leaves + row, nodes[_TOP_LEVELS:].ravel()]), len(self.past))
+        top_vectors, vectors, sides = network.vectors[: 2**_TOP_LEVELS], network.vectors.take(used, 0), network.vectors[-len(SIDES) :]
+        around, low_vectors = vectors.take(surroundings(at, places), 0), vectors.take(at[edge:].reshape(-1, n), 0)
+        hidden, top_cells = _hidden(around, sides), _top_cells(nodes)
+        error = -turns / (1 + np.exp(np.clip(_node_odds(top_vectors, top_cells, low_vectors, hidden) * turns, -30, 30)))
+        top = np.zeros((n, 2**_TOP_LEVELS), np.float32)
+        top.ravel()[top_cells] = error[:_TOP_LEVELS]
+        back = _product(top, top_vectors) + np.einsum("dn,dnk->nk", error[_TOP_LEVELS:], low_vectors)
         back *= 1 - hidden**2  # 0 for the constant
-        places, sides = network.leaves + around, vectors[-len(SIDES) :]
-        side_changes = np.einsum("nk,snk->sk", back, vectors.take(places, 0))
-        own_changes = back.T.copy()[:, None, :] * sides.T[:, :, None]
-        self._move(slice(2**_TOP_LEVELS), np.bincount(nodes[:, :_TOP_LEVELS].ravel(), minlength=2**_TOP_LEVELS), _summed_products(top, hidden) / n)
-        self._move(*_summed(low.T.ravel(), (error.T.copy() * hidden.T.copy()[:, None, :]).reshape(WIDTH + 1, -1), n))
-        self._move(*_summed(places.ravel(), own_changes.reshape(WIDTH + 1, -1), n))
-        self._move(slice(len(vectors) - len(SIDES), None), n, side_changes / n)
-
-    def _move(self, places: np.ndarray | slice, uses: np.ndarray | int, change: np.ndarray) -> None:
-        self.uses[places] += uses
-        past = self.past[places] + change**2
+
+        # A leaf in the row learns from the words on its sides, a low node from the words whose paths cross it.
+        beside = np.zeros((WIDTH + 1, edge))
+        beside[:, places] = back.T
+        reach = np.zeros((WIDTH + 1, 2 * max(SIDES) + 1))
+        reach[:, np.add(SIDES, max(SIDES))] = sides.T
+        low_error, changes, sums = error[_TOP_LEVELS:].astype(float), np.empty(len(at)), np.empty((WIDTH + 1, len(used)), np.float32)
+        for cell, of_word in enumerate(hidden.T.astype(float, order="C")):
+            changes[:edge] = np.convolve(beside[cell], reach[cell], "same")
+            np.multiply(low_error, of_word, out=changes[edge:].reshape(-1, n))
+            sums[cell] = np.bincount(at, changes, len(used))
+        side_changes = np.einsum("nk,snk->sk", back, around)
+        self._move(slice(2**_TOP_LEVELS), top_vectors, _summed_products(top, hidden) / n)
+        self._move(slice(len(self.past) - len(SIDES), None), sides, side_changes / n)
+        self._move(used, vectors, sums.T.copy() / n)
+
+    def _move(self, places: np.ndarray | slice, vectors: np.ndarray, change: np.ndarray) -> None:
+        past = (self.past[places] if isinstance(places, slice) else self.past.take(places, 0)) + change * change
         self.past[places] = past
-        self.network.vectors[places] -= 0.1 * change / np.sqrt(past)
+        self.network.vectors[places] = vectors - 0.1 * change / np.sqrt(past)
+
+
+def _different(places: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different places, all before ``end``, and the position of each place among them."""
+    there = np.zeros(end, bool)
+    there[places] = True
+    used = np.flatnonzero(there)
+    position = np.empty(end, np.int64)
+    position[used] = np.arange(len(used))
+    return used, position.take(places)
 
 
 def _summed_products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -157,37 +201,25 @@ def _summed_products(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.matmul(next(pieces).transpose(0, 2, 1), next(pieces)).sum(0)
 
 
-def _summed(places: np.ndarray, changes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different places, how often each occurs, and the sum of its changes (a row per cell) divided by ``n``."""
-    uses = np.bincount(places)
-    used = np.flatnonzero(uses)
-    position = np.empty(len(uses), np.int64)
-    position[used] = np.arange(len(used))
-    at, change = position[places], np.empty((len(used), len(changes)), np.float32)
-    for cell, own in enumerate(changes):
-        change[:, cell] = np.bincount(at, own, len(used))
-    return used, uses[used], change / n
-
-
 def word_counts(documents: DataFrame, text: str = "text") -> DataFrame:
     """Every ``word`` of the whole corpus with its count ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        held: list[pa.Array] = []
         for batch in batches:
-            for value in utf8_values(batch.column(0)):
-                counts.update(words_of(value))
-                if len(counts) > _COUNTED_WORDS:
-                    yield _counted(counts)
-                    counts.clear()
-        yield _counted(counts)
+            for words, _ in words_by_slices(batch.column(0)):
+                held.append(words)
+                if sum(own.nbytes for own in held) > _COUNTED_BYTES:
+                    yield _counted(held)
+                    held = []
+        yield _counted(held)
 
     return documents.select(text).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _counted(counts: Counter) -> pa.RecordBatch:
-    columns = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, names=["word", "n"])
+def _counted(words: list[pa.Array]) -> pa.RecordBatch:
+    values, counts = pc.value_counts(pa.chunked_array(words, pa.large_binary())).flatten()
+    return pa.RecordBatch.from_arrays([values.cast(pa.binary()), counts], names=["word", "n"])
 
 
 def leaves_for(different_words: int) -> int:
@@ -212,36 +244,33 @@ def vocabulary(counts: DataFrame, listed_words: int = LISTED_WORDS) -> Vocabular
     return Vocabulary([bytes(row.word) for row in listed], np.log([float(row.n) for row in listed]), np.log(totals))
 
 
-class _Listed(dict):
-    """Positions of the listed words; any other word has -1 minus its leaf."""
+class _Listed:
+    """Finds the positions of listed words, and the leaves of all words."""
 
     def __init__(self, known: Vocabulary) -> None:
-        super().__init__(zip(known.words, range(len(known.words)), strict=True))
+        self.words = pa.array(known.words, pa.large_binary())
         self.leaves = known.leaves
         self.own_leaves = np.array([crc32(word) % known.leaves for word in known.words] or [0], np.int32)
 
-    def __missing__(self, word: bytes) -> int:
-        return -1 - crc32(word) % self.leaves
-
-    def positions(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
-
-    def leaves_of(self, positions: np.ndarray) -> np.ndarray:
-        return np.where(positions < 0, -1 - positions, self.own_leaves[np.maximum(positions, 0)])
+    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each word, -1 for one that isn't listed, and its leaf."""
+        positions = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
+        leaves, rare = self.own_leaves.take(positions), np.flatnonzero(positions < 0)
+        leaves[rare] = np.fromiter(map(crc32, words.take(pa.array(rare)).to_pylist()), np.int64, len(rare)) % self.leaves
+        return positions, leaves
 
 
-def _groups(texts: list[bytes | None], index: _Listed) -> Iterator[list[tuple[list[bytes], np.ndarray]]]:
-    """The words of each text and their positions, in groups of whole texts that end at ``_GROUP_WORDS`` words."""
-    group, size = [], 0
-    for text in texts:
-        words = words_of(text)
-        group.append((words, index.positions(words)))
-        size += len(words)
-        if size >= _GROUP_WORDS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def _groups(texts: pa.Array, index: _Listed) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The leaves of the texts' words and how many each text has, in groups of whole texts that end at ``_GROUP_WORDS`` words."""
+    leaves, sizes = np.empty(0, np.int32), np.empty(0, np.int64)
+    for words, own_sizes in words_by_slices(texts):
+        leaves, sizes = np.append(leaves, index.look_up(words)[1]), np.append(sizes, own_sizes)
+        while len(leaves) >= _GROUP_WORDS:
+            ends = np.cumsum(sizes)
+            last = np.searchsorted(ends, _GROUP_WORDS)
+            yield leaves[: ends[last]], sizes[: last + 1]
+            leaves, sizes = leaves[ends[last] :], sizes[last + 1 :]
+    yield leaves, sizes
 
 
 def train(documents: DataFrame, known: Vocabulary, text: str = "text") -> Network:
@@ -253,10 +282,11 @@ def train(documents: DataFrame, known: Vocabulary, text: str = "text") -> Networ
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, trainer = _Listed(known), Trainer(known.leaves)
         for batch in batches:
-            for group in _groups(utf8_values(batch.column(0)), index):
-                trainer.learn(*with_surroundings([index.leaves_of(positions) for _, positions in group], known.leaves))
-        used = np.flatnonzero(trainer.uses)
-        columns = [pa.array(used), pa.array(trainer.uses[used]), *map(pa.array, trainer.network.vectors[used].T.copy())]
+            for leaves, sizes in _groups(batch.column(0), index):
+                trainer.learn(*in_a_row(leaves, sizes, known.leaves))
+        uses = trainer.uses()
+        used = np.flatnonzero(uses)
+        columns = [pa.array(used), pa.array(uses[used]), *map(pa.array, trainer.network.vectors[used].T.copy())]
         yield pa.RecordBatch.from_arrays(columns, names=["place", "uses", *cells])
 
     cells = [f"w{i}" for i in range(WIDTH + 1)]
@@ -304,18 +334,17 @@ def _scorer(known: Vocabulary, network: Network):
     log_counts = np.append(known.log_counts, 0.0)
 
     def batch(texts):
-        sizes, sums, rare = [], [], []
-        for group in _groups(utf8_values(texts), index):
-            targets, around = with_surroundings([index.leaves_of(positions) for _, positions in group], known.leaves)
-            logs = log_counts[np.concatenate([np.where(positions < 0, -1, positions) for _, positions in group])]
-            logs -= known.log_totals[targets]
-            for start in range(0, len(targets), _STEP_WORDS):
-                part = slice(start, start + _STEP_WORDS)
-                logs[part] += network.log_probabilities(targets[part], around[:, part])
-            ends = np.cumsum([len(words) for words, _ in group])
-            sizes += [len(words) for words, _ in group]
-            sums += [float(own.sum()) for own in np.split(logs, ends[:-1])]
-            rare += [[words[i] for i in np.flatnonzero(positions < 0)] for words, positions in group]
-        return [sizes, sums, rare]
+        words, sizes = words_in_a_row(texts)
+        positions, leaves = index.look_up(words)
+        row, places = in_a_row(leaves, sizes, known.leaves)
+        logs = log_counts.take(positions) - known.log_totals.take(leaves)
+        for start in range(0, len(leaves), _STEP_WORDS):
+            part = slice(start, start + _STEP_WORDS)
+            logs[part] += network.log_probabilities(leaves[part], surroundings(row, places[part]))
+        text_of = np.repeat(np.arange(len(sizes)), sizes)
+        rare = np.flatnonzero(positions < 0)
+        ends = np.cumsum(np.bincount(text_of.take(rare), minlength=len(sizes)))
+        rare_words = pa.LargeListArray.from_arrays(np.append(0, ends), words.take(pa.array(rare)))
+        return [pa.array(sizes), pa.array(np.bincount(text_of, logs, len(sizes))), rare_words]
 
     return batch

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -28,6 +30,19 @@ def utf8_values(column: pa.Array) -> list[bytes | None]:
     return column.cast(kind).to_pylist()
 
 
+def words_in_a_row(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What ``words_of`` finds in each text of a string column, all in one Arrow array, and how many words each text has."""
+    plain = [text.translate(_WORD_BYTES).strip() or None if text else None for text in utf8_values(texts)]
+    split = pc.ascii_split_whitespace(pa.array(plain, pa.large_binary()).view(pa.large_string()))
+    sizes = pc.list_value_length(split).fill_null(0).to_numpy().astype(np.int64)
+    return split.flatten().view(pa.large_binary()), sizes
+
+
+def words_by_slices(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """``words_in_a_row`` for ``BATCH_ROWS`` texts at a time."""
+    return (words_in_a_row(texts.slice(at, BATCH_ROWS)) for at in range(0, len(texts), BATCH_ROWS))
+
+
 def append_columns(
     df: DataFrame,
     inputs: list[str],
