@@ -81,6 +81,11 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD))
 
 
+def _spaced(text: Column) -> Column:
+    """``text`` between spaces, so that one run of whole words can be looked for in another."""
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
 def name_phrases(games: DataFrame) -> DataFrame:
     """``game_id, phrase, n_words``: the words of each game's name; names without words are left out."""
     words = games.select("game_id", _words("name").alias("words"))
@@ -91,18 +96,22 @@ def name_phrases(games: DataFrame) -> DataFrame:
 def game_mentions(videos: DataFrame, phrases: DataFrame, daily_players: DataFrame) -> DataFrame:
     """Per game and day with a title that names it: the videos, their views and the game's players.
 
-    Titles are cut into their runs of words, of the lengths that names have, and
-    joined to the names on the whole run. Give written ``name_phrases``: Spark then
-    knows their size and needn't shuffle the titles.
+    Titles are cut into their runs of words, of the lengths that names have, and joined to the names on the whole run.
+    A video keeps its title for days, so each different title is cut once and what it names is joined back to its rows.
+    The many runs carry a hash of the title instead of its text; the words are compared again in the end, so titles with
+    the same hash aren't mixed up. Give written ``name_phrases``: Spark then knows their size and needn't shuffle the
+    runs while they are small.
     """
-    rows = _dated(videos).where("title IS NOT NULL").groupBy("date", "video_id", "title")
-    titles = rows.agg(F.max(integer_or_default("view_count")).alias("views")).withColumn("words", _words("title"))
+    rows = _dated(videos).where("title IS NOT NULL").withColumn("title_hash", F.xxhash64("title"))
+    titles = rows.select("title_hash", "title").distinct().withColumn("words", _words("title"))
     lengths = F.coalesce(phrases.agg(F.collect_set("n_words")).scalar(), F.array().cast("array<int>"))
     cut = titles.withColumn("n_words", F.explode(lengths)).where(F.col("n_words") <= F.size("words"))
     starts = F.sequence(F.lit(1), F.size("words") - F.col("n_words") + 1)
     runs = F.transform(starts, lambda at: F.array_join(F.slice("words", at, F.col("n_words")), " "))
-    said = cut.select("date", "video_id", "views", F.explode(F.array_distinct(runs)).alias("phrase"))
-    named = said.join(phrases, "phrase").groupBy("game_id", "date", "video_id").agg(F.max("views").alias("views"))
+    said = cut.select("title_hash", F.explode(F.array_distinct(runs)).alias("phrase"))
+    naming = rows.join(said.join(phrases, "phrase"), "title_hash")
+    naming = naming.where(F.contains(_spaced(F.array_join(_words("title"), " ")), _spaced(F.col("phrase"))))
+    named = naming.groupBy("game_id", "date", "video_id").agg(F.max(integer_or_default("view_count")).alias("views"))
     totals = named.groupBy("game_id", "date").agg(F.count("*").alias("n_videos"), F.sum("views").alias("views"))
     return totals.join(daily_players, ["game_id", "date"], "left").select(
         "game_id", "date", "n_videos", "views", "player_count"
