@@ -1,9 +1,10 @@
-"""Trending videos against game names."""
+"""Trending videos against game names and the epidemic."""
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+import statistics
 
 import pytest
 
@@ -51,3 +52,52 @@ def test_a_title_is_cut_into_runs_once_for_all_its_days(mentions):
     cut = [line for line in text.splitlines() if "Generate explode(array_distinct(" in line]
     assert cut and all(re.search(r"\[title_hash#\d+L\], false, \[phrase#\d+\]", line) for line in cut)
     assert re.search(r"HashAggregate\(keys=\[title_hash#\d+L, title#\d+\]", text)
+
+
+CASES = {MAY_1: 10.0, MAY_2: 40.0, dt.date(2021, 5, 3): 20.0}
+
+
+@pytest.fixture(scope="module")
+def tagged_videos():
+    """Made-up rows: repeats, tags that change from day to day or within a day, and missing values."""
+    return [
+        ("a", "Game|game|Fun", "2021-05-01T00:00:00Z"),
+        ("a", "Game|game|Fun", "2021-05-01T00:00:00Z"),
+        ("a", "Game|game|Fun", "2021-05-02T00:00:00Z"),
+        ("b", "fun|news", "2021-05-01T00:00:00Z"),
+        ("b", "news|sport", "2021-05-01T00:00:00Z"),
+        ("b", "NEWS||sport", "2021-05-02T00:00:00Z"),
+        ("b", "[None]", "2021-05-03T00:00:00Z"),
+        ("c", None, "2021-05-01T00:00:00Z"),
+        ("c", "", "2021-05-02T00:00:00Z"),
+        ("c", "[none]|fun", "2021-05-03T00:00:00Z"),
+        (None, "news", "2021-05-02T00:00:00Z"),
+        (None, "news|fun", "2021-05-03T00:00:00Z"),
+        ("d", "late", "2021-06-01T00:00:00Z"),
+        ("d", "late", "soon"),
+    ]
+
+
+@pytest.fixture(scope="module")
+def correlations(spark, tagged_videos):
+    days = [(day, len({v for v, _, d in tagged_videos if d[:10] == str(day)}), cases) for day, cases in CASES.items()]
+    rows = spark.createDataFrame(tagged_videos, "video_id string, tags string, trending_date string")
+    return trends.tag_correlations(rows, spark.createDataFrame(days, "date date, day_videos bigint, cases double"))
+
+
+def test_a_video_counts_once_per_tag_and_day_when_its_tags_change(correlations, tagged_videos):
+    found = {row["tag"]: row for row in correlations.collect()}
+    assert found.keys() == {"game", "fun", "news", "sport", "[none]"}
+    for tag, row in found.items():
+        having = {(v, d[:10]) for v, t, d in tagged_videos if t and t.lower() != "[none]" and tag in t.lower().split("|")}
+        shares = [
+            sum(d == str(day) for _, d in having) / len({v for v, _, d in tagged_videos if d[:10] == str(day)}) for day in CASES
+        ]
+        assert (row["n_days"], row["n_videos"]) == (len({d for _, d in having}), len({v for v, _ in having}))
+        assert row["correlation"] == pytest.approx(statistics.correlation(shares, list(CASES.values())))
+
+
+def test_days_are_gathered_before_tags_are_split(correlations):
+    text = correlations._jdf.queryExecution().executedPlan().toString()
+    gathered = re.findall(r"keys=\[([^]]*)\], functions=\[partial_collect_set\(date#", text)
+    assert gathered and all(re.fullmatch(r"video_id#\d+, tags#\d+", keys) for keys in gathered)

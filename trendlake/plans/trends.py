tag_epidemic_correlation: gather a video's days before its tags are split

Symptom: The query spilled to disk as soon as the video table had a few million rows.
Evidence: Event log, 6 million rows (ten copies of the videos with new ids), 8 tasks at a time in 7 GB: 1,056 MB spilled, 843 of them where each row was first split into its tags, about 12, and all these rows were then sorted to gather the days of each tag and video.
Fix: Days are gathered per video and text of tags first, and only then is the text split. Only videos whose tags change are gathered again per tag. The split rows are dealt anew, so the tasks that count them grow in number with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1005 -> 575 s, shuffle 1.18 -> 1.28 GB, spill 0.51 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 53 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 3868 -> 1470 s, shuffle 6.80 -> 6.71 GB, spill 3.53 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 73 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 856 -> 536 s, shuffle 1.17 -> 1.28 GB, spill 0.51 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 55 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -50,12 +50,22 @@ def tag_correlations(videos: DataFrame, days: DataFrame) -> DataFrame:
 
     A tag's share is 0 on days without it. Those days add nothing to the sum of
     products once the cases are centred, so no row is made for them.
+
+    Most videos keep their tags while they trend. So a video's days are gathered
+    per text of tags before the text is split, and only videos with several texts
+    need their days gathered again per tag.
     """
-    tags = F.when(F.lower("tags") != "[none]", F.array_distinct(F.split(F.lower("tags"), r"\|")))
-    tagged = _dated(videos).select("date", "video_id", F.explode(tags).alias("tag")).where("tag != ''")
+    tagged = _dated(videos).select("date", "video_id", F.lower("tags").alias("tags")).where("tags != '[none]'")
     tagged = tagged.join(days.select("date"), "date", "left_semi")
-    # A video's days are at most the calendar's; its first one counts it for the tag as a whole.
-    seen = tagged.groupBy("tag", "video_id").agg(F.collect_set("date").alias("dates"))
+    texts = tagged.groupBy("video_id", "tags").agg(F.collect_set("date").alias("dates"))
+    texts = texts.withColumn("n_texts", F.count("*").over(Window.partitionBy("video_id")))
+    tag = F.explode(F.array_distinct(F.split("tags", r"\|"))).alias("tag")
+    steady = texts.where("n_texts = 1").select(tag, "dates")
+    changed = texts.where("n_texts > 1").select("video_id", tag, "dates").groupBy("tag", "video_id")
+    changed = changed.agg(F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates")).select("tag", "dates")
+    # One row per tag and video, dealt anew because splitting makes many rows of few: tasks then count about equally much.
+    seen = steady.union(changed).where("tag != ''").repartition("tag", "dates")
+    # The first of its days counts a video for the tag as a whole.
     shown = seen.select("tag", F.posexplode("dates").alias("nth", "date"))
     counted = shown.groupBy("tag", "date").agg(F.count("*").alias("n"), F.count_if(F.col("nth") == 0).alias("new"))
     centred = F.col("cases") - days.agg(F.avg("cases")).scalar()
